@@ -1,0 +1,21 @@
+-- uses: current_adverts
+WITH RECURSIVE posted AS (
+    SELECT DISTINCT registration_number, address, (floor, deposit, rent, maintenance_fee) AS terms
+    FROM current_adverts
+    WHERE registration_number <> ''
+), partners AS (
+    SELECT DISTINCT one.registration_number, other.registration_number AS partner
+    FROM posted one JOIN posted other USING (address, terms)
+    WHERE address <> '' AND one.registration_number <> other.registration_number
+), reached AS (
+    SELECT registration_number, registration_number AS origin FROM posted
+    UNION
+    SELECT partner, origin
+    FROM reached JOIN partners USING (registration_number)
+    WHERE origin < partner
+)
+SELECT registration_number, count(partner) AS partner_count, network_id,
+       count(*) OVER (PARTITION BY network_id) AS network_size
+FROM (SELECT registration_number, min(origin) AS network_id FROM reached GROUP BY ALL)
+LEFT JOIN partners USING (registration_number)
+GROUP BY registration_number, network_id

@@ -1,0 +1,13 @@
+-- uses: near_duplicate_listings
+WITH RECURSIVE links AS (
+    SELECT unnest([room_id, other_room_id]) AS room_id, unnest([other_room_id, room_id]) AS linked
+    FROM near_duplicate_listings
+), reached AS (
+    SELECT room_id, room_id AS origin FROM served_rooms
+    UNION
+    SELECT linked, origin FROM reached JOIN links USING (room_id) WHERE origin < linked
+)
+SELECT room_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size,
+       count(DISTINCT nullif(registration_number, '')) OVER (PARTITION BY cluster_id) agency_count
+FROM served_rooms
+JOIN (SELECT room_id, min(origin) AS cluster_id FROM reached GROUP BY ALL) USING (room_id)

@@ -1,0 +1,22 @@
+-- uses: served_rooms
+WITH RECURSIVE dense AS (
+    SELECT floor(latitude::DOUBLE * 500)::INT AS cell_y,
+           floor(longitude::DOUBLE * 400)::INT AS cell_x, count(*) AS listing_count
+    FROM served_rooms
+    WHERE located
+    GROUP BY cell_y, cell_x
+    QUALIFY count(*) >= 2 * avg(count(*)) OVER ()
+), reached AS (
+    SELECT cell_y, cell_x, cell_y::BIGINT * 100000 + cell_x AS origin FROM dense
+    UNION
+    SELECT dense.cell_y, dense.cell_x, origin
+    FROM reached
+    JOIN dense ON dense.cell_y BETWEEN reached.cell_y - 1 AND reached.cell_y + 1
+              AND dense.cell_x BETWEEN reached.cell_x - 1 AND reached.cell_x + 1
+)
+SELECT *, count(*) OVER hotspot AS hotspot_cells,
+       (sum(listing_count) OVER hotspot)::BIGINT AS hotspot_listings
+FROM dense
+JOIN (SELECT cell_y, cell_x, min(origin) AS hotspot_id FROM reached GROUP BY ALL)
+    USING (cell_y, cell_x)
+WINDOW hotspot AS (PARTITION BY hotspot_id)
