@@ -15,10 +15,14 @@ from roomlake.sources.csv_files import read_export, write_export
 from roomlake.sources.jdbc import Database
 
 
+def current_adverts(warehouse: Warehouse) -> DataFrame:
+    return merge.all_adverts(warehouse.listings_a(), warehouse.latest_snapshot_b())
+
+
 def merge_platforms(warehouse: Warehouse) -> DataFrame:
     """Replace the merged table from both platforms' current listings."""
-    adverts = merge.all_adverts(warehouse.listings_a(), warehouse.latest_snapshot_b())
-    return warehouse.table("merged_listings").replace(merge.merge_adverts(adverts))
+    merged = merge.merge_adverts(current_adverts(warehouse))
+    return warehouse.table("merged_listings").replace(merged)
 
 
 def build_analytics(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -1,36 +1,5 @@
-WITH responses AS (
-    SELECT 'a_cell_responses' AS source, [cell] AS request, '$.items' AS needed,
-           response_id, ds, http_status, body
-    FROM a_cell_responses
-    UNION ALL
-    SELECT 'a_item_responses', [room_id], '$.item.itemId', response_id, ds, http_status, body
-    FROM a_item_responses
-    UNION ALL
-    SELECT 'a_agent_responses', [agent_no], '$.userNo', response_id, ds, http_status, body
-    FROM a_agent_responses
-    UNION ALL
-    SELECT 'b_page_responses', [crawl_id::TEXT, page_no::TEXT], '$.result.roomList',
-           response_id, ds, http_status, body
-    FROM b_page_responses
-    UNION ALL
-    SELECT 'b_room_responses', [room_id, kind], if(kind = 'near', '$.address', '$.room'),
-           response_id, ds, http_status, body
-    FROM b_room_responses
-    UNION ALL
-    SELECT 'place_responses', [room_id, category_code], '$.meta.total_count',
-           response_id, ds, http_status, body
-    FROM place_responses
-), verdicts AS (
-    SELECT *,
-           CASE WHEN http_status IS NULL THEN 'no_answer'
-                WHEN http_status <> 200 THEN 'http_error'
-                WHEN coalesce(body, '') = '' THEN 'empty_body'
-                WHEN json_type(try_cast(body AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
-                WHEN coalesce(json_type(try_cast(body AS JSON), needed), 'NULL') = 'NULL'
-                THEN 'missing_field' END AS reason
-    FROM responses
-)
-SELECT DISTINCT source, response_id, ds, reason,
+-- uses: response_verdicts
+SELECT source, response_id, ds, reason,
        bool_or(reason IS NULL) OVER (PARTITION BY source, ds, request) AS recovered
-FROM verdicts
+FROM response_verdicts
 QUALIFY reason IS NOT NULL

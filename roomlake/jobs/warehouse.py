@@ -111,15 +111,15 @@ class Warehouse:
         return part.replace(labels)
 
     def report(self, name: str, values: dict) -> None:
-        """Log a few figures and keep them as JSON under ``reports/<name>``."""
+        """Log a few figures and keep them as JSON under ``run_reports/<name>``."""
         text = json.dumps(values, ensure_ascii=False, default=str)
         log.info("%s: %s", name, text)
-        version = self.output(f"reports/{name}").new_version()
+        version = self.output(f"run_reports/{name}").new_version()
         (version / _REPORT_FILE).create(text)
         publish(version)
 
     def read_report(self, name: str) -> dict | None:
-        version = self.output(f"reports/{name}").current()
+        version = self.output(f"run_reports/{name}").current()
         return json.loads((version / _REPORT_FILE).read_text()) if version else None
 
     def once(self, run_date: date, stage: str, action: Callable[[], dict]) -> dict:

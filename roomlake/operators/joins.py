@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of a handful of numbers each: some tens of megabytes as a hash table.
-BROADCAST_ROWS = 500_000
+from roomlake.session import materialize
+
+BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_FIELD = 16
 
 
 def lookup(
@@ -42,9 +44,23 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day:
     return lookup(rows, periods, keys, condition=current).drop("_since", "_until")
 
 
-def join_hint(narrow_rows: int) -> str:
-    """How to join a counted table of fixed-width columns: broadcast if small, else by shuffle."""
-    return "broadcast" if narrow_rows <= BROADCAST_ROWS else "merge"
+def join_hint(table: DataFrame) -> str:
+    """Measure a table of flat columns: 'broadcast' if it is small, else 'merge' for a shuffle."""
+    if any("<" in kind for _, kind in table.dtypes):
+        raise TypeError(f"cannot measure the nested columns of {table.schema.simpleString()}")
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    rows, *text_bytes = table.agg(F.count("*"), *[F.sum(F.octet_length(c)) for c in texts]).first()
+    size = rows * len(table.columns) * _BYTES_PER_FIELD + sum(filter(None, text_bytes))
+    return "broadcast" if size <= BROADCAST_BYTES else "merge"
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store and measure a join's smaller side, so that the larger is shuffled only if need be.
+
+    Adaptive execution also turns to a broadcast, but only after it has shuffled both sides.
+    """
+    table = materialize(table)
+    return table.hint(join_hint(table))
 
 
 def update_column(rows: DataFrame, updates: DataFrame, key: str, column: str) -> DataFrame:

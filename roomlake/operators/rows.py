@@ -72,9 +72,22 @@ def with_subtotals(rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
     return rows
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows out to all shuffle partitions ahead of work that is large for their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions ahead of work that is large for their size.
+
+    The keys are hashed once more, or Spark would take an earlier grouping by them as good enough
+    and then coalesce its partitions by their bytes.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, F.xxhash64(*keys))
+
+
+def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cores busy; leave a larger one alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

@@ -1,40 +1,65 @@
 """Random samples of an exact size that depend on the rows and the seed alone.
 
-Every row draws a hash of its own values, so neither the order of the input nor a retried task
-changes the outcome.
+Every row draws a 64-bit hash of its own values, so neither the order of the input nor a retried
+task changes the outcome. A sample is the rows up to a certain draw, and finding that draw takes a
+few counting passes instead of a sort.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.errors import MissingDataError
 from roomlake.functions.values import fingerprint
-from roomlake.operators.ranking import with_running_total
 from roomlake.session import materialize
 
+DRAW = "draw"
+
 _COPIES_PER_TASK = 100_000
-_FEWEST_ROWS_PER_PARTITION = 2_500
+_BITS_PER_PASS = 10
+_FEWEST_ROWS_PER_PARTITION = 1_000
 _MOST_ROWS_PER_PARTITION = 500_000
 
 
-def undersample(rows: DataFrame, label: str, classes: Sequence, seed: int) -> DataFrame:
-    """As many rows of each class as the smallest one has, drawn without replacement."""
-    rows = rows.where(F.col(label).isin(*classes))
-    sizes = rows.agg(*[F.count_if(F.col(label) == value) for value in classes]).first()
-    if not all(sizes):
-        absent = [value for value, size in zip(classes, sizes) if not size]
+def with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add the column ``DRAW``, which the other functions here go by.
+
+    Equal rows must draw separately. They are counted and then written out again with a copy
+    number, in slices that go to different tasks.
+    """
+    counted = rows.groupBy(fingerprint(*rows.columns).alias("_fingerprint")).agg(
+        F.any_value(F.struct(*rows.columns)).alias("_row"), F.count("*").alias("_copies")
+    )
+    starts = F.sequence(F.lit(1), F.col("_copies"), F.lit(_COPIES_PER_TASK))
+    end = F.least(F.col("_start") + (_COPIES_PER_TASK - 1), F.col("_copies"))
+    return materialize(
+        counted.withColumn("_start", F.explode(starts))
+        .repartition("_fingerprint", "_start")
+        .withColumn("_copy", F.explode(F.sequence("_start", end)))
+        .select("_row.*", F.xxhash64(F.lit(seed), "_fingerprint", "_copy").alias(DRAW))
+    )
+
+
+def undersample(drawn: DataFrame, label: str, classes: Sequence) -> DataFrame:
+    """As many rows of each class as the smallest one has, with fresh draws for further sampling."""
+    members = [F.col(label) == value for value in classes]
+    sizes = drawn.agg(*map(F.count_if, members)).first()
+    if absent := [value for value, size in zip(classes, sizes) if not size]:
         raise MissingDataError(f"cannot balance classes: no rows with {label} in {absent}")
-    shuffled = _in_random_order(rows, f"undersample {seed}", [label])
-    return shuffled.where(F.col("preceding") < min(sizes)).select(rows.columns)
+    is_kept = F.lit(False)
+    for is_member, size in zip(members, sizes):
+        if size > min(sizes):
+            is_member &= _is_among_first(drawn.where(is_member), min(sizes))
+        is_kept |= is_member
+    return drawn.where(is_kept).withColumn(DRAW, F.xxhash64(DRAW))
 
 
-def split_rows(rows: DataFrame, test_percent: int, seed: int) -> DataFrame:
+def split_rows(drawn: DataFrame, test_percent: int) -> DataFrame:
     """Add ``split``: 'test' for exactly that share of the rows, rounded up, else 'train'."""
-    is_test = F.col("preceding") * 100 < F.col("total") * test_percent
-    split = F.when(is_test, "test").otherwise("train")
-    return _in_random_order(rows, f"split {seed}").select(*rows.columns, split.alias("split"))
+    is_test = _is_among_first(drawn, (drawn.count() * test_percent + 99) // 100)
+    return drawn.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def fold_of(key: str, folds: int, seed: int) -> Column:
@@ -42,41 +67,33 @@ def fold_of(key: str, folds: int, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(folds))
 
 
-def in_stable_partitions(rows: DataFrame) -> DataFrame:
-    """Store rows in partitions and an order that don't depend on how they arrived.
+def in_stable_partitions(rows: DataFrame, key: str = DRAW) -> DataFrame:
+    """Lay rows out in partitions and an order that follow from a unique key alone.
 
     Spark ML draws random numbers per partition and row position, so a seed only repeats a fit on
     such a layout. Small inputs get few partitions, as each adds a fixed cost to every iteration.
     """
-    numbered = materialize(_numbered_copies(rows))
-    count = numbered.count()
+    count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     few = min(count // _FEWEST_ROWS_PER_PARTITION, cores)
     partitions = max(few, count // _MOST_ROWS_PER_PARTITION, 1)
-    identity = ["_fingerprint", "_copy"]
-    return materialize(
-        numbered.repartition(partitions, *identity).sortWithinPartitions(*identity).drop(*identity)
-    )
-
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
-def _in_random_order(rows: DataFrame, salt: str, keys: Sequence[str] = ()) -> DataFrame:
-    draw = F.xxhash64(F.lit(salt), "_fingerprint", "_copy")
-    drawn = _numbered_copies(rows).withColumn("_draw", draw)
-    return with_running_total(drawn, ["_draw", "_fingerprint", "_copy"], keys)
 
+def _is_among_first(drawn: DataFrame, count: int) -> Column:
+    """A filter for the ``count`` rows with the smallest draws.
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Tell equal rows apart by a ``_copy`` number, so that each of them draws by itself.
-
-    Equal rows are counted and then written out again in slices that go to different tasks.
+    Each pass counts the rows by the next ten bits of their draw, which gives at most 1,024
+    numbers, and goes on inside the bucket where the sample ends.
     """
-    counted = rows.groupBy(fingerprint(*rows.columns).alias("_fingerprint")).agg(
-        F.any_value(F.struct(*rows.columns)).alias("_row"), F.count("*").alias("_copies")
-    )
-    starts = F.sequence(F.lit(1), F.col("_copies"), F.lit(_COPIES_PER_TASK))
-    end = F.least(F.col("_start") + (_COPIES_PER_TASK - 1), F.col("_copies"))
-    return (
-        counted.withColumn("_start", F.explode(starts))
-        .repartition("_fingerprint", "_start")
-        .select("_row.*", "_fingerprint", F.explode(F.sequence("_start", end)).alias("_copy"))
-    )
+    if count == 0:
+        return F.lit(False)
+    for shift in (*range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS), 0):
+        leading_bits = F.shiftright(DRAW, shift)
+        buckets = sorted(drawn.groupBy(leading_bits).agg(F.count("*"), F.max(DRAW)).collect())
+        totals = accumulate(size for _, size, _ in buckets)
+        total, (bits, size, last_draw) = next(b for b in zip(totals, buckets) if b[0] >= count)
+        if total == count:
+            break
+        drawn, count = drawn.where(leading_bits == bits), count - (total - size)
+    return F.col(DRAW) <= last_draw

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roomlake.functions.values import fingerprint
 from roomlake.operators.joins import lookup
+from roomlake.operators.rows import spread
 from roomlake.plans.agents.registry import AGENT_KEY
 
 
@@ -57,7 +58,8 @@ def _with_patterns(agents: DataFrame) -> DataFrame:
     spots = F.concat(F.array(spot(F.lit(None).cast("int"), 0)), wildcards(0), wildcards(1))
     rest = F.coalesce(F.overlay(name, F.lit(""), place + 1, F.col("width")), name)
     return (
-        agents.withColumns(
+        spread(agents, *AGENT_KEY)
+        .withColumns(
             {
                 "digits": F.regexp_replace("registration_number", "[^0-9]", ""),
                 "name": F.replace("agent_name", F.lit(" ")),

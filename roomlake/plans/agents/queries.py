@@ -13,8 +13,7 @@ from roomlake.sources.inputs import read_input
 def agent_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing's agent is certified, uncertified or unknown to the registry."""
     agents = registry.typed_agents(read_input(spark, data_dir, "agent_registry"))
-    verdicts = registry.with_verdict(served_listings(spark, data_dir, *AGENT_KEY), agents)
-    return verdicts.select("room_id", "registry_rows", "certificate_status")
+    return registry.verdicts(served_listings(spark, data_dir, *AGENT_KEY), agents)
 
 
 def registry_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:

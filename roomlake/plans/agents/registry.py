@@ -50,6 +50,11 @@ def with_verdict(listings: DataFrame, agents: DataFrame) -> DataFrame:
     )
 
 
+def verdicts(listings: DataFrame, agents: DataFrame) -> DataFrame:
+    """Each listing's id with the verdict on its agent."""
+    return with_verdict(listings, agents).select("room_id", "registry_rows", "certificate_status")
+
+
 def has_agency() -> Column:
     """A filter for the rows whose registration number is neither null nor empty."""
     return F.col("registration_number") != ""

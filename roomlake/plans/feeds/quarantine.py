@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomlake.functions.payloads import has_value
 from roomlake.operators.joins import lookup
-from roomlake.plans.feeds.responses import HTTP_OK, with_answer
+from roomlake.plans.feeds.responses import ARRIVAL, HTTP_OK, with_answer
 from roomlake.schemas import VARIANT, record
 from roomlake.session import materialize
 
@@ -49,6 +49,19 @@ def failed_responses(sources: Mapping[str, DataFrame]) -> DataFrame:
     return flagged.fillna(False, ["recovered"])
 
 
+def open_calls(failures: DataFrame) -> DataFrame:
+    """The calls among ``failed_responses`` that never succeeded on their day, once each."""
+    return (
+        failures.where(~F.col("recovered"))
+        .groupBy(*_CALL)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max("fetched_at").alias("last_tried_at"),
+            F.max_by("reason", F.struct(*ARRIVAL)).alias("last_reason"),
+        )
+    )
+
+
 def _verdicts(source: str, responses: DataFrame) -> DataFrame:
     status = F.col("http_status")
     reason = (

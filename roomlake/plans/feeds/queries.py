@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomlake.plans.feeds import map_service, platform_a, platform_b
+from roomlake.plans.feeds import map_service, platform_a, platform_b, quarantine
 from roomlake.sources.inputs import FIRST_LANDED_DAY, on_day, read_input
 
 
@@ -34,3 +34,9 @@ def parse_facility_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_completeness_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each crawl of platform B ended; rooms behind a broken page would look closed."""
     return platform_b.crawl_completeness(read_input(spark, data_dir, "b_page_responses"))
+
+
+def calls_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collectors' work list: each call that has only failed, with what it asked for."""
+    sources = {name: read_input(spark, data_dir, name) for name in quarantine.NEEDED_FIELDS}
+    return quarantine.open_calls(quarantine.failed_responses(sources))

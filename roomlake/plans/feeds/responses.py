@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomlake.functions.payloads import json_values, sole_object
-from roomlake.operators.rows import evaluate_once, first_per_key
+from roomlake.operators.rows import evaluate_once, first_per_key, on_all_cores
 
 HTTP_OK = 200
 ARRIVAL = ("fetched_at", "response_id")
@@ -15,6 +15,7 @@ ARRIVAL = ("fetched_at", "response_id")
 
 def with_answer(responses: DataFrame, schema: StructType) -> DataFrame:
     """Add ``answer``: the body read against ``schema``, or null unless it is one JSON object."""
+    responses = on_all_cores(responses, "response_id")
     parsed = evaluate_once(responses, _values=json_values(F.col("body"), schema))
     return parsed.withColumn("answer", sole_object(F.col("_values"))).drop("_values")
 

@@ -6,8 +6,8 @@ from roomlake.functions.geo import POSITION
 from roomlake.plans.dashboards.tables import in_districts, price_map_points
 from roomlake.plans.geo import comparables, maps, surroundings
 from roomlake.plans.listings.current import merged_listings, served_listings
-from roomlake.session import materialize
 from roomlake.sources.inputs import read_input
+from roomlake.vocabulary import FACILITY_COUNTS
 
 
 def service_area_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +17,14 @@ def service_area_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's facility columns, measured against today's places."""
-    rooms = materialize(served_listings(spark, data_dir, *POSITION).select("room_id", *POSITION))
-    places = read_input(spark, data_dir, "places")
-    return surroundings.with_facilities(rooms, places).drop(*POSITION)
+    listings = served_listings(spark, data_dir, *POSITION)
+    return surroundings.measured_facilities(listings, read_input(spark, data_dir, "places"))
+
+
+def outdated_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a listing's stored facilities would make a search answer wrongly today."""
+    listings = served_listings(spark, data_dir, *FACILITY_COUNTS)
+    return surroundings.outdated_facilities(listings, read_input(spark, data_dir, "places"))
 
 
 def nearest_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def nearest_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_radius_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the nearest facility really is in each district, to judge the search radii."""
-    listings = in_districts(served_listings(spark, data_dir, *POSITION))
+    listings = served_listings(spark, data_dir, *POSITION)
     return surroundings.radius_coverage(listings, read_input(spark, data_dir, "places"))
 
 

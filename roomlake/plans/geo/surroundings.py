@@ -17,6 +17,7 @@ from roomlake.operators import spatial
 from roomlake.operators.joins import join_hint, lookup
 from roomlake.operators.ranking import quantile, ranked_values, summarize
 from roomlake.operators.rows import spread, top_per_key
+from roomlake.plans.dashboards.tables import in_districts
 from roomlake.session import materialize
 from roomlake.vocabulary import FACILITIES, FACILITY_BY_NAME, FACILITY_COUNTS, Facility
 
@@ -28,7 +29,7 @@ RING_GROWTH = 6
 class PlaceIndex:
     """The located places of some facility categories, ready to be searched by distance.
 
-    ``kind`` is a category's place in ``FACILITIES``. The places are broadcast if their count
+    ``kind`` is a category's place in ``FACILITIES``. The places are broadcast if their size
     allows it and are otherwise joined through a shuffle on the map cell.
     """
 
@@ -38,8 +39,8 @@ class PlaceIndex:
         self._places = places.where(geo.is_located() & code.isin(*kinds)).select(
             "place_id", translated(code, kinds).alias("kind"), *POSITION
         )
-        count, present = self._places.agg(F.count("*"), F.collect_set("kind")).first()
-        self._join_hint = join_hint(count)
+        self._join_hint = join_hint(self._places)
+        present = self._places.agg(F.collect_set("kind")).first()[0]
         self._kinds = F.lit(sorted(present)).cast("array<int>")
 
     def searches(self, rooms: DataFrame) -> DataFrame:
@@ -107,6 +108,34 @@ def with_facilities(rooms: DataFrame, places: DataFrame) -> DataFrame:
     return lookup(rooms, measured, POSITION).fillna(0, list(FACILITY_COUNTS))
 
 
+def measured_facilities(listings: DataFrame, places: DataFrame) -> DataFrame:
+    """Each listing's id and facility columns by today's places, whatever it has stored."""
+    rooms = materialize(listings.select("room_id", *POSITION))
+    return with_facilities(rooms, places).drop(*POSITION)
+
+
+def outdated_facilities(listings: DataFrame, places: DataFrame) -> DataFrame:
+    """The facilities that a located listing claims but has lost, or has gained but doesn't claim.
+
+    The stored columns are measured once, when a room is first seen, and searches filter on them.
+    """
+    counts = F.array(*FACILITY_COUNTS)
+    distances = F.array(*[facility.distance_column for facility in FACILITIES])
+    rooms = listings.where(geo.is_located()).select("room_id", *POSITION, counts.alias("stored"))
+    return (
+        with_facilities(materialize(rooms), places)
+        .select("*", F.posexplode("stored").alias("kind", "stored_count"))
+        .select(
+            "room_id",
+            category_name().alias("category"),
+            "stored_count",
+            F.get(counts, "kind").alias("current_count"),
+            F.get(distances, "kind").alias("current_distance"),
+        )
+        .where("(coalesce(stored_count, 0) > 0) != (current_count > 0)")
+    )
+
+
 def nearest_places(listings: DataFrame, places: DataFrame, count: int = 3) -> DataFrame:
     """Each listing's nearest places of every category, within that category's radius."""
     rooms = materialize(listings.select("room_id", *POSITION))
@@ -123,8 +152,9 @@ def nearest_places(listings: DataFrame, places: DataFrame, count: int = 3) -> Da
 
 
 def radius_coverage(listings: DataFrame, places: DataFrame) -> DataFrame:
-    """Per ``district`` and category, how far the nearest place is and how often it is in reach."""
-    rooms = materialize(listings.groupBy("district", *POSITION).agg(F.count("*").alias("rooms")))
+    """Per district and category, how far the nearest place is and how often it is in reach."""
+    spots = in_districts(listings).groupBy("district", *POSITION)
+    rooms = materialize(spots.agg(F.count("*").alias("rooms")))
     nearest = PlaceIndex(places).nearest(rooms, 1, any_distance=True)
     distances = lookup(rooms, nearest, POSITION, "inner")
     covered = F.when(F.col("value") <= category_radius(), F.col("copies")).otherwise(0)

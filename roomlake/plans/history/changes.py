@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.functions.values import fingerprint
-from roomlake.operators.joins import lookup
-from roomlake.operators.rows import nan_to_null
+from roomlake.operators.joins import broadcast_if_small, lookup
+from roomlake.operators.rows import nan_to_null, on_all_cores
 from roomlake.plans.history.snapshots import Calendar, daily_rows, room_timeline, with_stay_ends
 from roomlake.schemas import FLOAT, LISTING_B
 from roomlake.session import materialize
@@ -44,13 +44,13 @@ def rows_with_unseen_values(snapshot: DataFrame, earlier: DataFrame) -> DataFram
     ``unseen_columns`` names those columns. Both days are melted into (column, value) pairs, so
     one join answers for all thirty columns.
     """
-    columns = LISTING_B.names
-    rows = materialize(
-        nan_to_null(snapshot.select(columns)).withColumn("row", fingerprint(*columns))
-    )
-    seen = nan_to_null(earlier).select(_cells()).distinct()
+    columns, cell = LISTING_B.names, ["column", "value"]
+    rows, earlier = (nan_to_null(on_all_cores(day, "room_id")) for day in (snapshot, earlier))
+    rows = materialize(rows.select(*columns, fingerprint(*columns).alias("row")))
+    held, seen = (day.select(_cells()).distinct() for day in (rows, earlier))
+    unseen = broadcast_if_small(lookup(held, seen, cell, "left_anti"))
     flags = (
-        lookup(rows.select("row", _cells()), seen, ["column", "value"], "left_anti")
+        lookup(rows.select("row", _cells()), unseen, cell, "left_semi")
         .groupBy("row")
         .agg(F.expr("bit_or(shiftleft(1L, column))").alias("unseen"))
     )

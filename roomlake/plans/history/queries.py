@@ -35,7 +35,7 @@ def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_on_market_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance per district that a room is still on offer after a number of days."""
-    return stays.survival_curves(listing_spells(spark, data_dir))
+    return stays.survival_curves(_snapshots(spark, data_dir))
 
 
 def daily_market_flow(spark: SparkSession, data_dir: str) -> DataFrame:

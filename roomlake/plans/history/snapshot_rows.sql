@@ -1,6 +1,6 @@
 -- The snapshots with NaN as null.
-SELECT * REPLACE (nullif(area, 'NaN'::FLOAT) AS area,
-                  nullif(maintenance_fee, 'NaN'::FLOAT) AS maintenance_fee,
-                  nullif(latitude, 'NaN'::FLOAT) AS latitude,
-                  nullif(longitude, 'NaN'::FLOAT) AS longitude)
+SELECT * REPLACE (if(isnan(area), NULL, area) AS area,
+                  if(isnan(maintenance_fee), NULL, maintenance_fee) AS maintenance_fee,
+                  if(isnan(latitude), NULL, latitude) AS latitude,
+                  if(isnan(longitude), NULL, longitude) AS longitude)
 FROM b_snapshots

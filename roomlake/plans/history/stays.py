@@ -42,14 +42,15 @@ def spells(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def survival_curves(stays: DataFrame) -> DataFrame:
+def survival_curves(snapshots: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate per district that a room is still on offer after so many days.
 
     Spells that were already running on the first day have no known length and are left out.
     """
     closed, censored = F.col("closed_count"), F.col("censored_count")
     lengths = (
-        stays.where("start_seen")
+        spells(snapshots)
+        .where("start_seen")
         .groupBy("district", "days_listed")
         .agg(
             F.count("closed_on").alias("closed_count"),

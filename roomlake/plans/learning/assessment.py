@@ -52,13 +52,14 @@ def cross_validate(
 
     All rows of a room share a fold, so a repeated label cannot vouch for itself.
     """
-    featured = forest.with_features(forest.balanced(training))
-    rows = materialize(featured.withColumn("fold", fold_of("room_id", FOLDS, forest.SEED)))
-    others = [forest.training_set(rows.where(F.col("fold") != fold)) for fold in range(FOLDS)]
+    rows = forest.balanced(training).withColumn("fold", fold_of("room_id", FOLDS, forest.SEED))
+    featured = forest.with_features(rows)
+    others = [rows.where(F.col("fold") != fold) for fold in range(FOLDS)]
+    others = run_together(rows.sparkSession, [partial(forest.training_set, o) for o in others])
 
     def correct_rows(setting: tuple[int, int], fold: int) -> int:
         model = forest.fit(others[fold], *setting)
-        return Confusion.of(model, rows.where(F.col("fold") == fold)).correct_rows
+        return Confusion.of(model, featured.where(F.col("fold") == fold)).correct_rows
 
     settings = sorted(product(tree_counts, depths))
     trials = list(product(reversed(settings), range(FOLDS)))
@@ -78,6 +79,6 @@ def backtest(dated_training: DataFrame, test_from: date) -> DataFrame:
     later = dated_training.where(F.col("ds") >= test_from)
     earlier = dated_training.where(F.col("ds") < test_from).drop("ds")
     unseen = lookup(earlier, later.select("room_id").distinct(), ["room_id"], "left_anti")
-    model = forest.fit(forest.training_set(forest.with_features(forest.balanced(unseen))))
+    model = forest.fit(forest.training_set(forest.balanced(unseen)))
     predictions = forest.predict(model, forest.with_features(later))
     return predictions.select("room_id", "ds", "status", "close_probability", "predicted")

@@ -6,8 +6,8 @@ FROM (
                 WHEN contains(floor, '반지') THEN '반지하'
                 WHEN storey >= 15 THEN '고' WHEN storey >= 3 THEN '중' WHEN storey >= 1 THEN '저'
            END AS floor_level,
-           nullif(area, 'NaN'::FLOAT) AS area, deposit, rent,
-           nullif(maintenance_fee, 'NaN'::FLOAT) AS maintenance_fee,
+           if(isnan(area), NULL, area) AS area, deposit, rent,
+           if(isnan(maintenance_fee), NULL, maintenance_fee) AS maintenance_fee,
            (SELECT arg_min(name, place) FROM district_names WHERE contains(address, name)) district,
            direction, len([n FOR n IN counts IF n >= 1])::SMALLINT AS facility_count, status, ds
     FROM (

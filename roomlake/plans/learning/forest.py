@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.functions.values import is_finite
-from roomlake.operators.sampling import in_stable_partitions, split_rows, undersample
+from roomlake.operators.sampling import in_stable_partitions, split_rows, undersample, with_draws
 from roomlake.plans.learning.features import FIXED_ENCODING, NUMERIC_INPUTS, Encoding
 from roomlake.session import materialize
 from roomlake.vocabulary import CLOSED, UNCLOSED
@@ -19,20 +19,16 @@ SEED = 42
 TEST_PERCENT = 20
 TREES = 100
 DEPTH = 8
+SMALLEST_LEAF = 5
 CLASSES = (CLOSED, UNCLOSED)
 
 # Lies below every real measure, so one split sets the missing values apart.
 _MISSING = -1.0
 
 
-def balanced(training: DataFrame, seed: int = SEED) -> DataFrame:
-    """Equally many closed and unclosed rows."""
-    return undersample(training, "status", CLASSES, seed)
-
-
-def with_split(training: DataFrame, seed: int = SEED) -> DataFrame:
-    """The rows with their side of the 80/20 split."""
-    return split_rows(training, TEST_PERCENT, seed)
+def balanced(training: DataFrame) -> DataFrame:
+    """Equally many closed and unclosed rows, each with its random draw."""
+    return undersample(with_draws(training, SEED), "status", CLASSES)
 
 
 def with_features(rows: DataFrame, encoding: Encoding = FIXED_ENCODING) -> DataFrame:
@@ -44,15 +40,21 @@ def with_features(rows: DataFrame, encoding: Encoding = FIXED_ENCODING) -> DataF
     return assembler.transform(encoding.encode(rows).withColumns(filled)).drop(*inputs)
 
 
-def training_set(featured: DataFrame) -> DataFrame:
-    """Features and status laid out so that the same rows always grow the same forest."""
-    return in_stable_partitions(featured.select("features", "status"))
+def training_set(drawn: DataFrame, encoding: Encoding = FIXED_ENCODING) -> DataFrame:
+    """Features and status, stored so that the same rows always grow the same forest."""
+    featured = with_features(in_stable_partitions(drawn), encoding)
+    return materialize(featured.select("features", "status"))
 
 
 def fit(rows: DataFrame, trees: int = TREES, depth: int = DEPTH) -> RandomForestClassificationModel:
     """Grow a forest on a ``training_set``."""
     forest = RandomForestClassifier(
-        labelCol="status", numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED
+        labelCol="status",
+        numTrees=trees,
+        maxDepth=depth,
+        minInstancesPerNode=SMALLEST_LEAF,
+        featureSubsetStrategy="sqrt",
+        seed=SEED,
     )
     return forest.fit(rows)
 
@@ -104,8 +106,8 @@ class JudgedForest:
 
 def train_and_test(training: DataFrame, encoding: Encoding = FIXED_ENCODING) -> JudgedForest:
     """Balance and split the rows, fit on the larger side and judge on the smaller."""
-    rows = materialize(with_features(with_split(balanced(training)), encoding))
-    train = training_set(rows.where(F.col("split") == "train"))
+    rows = split_rows(balanced(training), TEST_PERCENT)
+    train = training_set(rows.where(F.col("split") == "train"), encoding)
     model = fit(train)
-    test = Confusion.of(model, rows.where(F.col("split") == "test"))
+    test = Confusion.of(model, with_features(rows.where(F.col("split") == "test"), encoding))
     return JudgedForest(model, encoding, train.count(), test)

@@ -83,8 +83,9 @@ def segments(scoring: DataFrame) -> DataFrame:
         for name, (mean, deviation) in zip(axes, moments)
     ]
     points = rooms.select("room_id", array_to_vector(F.array(*standardised)).alias("features"))
+    points = materialize(in_stable_partitions(points, "room_id"))
     k_means = KMeans(k=SEGMENTS, predictionCol="segment", maxIter=50, tol=0.005, seed=SEED)
-    assigned = k_means.fit(in_stable_partitions(points)).transform(points).drop("features")
+    assigned = k_means.fit(points).transform(points).drop("features")
     # One row per segment.
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("segment_size"))
     return assigned.join(F.broadcast(sizes), "segment").select(_SEGMENTED.names)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomlake.operators.sampling import DRAW, split_rows, with_draws
 from roomlake.plans.learning import assessment, features, forest, market_models, monitoring
 from roomlake.plans.learning.features import FIXED_ENCODING, Encoding
 from roomlake.plans.listings.current import served_listings
@@ -25,12 +26,13 @@ def encode_fixed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with the larger class undersampled to the size of the smaller."""
-    return forest.balanced(_training_rows(spark, data_dir))
+    return forest.balanced(_training_rows(spark, data_dir)).drop(DRAW)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows, exactly a fifth of them marked for testing."""
-    return forest.with_split(_training_rows(spark, data_dir))
+    drawn = with_draws(_training_rows(spark, data_dir), forest.SEED)
+    return split_rows(drawn, forest.TEST_PERCENT).drop(DRAW)
 
 
 def close_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:

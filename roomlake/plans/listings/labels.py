@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomlake.operators.joins import broadcast_if_small, lookup
 from roomlake.operators.rows import conform
 from roomlake.plans.history.snapshots import daily_rows
 from roomlake.schemas import LABEL
@@ -33,14 +34,16 @@ def labels_a(
 def labels_b(snapshots: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Label platform B's rooms closed on each run date that lacks them and follows one with them.
 
-    The caller makes sure that both snapshots of every run date exist.
+    The caller makes sure that both snapshots of every run date exist. The comparison runs on the
+    ids alone, and only the rows of the rooms that vanished are looked at in full.
     """
-    ds = F.col("ds")
+    ds, key = F.col("ds"), ["room_id", "ds"]
     before = snapshots.where(ds.isin([day - ONE_DAY for day in run_dates]))
-    expected = daily_rows(before, FACILITY_COUNTS).withColumn("ds", F.date_add(ds, 1))
-    present = snapshots.where(ds.isin(list(run_dates))).select("room_id", "ds").distinct()
-    vanished = expected.join(present, ["room_id", "ds"], "left_anti")
-    return _as_labels(vanished.withColumn("direction", F.lit(None)), F.lit(CLOSED), ds)
+    stayed = snapshots.where(ds.isin(list(run_dates))).withColumn("ds", F.date_sub(ds, 1))
+    last_seen = before.select(key).distinct().join(stayed.select(key).distinct(), key, "left_anti")
+    rows = lookup(before, broadcast_if_small(last_seen), key, "left_semi")
+    vanished = daily_rows(rows, FACILITY_COUNTS).withColumn("direction", F.lit(None))
+    return _as_labels(vanished, F.lit(CLOSED), F.date_add(ds, 1))
 
 
 def last_labels(labels: DataFrame) -> DataFrame:
@@ -57,6 +60,17 @@ def last_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def contradicted_labels(labels: DataFrame, adverts: DataFrame) -> DataFrame:
+    """The rooms whose last label says closed although they are among the current ``adverts``."""
+    closed = last_labels(labels).where(F.col("status") == CLOSED)
+    return (
+        adverts.select("source", "room_id")
+        .distinct()
+        .join(closed, "room_id")
+        .select("source", "room_id", F.col("last_ds").alias("labelled_on"), "label_rows")
+    )
+
+
 def _as_labels(rooms: DataFrame, status: Column, day: Column) -> DataFrame:
     direction = F.when(status == UNCLOSED, F.col("direction"))
     return conform(rooms.withColumns({"status": status, "direction": direction, "ds": day}), LABEL)

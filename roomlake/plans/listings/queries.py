@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomlake.plans.listings import labels
+from roomlake.plans.listings.current import current_adverts
 from roomlake.sources.inputs import read_input
 
 
 def latest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's last label, and whether it has ever had the other one."""
     return labels.last_labels(read_input(spark, data_dir, "closed_status"))
+
+
+def contradicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rooms that the model learns from as closed although they are on offer again."""
+    stored = read_input(spark, data_dir, "closed_status")
+    return labels.contradicted_labels(stored, current_adverts(spark, data_dir))

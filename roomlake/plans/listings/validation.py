@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomlake.functions.addresses import district_of
 from roomlake.functions.geo import is_located
-from roomlake.operators.joins import lookup
+from roomlake.operators.joins import broadcast_if_small, lookup
 from roomlake.operators.rows import evaluate_once
 
 # The declared lengths of the warehouse's text columns, in UTF-8 bytes.
@@ -45,7 +45,7 @@ def failing_rows(listings: DataFrame, key: Sequence[str]) -> DataFrame:
         "no_district": district_of(F.col("address")).isNull(),
     }
     names = F.array_compact(F.array(*[F.when(is_broken[rule], rule) for rule in RULES]))
-    checked = evaluate_once(lookup(listings, repeated, key), broken_rules=names)
+    checked = evaluate_once(lookup(listings, broadcast_if_small(repeated), key), broken_rules=names)
     return checked.where(F.size("broken_rules") > 0).drop("key_rows")
 
 

@@ -27,17 +27,17 @@ _HOLDING_NODES = """filter(
     transform(
         filter(sequence(0, 61), bit -> getbit(preceding, bit) = 0),
         bit -> shiftleft(shiftright(preceding, bit) + 1, bit)),
-    node -> node <= total) AS holding"""
+    node -> node <= total)"""
 
 # A limit reads the nodes that together hold each limit up to itself once.
 _COVERING_NODES = """transform(
     filter(sequence(0, 61), bit -> is_limit = 1 AND getbit(preceding + 1, bit) = 1),
-    bit -> shiftleft(shiftright(preceding + 1, bit), bit)) AS covering"""
+    bit -> shiftleft(shiftright(preceding + 1, bit), bit))"""
 
 
 def match_counts(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """How many rooms match each request, and the lowest monthly cost among them."""
-    asked = materialize(wishes_of(requests))
+    asked = materialize(wishes_of(requests).distinct())
     answered = lookup(asked, _outcomes(asked, _offers(listings, asked)), WISH)
     return answered.select(
         "request_id",
@@ -49,7 +49,7 @@ def match_counts(requests: DataFrame, listings: DataFrame) -> DataFrame:
 def recommendations(requests: DataFrame, listings: DataFrame, count: int = 10) -> DataFrame:
     """Each request's best-scored matching rooms."""
     shown = ["room_id", "score", "deposit", "rent", "address"]
-    asked = materialize(wishes_of(requests))
+    asked = materialize(wishes_of(requests).distinct())
     rooms = scored_rooms(with_traits(listings), "deposit", "rent", "address", "traits")
     rooms = _with_asked_word(by_word(rooms.select(*shown, "traits")), asked)
     tree = _BudgetTree(asked, rooms)
@@ -61,7 +61,7 @@ def recommendations(requests: DataFrame, listings: DataFrame, count: int = 10) -
 
 def unmet_demand(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """Per neighbourhood, the searches that find nothing for lack of rooms, money or features."""
-    asked = materialize(wishes_of(requests, "visitor_id").where(F.col("word") != ""))
+    asked = materialize(wishes_of(requests, "visitor_id").where(F.col("word") != "").distinct())
     offers = _offers(listings, asked)
     supply = offers.groupBy("word").agg(F.sum("rooms").alias("listing_count"))
     demand = (
@@ -103,11 +103,12 @@ class _BudgetTree:
             .agg(F.max("is_limit").alias("is_limit"))
         )
         numbered = with_running_total(distinct, ["amount"], ["price"], "is_limit")
-        self._nodes = materialize(
-            numbered.selectExpr("price", "amount", _HOLDING_NODES, _COVERING_NODES)
+        roles = F.create_map(
+            F.lit("holding"), F.expr(_HOLDING_NODES), F.lit("covering"), F.expr(_COVERING_NODES)
         )
-        nodes = self._nodes.agg(F.sum(F.size("holding") + F.size("covering"))).first()[0]
-        self._join_hint = join_hint(nodes or 0)
+        lists = numbered.select("price", "amount", F.explode(roles).alias("role", "nodes"))
+        self._nodes = materialize(lists.withColumn("node", F.explode("nodes")).drop("nodes"))
+        self._join_hint = join_hint(self._nodes)
 
     def file(self, offers: DataFrame) -> DataFrame:
         """Repeat each offer for every pair of nodes that holds its prices."""
@@ -117,10 +118,10 @@ class _BudgetTree:
         """Repeat each distinct wish for the pairs of nodes that make up its budget."""
         return self._with_nodes(asked.select(*WISH).distinct(), "max_", "covering")
 
-    def _with_nodes(self, rows: DataFrame, prefix: str, nodes: str) -> DataFrame:
+    def _with_nodes(self, rows: DataFrame, prefix: str, role: str) -> DataFrame:
         for price in _PRICES:
-            table = self._nodes.where(F.col("price") == price).select(
-                F.col("amount").alias(prefix + price), F.explode(nodes).alias(f"{price}_node")
+            table = self._nodes.where((F.col("price") == price) & (F.col("role") == role)).select(
+                F.col("amount").alias(prefix + price), F.col("node").alias(f"{price}_node")
             )
             rows = lookup(rows, table.hint(self._join_hint), [prefix + price], "inner")
         return rows

@@ -70,7 +70,7 @@ def scored_rooms(listings: DataFrame, *keep: str) -> DataFrame:
     ranks = materialize(
         ranked_values(rooms, [], {rank: F.col(base).cast(kind) for rank, base in bases.items()})
     )
-    hint = join_hint(ranks.count())
+    hint = join_hint(ranks)
     for rank, base in bases.items():
         table = ranks.where(F.col("measure") == rank).select(
             F.col("value").cast(rooms.schema[base].dataType).alias(base),

@@ -20,7 +20,7 @@ WISH = ("word", "max_deposit", "max_rent", "needs")
 
 
 def wishes_of(requests: DataFrame, *keep: str) -> DataFrame:
-    """Each request once, as ``request_id`` and the ``WISH`` columns."""
+    """The requests as ``request_id`` and the ``WISH`` columns."""
     wanted = F.col("facilities")
     names = [facility.name for facility in FACILITIES]
     wants_unknown = F.size(F.array_except(wanted, F.lit([*names, None]))) > 0
@@ -40,7 +40,7 @@ def wishes_of(requests: DataFrame, *keep: str) -> DataFrame:
         F.coalesce("max_rent", F.lit(DEFAULT_MAX_RENT)).alias("max_rent"),
         needs.alias("needs"),
         *keep,
-    ).distinct()
+    )
 
 
 def with_traits(listings: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from roomlake.session import setting
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -38,7 +39,7 @@ def write_export(rows: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` writes through one task and is meant for consumers of small exports.
     """
     rows = rows.repartition(1) if single_file else rows
-    rows.write.options(**CSV_DIALECT, lineSep="\n").csv(path)
+    rows.write.options(**CSV_DIALECT).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -48,7 +49,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     unused_text = uuid.uuid4().hex
     return (
         spark.read.schema(schema)
-        .options(**CSV_DIALECT, lineSep="\n", multiLine=True, nullValue=unused_text)
+        .options(**CSV_DIALECT, multiLine=True, nullValue=unused_text)
         .options(enforceSchema=False, mode="FAILFAST")
         .csv(path)
     )
@@ -70,9 +71,19 @@ def registry_download(spark: SparkSession, path: str) -> Iterator[DataFrame]:
         return spark.read.options(**CSV_DIALECT, encoding=REGISTRY_ENCODING, multiLine=True)
 
     with all_charsets(spark):
-        headers = reader().csv(path).columns
+        found = reader().csv(path).columns
+        headers = [header.removesuffix("\r") for header in found]
         if missing := [header for header in REGISTRY_HEADERS if header not in headers]:
             raise LayoutError(f"the registry download at {path} lacks the columns {missing}")
-        schema = record(**dict.fromkeys(headers, TEXT))
-        cells = reader().schema(schema).option("enforceSchema", False).csv(path)
+        schema = record(**dict.fromkeys(found, TEXT))
+        cells = reader().schema(schema).option("enforceSchema", False).csv(path).toDF(*headers)
+        if found != headers:
+            cells = _without_carriage_returns(cells)
         yield cells.select([F.col(header).alias(name) for header, name in REGISTRY_HEADERS.items()])
+
+
+def _without_carriage_returns(cells: DataFrame) -> DataFrame:
+    """Finish reading lines that end in CR LF. Spark's own way also rewrites those inside cells."""
+    last = cells.columns[-1]
+    is_blank_line = cells[0].eqNullSafe("\r") & cells[-1].isNull()
+    return cells.where(~is_blank_line).withColumn(last, F.regexp_replace(cells[-1], r"\r\z", ""))

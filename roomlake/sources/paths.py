@@ -20,12 +20,16 @@ class StoragePath:
         return system.exists(path)
 
     def names(self, prefix: str = "") -> list[str]:
-        """The sorted names in this folder that start with ``prefix``; none if it is absent."""
+        """The sorted names of the subfolders that start with ``prefix``; none if it is absent."""
         system, path = self._resolve()
         entries = system.listStatus(path) if system.exists(path) else []
-        names = (entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if name.startswith(prefix))
 
+    def make_folder(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def create(self, text: str = "") -> None:
         """Make a small new file."""
         system, path = self._resolve()

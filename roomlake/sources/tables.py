@@ -7,11 +7,12 @@ file makes it the current one::
     merged_listings/v000001-3f9a61c2/{part-*.parquet, _PUBLISHED}
     merged_listings/v000002-b07d44e8/part-*.parquet          failed; readers never see it
 
-Earlier versions are left for the storage's retention rules to expire.
+Nothing is ever deleted here; ``superseded_versions`` lists what housekeeping may expire.
 """
 
+import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from roomlake.operators.rows import no_rows
 from roomlake.sources.paths import StoragePath
 
 MARKER = "_PUBLISHED"
+_VERSION = re.compile(r"v([0-9]{6})-[0-9a-f]{8}")
 
 
 def publish(version: StoragePath) -> None:
@@ -38,7 +40,7 @@ class Output:
 
     def new_version(self) -> StoragePath:
         """An unused folder that sorts after all others, to be written and then published."""
-        numbers = [int(name[1:].partition("-")[0]) for name in self.path.names("v")]
+        numbers = [int(_VERSION.fullmatch(name)[1]) for name in self._versions()]
         return self.path / f"v{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, writer: Callable[[str], None]) -> str:
@@ -50,7 +52,7 @@ class Output:
 
     def current(self) -> StoragePath | None:
         """The newest published version."""
-        versions = (self.path / name for name in reversed(self.path.names("v")))
+        versions = (self.path / name for name in reversed(self._versions()))
         return next((version for version in versions if (version / MARKER).exists()), None)
 
     def exists(self) -> bool:
@@ -63,6 +65,9 @@ class Output:
             raise MissingDataError(f"nothing has been published under {self.path.uri}")
         return version.uri
 
+    def _versions(self) -> list[str]:
+        return list(filter(_VERSION.fullmatch, self.path.names()))
+
 
 class Table(Output):
     """A Parquet table that is replaced as a whole."""
@@ -126,10 +131,23 @@ def replace_by_day(
 ) -> list[date]:
     """Replace ``table_of(day)`` for every ``ds`` in ``rows`` in one pass, and return the days."""
     staging = root / f"_staging/{uuid.uuid4().hex}"
-    rows.withColumn("day", F.col("ds")).write.partitionBy("day").parquet(staging.uri)
+    # Rebalancing gives a small day one file and splits a large one over many tasks.
+    by_day = rows.withColumn("day", F.col("ds")).hint("rebalance", "day")
+    by_day.write.partitionBy("day").parquet(staging.uri)
     days = [date.fromisoformat(name.removeprefix("day=")) for name in staging.names("day=")]
     for day in days:
         version = table_of(day).new_version()
         (staging / f"day={day}").move_to(version)
         publish(version)
     return days
+
+
+def superseded_versions(folder: StoragePath) -> Iterator[StoragePath]:
+    """The versions anywhere under a folder that are older than their output's current one."""
+    current = Output(folder).current()
+    for name in folder.names():
+        if _VERSION.fullmatch(name):
+            if current and (folder / name).uri < current.uri:
+                yield folder / name
+        elif not name.startswith("_"):
+            yield from superseded_versions(folder / name)

@@ -4,19 +4,16 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roomlake.schemas import INPUT_TABLES
 from roomlake.sources.paths import StoragePath
 
 
-def read_landing(
-    spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in ``<landing_dir>/<name>``, as a stream of declared schema."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{landing_dir}/{name}")
+def source(table: str, *columns: str) -> dict[str, StructType]:
+    """An input table with its declared schema, narrowed to the named columns if there are any."""
+    schema = INPUT_TABLES[table]
+    return {table: StructType([schema[name] for name in columns]) if columns else schema}
 
 
 class StreamJob(ABC):
@@ -27,7 +24,8 @@ class StreamJob(ABC):
     without losing or repeating a row.
     """
 
-    sources: tuple[str, ...]
+    # The input tables that the job follows, each with the columns that it reads.
+    sources: dict[str, StructType]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,13 +35,21 @@ class StreamJob(ABC):
     def start(
         self, landing_dir: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Look for new files at every ``interval``; without one, stop once all are processed."""
-        streams = [read_landing(self.spark, landing_dir, s, files_per_batch) for s in self.sources]
+        """Follow the Parquet files that land in ``<landing_dir>/<source>``.
+
+        The job looks for new files at every ``interval``; without one, it stops once it has
+        processed those that are there.
+        """
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        streams = [
+            self.spark.readStream.schema(schema).options(**options).parquet(f"{landing_dir}/{name}")
+            for name, schema in self.sources.items()
+        ]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.plan(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").uri)
+            .option("checkpointLocation", (self.folder / "_checkpoint").uri)
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
             .start()

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomlake.operators.rows import on_all_cores
 from roomlake.session import run_together
 from roomlake.sources.inputs import days_of
 from roomlake.streaming.job import StreamJob
@@ -25,8 +26,9 @@ def replay(
         return days_of(rows.select(_day(rows).alias("ds")))
 
     def land(name: str, days: list[date]) -> None:
-        rows = tables[name]
-        rows.where(_day(rows).isin(days)).write.mode("append").parquet(f"{landing_dir}/{name}")
+        rows = tables[name].select(job.sources[name].names)
+        due = on_all_cores(rows.where(_day(rows).isin(days)), rows.columns[0])
+        due.write.mode("append").parquet(f"{landing_dir}/{name}")
 
     found = run_together(job.spark, [partial(days_in, rows) for rows in tables.values()])
     days = sorted(set().union(*found))

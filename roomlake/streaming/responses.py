@@ -9,7 +9,7 @@ from roomlake.operators.joins import lookup
 from roomlake.plans.feeds import platform_a
 from roomlake.plans.feeds.responses import ARRIVAL, HTTP_OK
 from roomlake.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, record
-from roomlake.streaming.job import StreamJob
+from roomlake.streaming.job import StreamJob, source
 from roomlake.streaming.stores import DayLog, UpsertTable
 
 HTTP_TOO_MANY_REQUESTS = 429
@@ -24,13 +24,14 @@ _HEALTH = record(
 )
 _SIGHTING = record(ds=DATE, room_id=TEXT, fetched_at=TIME, is_detail=BOOLEAN)
 _DELAY = record(ds=DATE, room_id=TEXT, listed_at=TIME, detail_at=TIME, overdue=BOOLEAN)
+_CALL = ("response_id", "ds", "fetched_at", "http_status")
 _ROOM_DAY = ("ds", "room_id")
 
 
 class CurrentDetails(StreamJob):
     """Each platform A room's newest status and price. Spark's state holds one row per room."""
 
-    sources = ("a_item_responses",)
+    sources = source("a_item_responses")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -56,7 +57,7 @@ class CrawlHealth(StreamJob):
     an endless run, a ``lateness`` such as '7 days' lets it forget older ones and their windows.
     """
 
-    sources = ("a_item_responses", "b_room_responses")
+    sources = source("a_item_responses", *_CALL) | source("b_room_responses", *_CALL)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
@@ -103,7 +104,7 @@ class DetailDelays(StreamJob):
     instead, and each batch works out again the rooms that it mentions.
     """
 
-    sources = ("a_cell_responses", "a_item_responses")
+    sources = source("a_cell_responses") | source("a_item_responses")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

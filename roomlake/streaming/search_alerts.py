@@ -1,22 +1,25 @@
 """Alerts about new rooms, from the stream of searches and the stream of snapshots."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roomlake.functions.addresses import without_commas
 from roomlake.operators.joins import lookup
 from roomlake.plans.history.snapshots import compared_columns, end_rows
 from roomlake.plans.search.wishes import by_word, meets_needs, wishes_of, with_traits, within_budget
-from roomlake.schemas import BIGINT, DATE, INT, SNAPSHOT_B, TEXT, record
-from roomlake.sources.tables import Parts
+from roomlake.schemas import BIGINT, DATE, INT, TEXT, record
+from roomlake.session import materialize
+from roomlake.sources.inputs import days_of
+from roomlake.streaming.job import source
 from roomlake.streaming.snapshots import Progress, SnapshotJob
 from roomlake.streaming.stores import DayLog
 from roomlake.vocabulary import FACILITY_COUNTS
 
-ALERT_DAYS = 7
+# A search is answered with the rooms that appear this many days after it.
+ALERT_DAYS = range(1, 8)
 
 _SEARCH = record(
     request_id=BIGINT,
@@ -27,19 +30,20 @@ _SEARCH = record(
     max_rent=BIGINT,
     needs=INT,
 )
-_NEW_ROOM = record(room_id=TEXT, ds=DATE, address=TEXT, deposit=BIGINT, rent=BIGINT, traits=INT)
 
 
 class SearchAlerts(SnapshotJob):
     """Tells visitors about rooms that first appear within a week of a search that they fit.
 
-    A step matches its newly complete days with all searches of the week before them, and its new
-    searches with the days that were complete already. A late search thus gets all its alerts, and
-    every pair is looked at once.
+    Of the snapshots, only each room's rows of its first day are logged. A step matches its newly
+    complete days with all searches of the week before them, and its new searches with the days
+    that were complete already. A late search thus gets all its alerts, and no pair is met twice.
     """
 
-    sources = ("search_requests", "b_snapshots")
-    logged = StructType([SNAPSHOT_B[name] for name in (*compared_columns(FACILITY_COUNTS), "ds")])
+    sources = source("search_requests") | source(
+        "b_snapshots", *compared_columns(FACILITY_COUNTS), "ds"
+    )
+    logged = sources["b_snapshots"]
     announced = record(
         request_id=BIGINT, room_id=TEXT, visitor_id=BIGINT, ds=DATE, deposit=BIGINT, rent=BIGINT
     )
@@ -47,49 +51,44 @@ class SearchAlerts(SnapshotJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._searches = DayLog(self.folder / "searches", _SEARCH)
-        self._new_rooms = Parts(self.folder / "new_rooms", "after")
 
     def plan(self, requests: DataFrame, snapshots: DataFrame) -> DataFrame:
-        requests = requests.where(F.col("visitor_id").isNotNull())
-        return requests.unionByName(snapshots.select(self.logged.names), allowMissingColumns=True)
+        dated = requests.withColumn("ds", F.col("requested_at").cast(DATE))
+        searches = wishes_of(dated.where(F.col("visitor_id").isNotNull()), "visitor_id", "ds")
+        return searches.unionByName(snapshots, allowMissingColumns=True)
 
     def log_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_request = F.col("request_id").isNotNull()
-        requests = batch.where(is_request).withColumn("ds", F.col("requested_at").cast(DATE))
-        self._searches.append(wishes_of(requests, "visitor_id", "ds"), batch_id)
-        self.log.append(batch.where(~is_request), batch_id)
+        is_search = F.col("request_id").isNotNull()
+        searches_and_days = materialize(batch.select(_SEARCH.names).distinct())
+        self._searches.append(searches_and_days.where(is_search), batch_id)
+
+        known = self.log.read(self.log.days(), range(batch_id))
+        first_days = known.groupBy("room_id").agg(F.min("ds").alias("first_ds"))
+        rooms = end_rows(batch.where(~is_search), F.asc("ds"), FACILITY_COUNTS)
+        new = rooms.join(first_days, "room_id", "left").where("ds = coalesce(first_ds, ds)")
+        self.log.append(new, batch_id)
+        self.log.note_days(days_of(searches_and_days.where(~is_search)))
 
     def announce(self, done: Progress, reached: Progress) -> DataFrame:
         completed = self.completed_days(done, reached)
-        if completed:
-            self._find_new_rooms(done, completed)
-        first_day = min(self.log.days(), default=None)
-        rooms = self._new_rooms.read(_NEW_ROOM).where(F.col("ds") > F.lit(first_day))
-        is_new_day = F.col("ds").isin(completed)
-
-        weeks = {day - timedelta(days=n + 1) for day in completed for n in range(ALERT_DAYS)}
-        for_new_days = _alerts(self._searches.read(weeks), rooms.where(is_new_day))
-        for_new_searches = _alerts(self._new_searches(done, reached), rooms.where(~is_new_day))
-        return for_new_days.unionByName(for_new_searches)
-
-    def _find_new_rooms(self, done: Progress, completed: list[date]) -> None:
-        earlier = [key for key in self._new_rooms.keys() if key < done.day.isoformat()]
-        known = self._new_rooms.read(_NEW_ROOM, earlier).select("room_id")
-        first_rows = end_rows(self.log.read(completed), F.asc("ds"), FACILITY_COUNTS)
-        rooms = with_traits(first_rows.join(known, "room_id", "left_anti"))
-        rooms = rooms.withColumn("address", without_commas(F.col("address")))
-        self._new_rooms[done.day].replace(rooms.select(_NEW_ROOM.names))
-
-    def _new_searches(self, done: Progress, reached: Progress) -> DataFrame:
-        """The searches of this step that no earlier batch has delivered."""
+        waiting = self._searches.read(_shifted(completed, [-offset for offset in ALERT_DAYS]))
+
         batches = range(done.batch_id + 1, reached.batch_id + 1)
         days = self._searches.days_in(batches)
         known = self._searches.read(days, range(batches.start))
-        return self._searches.read(days, batches).join(known, "request_id", "left_anti")
-
-
-def _alerts(searches: DataFrame, rooms: DataFrame) -> DataFrame:
-    following_days = F.array(*[F.date_add("ds", n + 1) for n in range(ALERT_DAYS)])
-    watching = searches.distinct().withColumn("ds", F.explode(following_days))
-    fits = within_budget() & meets_needs()
-    return lookup(watching, by_word(rooms), ["word", "ds"], "inner", fits)
+        new = self._searches.read(days, batches).join(known, "request_id", "left_anti")
+        missed = [day for day in _shifted(days, ALERT_DAYS) if day <= done.day]
+        return self._alerts(waiting, completed).unionByName(self._alerts(new, missed))
+
+    def _alerts(self, searches: DataFrame, days: Iterable[date]) -> DataFrame:
+        # The rooms of the very first snapshot were there before and aren't new.
+        logged = self.log.read(set(days) & set(self.log.days()[1:]))
+        rooms = with_traits(end_rows(logged, F.asc("ds"), FACILITY_COUNTS))
+        rooms = by_word(rooms.withColumn("address", without_commas(F.col("address"))))
+        following = F.array(*[F.date_add("ds", offset) for offset in ALERT_DAYS])
+        watching = searches.distinct().withColumn("ds", F.explode(following))
+        return lookup(watching, rooms, ["word", "ds"], "inner", within_budget() & meets_needs())
+
+
+def _shifted(days: Iterable[date], offsets: Iterable[int]) -> set[date]:
+    return {day + timedelta(days=offset) for offset in offsets for day in days}

@@ -16,7 +16,7 @@ from roomlake.functions.prices import exact_cost, monthly_cost
 from roomlake.plans.history.snapshots import Calendar, room_timeline
 from roomlake.schemas import BIGINT, DATE, DOUBLE, TEXT, record
 from roomlake.sources.tables import Parts
-from roomlake.streaming.job import StreamJob
+from roomlake.streaming.job import StreamJob, source
 from roomlake.streaming.stores import DayLog, batch_key
 
 
@@ -44,7 +44,6 @@ class SnapshotJob(StreamJob):
     its own record of what has been announced, and nothing is announced twice.
     """
 
-    sources = ("b_snapshots",)
     logged: StructType
     announced: StructType
 
@@ -92,11 +91,12 @@ class SnapshotJob(StreamJob):
 class ClosedRooms(SnapshotJob):
     """Announces a room as closed once two snapshots in a row have lacked it."""
 
+    sources = source("b_snapshots", "room_id", "ds", "rent")
     logged = record(room_id=TEXT, ds=DATE, rent=BIGINT)
     announced = record(room_id=TEXT, last_seen=DATE, confirmed_on=DATE, rent=BIGINT)
 
     def plan(self, snapshots: DataFrame) -> DataFrame:
-        return snapshots.select(self.logged.names)
+        return snapshots
 
     def log_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.log.append(_lowest_per_day(batch, "rent"), batch_id)
@@ -124,6 +124,7 @@ class PriceDrops(SnapshotJob):
     """
 
     _COST = record(exact=DecimalType(38, 0), monthly=DOUBLE)
+    sources = source("b_snapshots", "room_id", "ds", "deposit", "rent")
     logged = record(room_id=TEXT, ds=DATE, cost=_COST)
     announced = record(room_id=TEXT, ds=DATE, cost=_COST, previous_low=DOUBLE)
 

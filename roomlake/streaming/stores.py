@@ -70,6 +70,11 @@ class DayLog:
         rows = rows.select(self._schema.names)
         return replace_by_day(rows, self._path, lambda day: self._day(day)[batch_key(batch_id)])
 
+    def note_days(self, days: Iterable[date]) -> None:
+        """Record that days have been seen, even if none of their rows is kept."""
+        for day in days:
+            self._day(day).path.make_folder()
+
     def days(self) -> list[date]:
         return [date.fromisoformat(name.removeprefix("ds=")) for name in self._path.names("ds=")]
 

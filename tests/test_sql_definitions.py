@@ -1,0 +1,36 @@
+"""Every query that has a SQL definition returns exactly its rows."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from roomlake.catalog import all_queries
+from tests.support import DEFINITIONS, assert_same_rows, database
+
+QUERIES = {name: query for name, query in all_queries().items() if name in DEFINITIONS}
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, sample_dir, awkward_dir):
+    """Both answers to each selected case. Small queries mostly wait, so a few run at a time."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def answer(name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        with database(folders[tables]) as connection:
+            defined = connection.sql(DEFINITIONS.statement(name))
+            return (result.columns, result.collect()), (defined.columns, defined.fetchall())
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(answer, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_definition(answers, name, tables):
+    (columns, rows), (defined_columns, defined_rows) = answers[name, tables].result()
+    assert columns == defined_columns
+    assert defined_rows, "the tables should give this query something to return"
+    assert_same_rows(rows, defined_rows)
