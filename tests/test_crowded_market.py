@@ -1,4 +1,4 @@
-"""The shortcuts that only crowded data takes, against the brute-force SQL."""
+"""The shortcuts that only crowded data takes, against brute force."""
 
 import random
 
@@ -6,6 +6,7 @@ import pytest
 
 from roomlake.catalog import all_queries
 from roomlake.operators import joins
+from tests.brute_force import expected_rows
 from tests.support import (
     METRES_PER_DEGREE,
     assert_same_rows,
@@ -13,7 +14,6 @@ from tests.support import (
     place,
     search,
     settings,
-    sql_rows,
     write_tables,
 )
 
@@ -87,4 +87,4 @@ def test_exact_without_any_broadcast_or_coalescing(spark, crowded_dir, monkeypat
     }
     with settings(spark, like_large_data):
         rows = all_queries()[name](spark, crowded_dir).collect()
-    assert_same_rows(rows, sql_rows(crowded_dir, name))
+    assert_same_rows(rows, expected_rows(crowded_dir, name))
