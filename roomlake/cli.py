@@ -72,6 +72,7 @@ _OPTIONS = {
     "first_page": dict(type=int, help="the first page of each crawl to read"),
     "last_page": dict(type=int, help="the last page of each crawl to read"),
     "single_file": dict(action="store_true", help="export one CSV file; for small tables only"),
+    "last_label_only": dict(action="store_true", help="leave out each room's earlier labels"),
     "database": dict(type=_database, help="a JSON file with the JDBC 'url' and 'properties'"),
     "report": dict(choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s"),
     "lateness": dict(help="forget responses that are later than this, such as '7 days'"),

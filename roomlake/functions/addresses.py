@@ -11,15 +11,16 @@ _VOWELS, _TAILS = 21, 28
 _SPELLED_SYLLABLE = r"[ᄀ-ᄒ][ᅡ-ᅵ][ᆨ-ᇂ]?"
 
 
-def district_of(address: Column) -> Column:
-    """The first district in list order that the address contains, or null.
+def district_of(address: str) -> Column:
+    """The first district in list order that the named column contains, or null.
 
     The city isn't looked at, so a district of the same name in another city passes.
     """
-    return F.coalesce(*[F.when(address.contains(name), name) for name in DISTRICTS])
+    cases = " ".join(f"WHEN contains({address}, '{name}') THEN '{name}'" for name in DISTRICTS)
+    return F.expr(f"CASE {cases} END")
 
 
-def district_or_other(address: Column) -> Column:
+def district_or_other(address: str) -> Column:
     """Like ``district_of``, with one catch-all name for the addresses that have none."""
     return F.coalesce(district_of(address), F.lit(OTHER_DISTRICT))
 

@@ -5,6 +5,7 @@ makes repeating it harmless.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from roomlake.plans.feeds import platform_a as feed
 from roomlake.plans.geo.surroundings import with_facilities
 from roomlake.plans.listings import labels, sync
 from roomlake.schemas import DATE, LISTING_A
-from roomlake.session import materialize
+from roomlake.session import materialize, run_together
 from roomlake.sources.inputs import days_of, on_day
 from roomlake.vocabulary import FACILITY_COLUMNS
 
@@ -54,6 +55,7 @@ class DailySync:
     def __init__(self, warehouse: Warehouse, run_date: date):
         self._warehouse = warehouse
         self._day = run_date
+        self._table = warehouse.by_day("a_listings")[run_date]
         self._listed = materialize(_listed_ids(warehouse, run_date))
         if self._listed.isEmpty():
             raise MissingDataError(f"platform A lists no rooms on {run_date}")
@@ -67,6 +69,15 @@ class DailySync:
 
     def update_listings(self) -> DataFrame:
         """Delete, refresh and add rooms, and return the table afterwards."""
+        return self._table.replace(self._next_listings())
+
+    def run(self, origin: LabelOrigin = LabelOrigin.SYNC_A) -> DataFrame:
+        """Work out both halves side by side; the table changes only once the labels are in."""
+        halves = [partial(self.append_labels, origin), self._next_listings]
+        _, listings = run_together(self._warehouse.spark, halves)
+        return self._table.replace(listings)
+
+    def _next_listings(self) -> DataFrame:
         warehouse, day = self._warehouse, self._day
         fresh = sync.fresh_rooms(_details(warehouse, day), self._listed)
         fresh = materialize(sync.with_stored_facilities(fresh, self._stored))
@@ -76,8 +87,7 @@ class DailySync:
         added = warehouse.by_day("a_added_rooms")[day].replace(added)
 
         staying = sync.staying_rooms(self._stored, self._listed, fresh.where("NOT is_new"))
-        table = conform(staying, LISTING_A).unionByName(added.drop("ds"))
-        return warehouse.by_day("a_listings")[day].replace(table)
+        return conform(staying, LISTING_A).unionByName(added.drop("ds"))
 
 
 def sync_labels(warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -87,9 +97,7 @@ def sync_labels(warehouse: Warehouse, run_date: date) -> DataFrame:
 
 def sync_listings(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Append the day's labels, then bring the table in step with the day's feed."""
-    day = DailySync(warehouse, run_date)
-    day.append_labels()
-    return day.update_listings()
+    return DailySync(warehouse, run_date).run()
 
 
 def reconcile(warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -111,9 +119,7 @@ def catch_up(warehouse: Warehouse) -> DataFrame:
     finished = warehouse.by_day("a_listings").last_key() or ""
     for run_date in days:
         if run_date.isoformat() > finished:
-            day = DailySync(warehouse, run_date)
-            day.append_labels(LabelOrigin.CATCH_UP_A)
-            day.update_listings()
+            DailySync(warehouse, run_date).run(LabelOrigin.CATCH_UP_A)
     return sync.room_fates(
         start=warehouse.listings_a(before=min(days, default=None)),
         added=warehouse.by_day("a_added_rooms").read(_ADDED_ROOM, days),

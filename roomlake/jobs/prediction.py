@@ -12,6 +12,7 @@ from roomlake.jobs.warehouse import LabelOrigin, Warehouse
 from roomlake.operators.rows import literal_rows
 from roomlake.plans.learning import assessment, features, forest
 from roomlake.plans.learning.features import Encoding
+from roomlake.plans.listings.labels import without_superseded
 from roomlake.schemas import BIGINT, DATE, DOUBLE, SMALLINT, TEXT, TRAINING_ROW, record
 
 ACCURACY = record(training_date=DATE, accuracy=DOUBLE)
@@ -23,22 +24,27 @@ _TRAINING_RUN = record(
 )
 
 
-def build_training_table(warehouse: Warehouse, run_date: date) -> DataFrame:
+def build_training_table(
+    warehouse: Warehouse, run_date: date, last_label_only: bool = False
+) -> DataFrame:
     """Replace the training table, and set the labels with an unreadable floor aside.
 
     Platform B's labels of the run date come after the day's training and are left for the next.
+    A room that went stale and closed later counts as both, unless ``last_label_only`` is set.
     """
     labels = warehouse.labels(before=(run_date, LabelOrigin.SNAPSHOT_B))
+    if last_label_only:
+        labels = without_superseded(labels)
     warehouse.table("quarantine/label_floors").replace(features.unreadable_floors(labels))
     return warehouse.table("training_rows").replace(features.training_rows(labels))
 
 
 def train_model(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Fit a forest on the training table, save it and log its accuracy under the run date."""
-    judged = forest.train_and_test(_training_table(warehouse))
-    test = judged.test
-    warehouse.output("status_model").write(judged.model.save)
-    figures = (run_date, judged.train_rows, test.rows, test.correct_rows, test.accuracy)
+    trained = forest.train_and_test(_training_table(warehouse))
+    test = trained.test
+    warehouse.output("status_model").write(trained.model.save)
+    figures = (run_date, trained.train_rows, test.rows, test.correct_rows, test.accuracy)
     run = literal_rows(warehouse.spark, [figures], _TRAINING_RUN)
     warehouse.by_day("model_accuracy")[run_date].replace(run.select(ACCURACY.names))
     return run
@@ -91,8 +97,8 @@ def evaluate_model(warehouse: Warehouse) -> DataFrame:
     rows = _training_table(warehouse)
     preview = [row.asDict() for row in rows.head(PREVIEW_ROWS)]
     warehouse.report("training_preview", {"rows": preview})
-    judged = forest.train_and_test(rows, Encoding.learned_from(rows))
-    return assessment.confusion_matrix(warehouse.spark, judged.test)
+    trained = forest.train_and_test(rows, Encoding.learned_from(rows))
+    return assessment.confusion_matrix(warehouse.spark, trained.test)
 
 
 def _training_table(warehouse: Warehouse) -> DataFrame:

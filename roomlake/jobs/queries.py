@@ -181,7 +181,7 @@ def evaluate_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_status_prediction(
     spark: SparkSession, data_dir: str, run_date: date = FIRST_LANDED_DAY
 ) -> DataFrame:
-    """Each served room's predicted status, where the model can judge it."""
+    """Each served room's predicted status, where the model can score it."""
     warehouse = Warehouse(spark, data_dir)
     listings.load_serving(warehouse, merged_listings(spark, data_dir))
     prediction.predict_statuses(warehouse, run_date)

@@ -1,5 +1,11 @@
 """Connected components and partner counts."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +15,9 @@ from roomlake.session import materialize
 # Members of a larger group are counted by class and never paired one by one.
 SMALL_GROUP = 16
 
+# A task contracts this many Arrow batches at a time: a million links by default.
+BATCHES_IN_MEMORY = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` of a two-column edge list to its ``component``'s smallest node.
@@ -16,15 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The smallest node itself gets no row. This is the alternating star contraction of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014): the edge list never grows, long
     chains halve in every pass, and a node's neighbours are only ever reduced to their minimum.
+    Between passes each task contracts the links that it holds, so that fewer are needed.
     """
     left, right = edges.columns
-    links = materialize(
+    links = _contract_in_tasks(
         edges.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
         .distinct()
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = _contract_in_tasks(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
@@ -83,6 +93,27 @@ def _classes(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("member").agg(F.struct(*halves).alias("class"))
 
 
+def _contract_in_tasks(links: DataFrame) -> DataFrame:
+    """Replace the links within each task by stars that connect the same nodes."""
+    chunk_size = BATCHES_IN_MEMORY
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, chunk_size)):
+            ends = pa.chunked_array([batch[end] for end in ("high", "low") for batch in chunk])
+            nodes = ends.unique().sort()
+            high, low = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[high] != root[low]).any():
+                roots = root[high], root[low]
+                np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
+                while (root != root[root]).any():
+                    root = root[root]
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
+
+    return materialize(links.mapInArrow(to_stars, links.schema.toNullable()))
+
+
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
@@ -104,4 +135,4 @@ def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where("is_high = 1 AND n > 1").count() == 0
+    return degrees.where("is_high = 1 AND n > 1").isEmpty()

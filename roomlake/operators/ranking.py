@@ -1,17 +1,21 @@
 """Exact ranks, running totals and quantiles over groups of any size.
 
-A window sorts each of its partitions in one task. Here the rows are cut into balanced ranges of
-the sort order instead, and only the subtotals of those ranges are brought together.
+Spark's windows and exact percentiles handle each group in one task. They are used here only after
+the largest group has been measured. Beyond that limit the rows are cut into balanced ranges of the
+sort order, and only the subtotals of those ranges are brought together.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomlake.operators.joins import lookup
 from roomlake.session import materialize
 
+# The most values of one group that a single task is given.
+TASK_VALUES = 500_000
+
 
 def with_running_total(
     rows: DataFrame,
@@ -25,6 +29,14 @@ def with_running_total(
     come with their count as ``weight``. Without a weight every row counts as 1.
     """
     size = F.col(weight) if weight else F.lit(1)
+    if keys:
+        rows = materialize(rows)
+        if _groups_fit_a_task(rows, keys, F.count("*")):
+            in_group = Window.partitionBy(*keys).orderBy(*order)
+            return rows.withColumns(
+                {"preceding": _sum_before(size, in_group), "total": _sum_of_all(size, in_group)}
+            )
+
     # The borders of the ranges are sampled, so they are stored before being used twice.
     ranges = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
@@ -89,6 +101,13 @@ def summarize(
     """Group by ``keys`` into ordinary aggregates followed by exact medians."""
     rows = materialize(rows)
     values = {name: value.cast("double") for name, value in medians.items()}
+    # A percentile keeps one counter per distinct value, so a rough number of those is enough.
+    distinct_values = sum(F.approx_count_distinct(value, rsd=0.2) for value in values.values())
+    if _groups_fit_a_task(rows, keys, distinct_values):
+        copies = F.col(weight) if weight else 1
+        built_in = [F.percentile(value, 0.5, copies).alias(name) for name, value in values.items()]
+        return rows.groupBy(*keys).agg(*aggregates, *built_in)
+
     middle = (
         ranked_values(rows, keys, values, weight)
         .groupBy(*keys)
@@ -97,6 +116,11 @@ def summarize(
     return lookup(rows.groupBy(*keys).agg(*aggregates), middle, keys)
 
 
+def _groups_fit_a_task(rows: DataFrame, keys: Sequence[str], size: Column) -> bool:
+    sizes = rows.groupBy(*keys).agg(size.alias("_size"))
+    return sizes.where(F.col("_size") > TASK_VALUES).isEmpty()
+
+
 def _weight_in_other_ranges(ranges: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
     subtotal = F.col("_subtotal")
     across = Window.partitionBy(*keys).orderBy("_range")
@@ -113,12 +137,13 @@ def _weight_in_other_ranges(ranges: DataFrame, keys: Sequence[str], size: Column
     )
 
 
-def _sum_before(size: Column, window) -> Column:
+def _sum_before(size: Column, window: WindowSpec) -> Column:
     return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, 0)) - size
 
 
-def _sum_of_all(size: Column, window) -> Column:
-    return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+def _sum_of_all(size: Column, window: WindowSpec) -> Column:
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(size).over(whole)
 
 
 def _value_at(place: str, chosen: Column) -> Column:

@@ -72,14 +72,13 @@ def with_subtotals(rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
     return rows
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all shuffle partitions ahead of work that is large for their size.
+def spread(rows: DataFrame, key: Column) -> DataFrame:
+    """Deal rows out to all shuffle partitions ahead of work that is large for their bytes.
 
-    The keys are hashed once more, or Spark would take an earlier grouping by them as good enough
-    and then coalesce its partitions by their bytes.
+    ``key`` should be a hash. Given the columns of an earlier grouping, Spark would keep that
+    grouping's partitions and coalesce them by their size.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, F.xxhash64(*keys))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
@@ -101,4 +100,5 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return literal_rows(spark, [[None] * len(schema)], schema).where(F.lit(False))
+    nothing = spark.range(1).where(F.lit(False))
+    return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")

@@ -5,6 +5,7 @@ task changes the outcome. A sample is the rows up to a certain draw, and finding
 few counting passes instead of a sort.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -19,7 +20,6 @@ DRAW = "draw"
 
 _COPIES_PER_TASK = 100_000
 _BITS_PER_PASS = 10
-_FEWEST_ROWS_PER_PARTITION = 1_000
 _MOST_ROWS_PER_PARTITION = 500_000
 
 
@@ -71,12 +71,11 @@ def in_stable_partitions(rows: DataFrame, key: str = DRAW) -> DataFrame:
     """Lay rows out in partitions and an order that follow from a unique key alone.
 
     Spark ML draws random numbers per partition and row position, so a seed only repeats a fit on
-    such a layout. Small inputs get few partitions, as each adds a fixed cost to every iteration.
+    such a layout. Each partition adds a fixed cost to every iteration, so their number grows
+    slowly at first: 8 for 10,000 rows and 80 for ten million.
     """
     count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    few = min(count // _FEWEST_ROWS_PER_PARTITION, cores)
-    partitions = max(few, count // _MOST_ROWS_PER_PARTITION, 1)
+    partitions = max(math.ceil(math.cbrt(count / 20)), count // _MOST_ROWS_PER_PARTITION, 1)
     return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 

@@ -7,8 +7,8 @@ from roomlake.functions.addresses import district_or_other, without_commas
 from roomlake.functions.floors import floor_label, is_basement, is_rooftop
 from roomlake.functions.prices import monthly_cost
 from roomlake.functions.values import is_finite
-from roomlake.operators.joins import lookup
-from roomlake.operators.ranking import median, ranked_values
+from roomlake.operators.joins import broadcast_if_small, lookup
+from roomlake.operators.ranking import summarize
 from roomlake.plans.agents.near_matches import near_matches
 from roomlake.plans.agents.registry import AGENT_KEY, UNREGISTERED, has_agency, with_verdict
 from roomlake.session import materialize
@@ -43,7 +43,7 @@ def bait_signs(listings: DataFrame, adverts: DataFrame, agents: DataFrame) -> Da
             "platform",
             "agent_name",
             *_POSTING,
-            district_or_other(F.col("address")).alias("district"),
+            district_or_other("address").alias("district"),
             monthly_cost().alias("monthly_cost"),
         )
     )
@@ -108,12 +108,13 @@ def _with_typical_cost(rooms: DataFrame) -> DataFrame:
     peers = rooms.where(F.col("size_class").isNotNull() & (F.col("monthly_cost") > 0)).withColumn(
         "peer_district", F.explode(F.array("district", F.lit(None)))
     )
-    medians = materialize(
-        ranked_values(peers, _PEERS, {"cost": F.col("monthly_cost")})
-        .where(F.col("total") >= FEWEST_PEERS)
-        .groupBy(*_PEERS)
-        .agg(median("cost").alias("cost"))
+    medians = summarize(
+        peers.select(*_PEERS, "monthly_cost"),
+        _PEERS,
+        [F.count("*").alias("peers")],
+        {"cost": F.col("monthly_cost")},
     )
+    medians = broadcast_if_small(medians.where(F.col("peers") >= FEWEST_PEERS).drop("peers"))
     in_district = medians.withColumnsRenamed({"peer_district": "district", "cost": "local_cost"})
     in_city = medians.where(F.isnull("peer_district")).drop("peer_district")
     rooms = lookup(rooms, in_district, ["district", *_PEERS[1:]])

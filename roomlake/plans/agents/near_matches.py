@@ -58,7 +58,7 @@ def _with_patterns(agents: DataFrame) -> DataFrame:
     spots = F.concat(F.array(spot(F.lit(None).cast("int"), 0)), wildcards(0), wildcards(1))
     rest = F.coalesce(F.overlay(name, F.lit(""), place + 1, F.col("width")), name)
     return (
-        spread(agents, *AGENT_KEY)
+        spread(agents, F.xxhash64(*AGENT_KEY))
         .withColumns(
             {
                 "digits": F.regexp_replace("registration_number", "[^0-9]", ""),

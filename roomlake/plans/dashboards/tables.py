@@ -34,7 +34,7 @@ CLEANED_COLUMNS = (
 
 def in_districts(listings: DataFrame) -> DataFrame:
     """The listings whose address names a district, with that ``district``."""
-    placed = evaluate_once(listings, district=district_of(F.col("address")))
+    placed = evaluate_once(listings, district=district_of("address"))
     return placed.where(F.col("district").isNotNull())
 
 

@@ -38,7 +38,7 @@ def overlap(adverts: DataFrame) -> DataFrame:
             F.bool_or(F.col("source") == "B").alias("on_b"),
             F.count("*").alias("rows"),
         )
-        .groupBy(district_or_other(F.col("address")).alias("district"))
+        .groupBy(district_or_other("address").alias("district"))
         .agg(
             F.count_if(~on_b).alias("only_a"),
             F.count_if(~on_a).alias("only_b"),

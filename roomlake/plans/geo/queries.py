@@ -34,7 +34,7 @@ def nearest_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_radius_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the nearest facility really is in each district, to judge the search radii."""
+    """How far the nearest facility really is in each district, to check the search radii."""
     listings = served_listings(spark, data_dir, *POSITION)
     return surroundings.radius_coverage(listings, read_input(spark, data_dir, "places"))
 

@@ -4,6 +4,7 @@ All searches run once per distinct position, however many rooms share it. Each f
 has a grid of its own, sized to the radius searched.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from roomlake.functions.values import translated
 from roomlake.operators import spatial
 from roomlake.operators.joins import join_hint, lookup
 from roomlake.operators.ranking import quantile, ranked_values, summarize
-from roomlake.operators.rows import spread, top_per_key
+from roomlake.operators.rows import smallest_first, spread, top_per_key
 from roomlake.plans.dashboards.tables import in_districts
 from roomlake.session import materialize
 from roomlake.vocabulary import FACILITIES, FACILITY_BY_NAME, FACILITY_COUNTS, Facility
@@ -25,6 +26,8 @@ from roomlake.vocabulary import FACILITIES, FACILITY_BY_NAME, FACILITY_COUNTS, F
 FIRST_RING = 300
 RING_GROWTH = 6
 
+_SEARCH = ("spot", *POSITION, "kind")
+
 
 class PlaceIndex:
     """The located places of some facility categories, ready to be searched by distance.
@@ -33,51 +36,78 @@ class PlaceIndex:
     allows it and are otherwise joined through a shuffle on the map cell.
     """
 
-    def __init__(self, places: DataFrame, facilities: tuple[Facility, ...] = FACILITIES):
-        kinds = {facility.code: FACILITIES.index(facility) for facility in facilities}
+    def __init__(self, places: DataFrame, facilities: Sequence[Facility] = FACILITIES):
+        self._kinds = {facility.code: FACILITIES.index(facility) for facility in facilities}
+        self._widest_radius = max(facility.radius for facility in facilities)
         code = F.col("category_code")
-        self._places = places.where(geo.is_located() & code.isin(*kinds)).select(
-            "place_id", translated(code, kinds).alias("kind"), *POSITION
+        self._places = places.where(geo.is_located() & code.isin(*self._kinds)).select(
+            "place_id", translated(code, self._kinds).alias("kind"), *POSITION
         )
         self._join_hint = join_hint(self._places)
-        present = self._places.agg(F.collect_set("kind")).first()[0]
-        self._kinds = F.lit(sorted(present)).cast("array<int>")
-
-    def searches(self, rooms: DataFrame) -> DataFrame:
-        """One row per distinct located position and ``kind`` that has any place."""
-        positions = rooms.where(geo.is_located()).select(*POSITION).distinct()
-        return spread(positions, *POSITION).withColumn("kind", F.explode(self._kinds))
-
-    def within(self, searches: DataFrame, radius: Column) -> DataFrame:
-        """Pair each search with the places of its kind inside a radius that depends on the kind."""
-        kind = F.col("kind")
-        size = (radius + 1) / 2
-        targets = spatial.as_targets(self._places, size, kind).drop("kind")
-        probes = spatial.as_probes(searches, radius, size, kind)
-        return spatial.pairs_in_reach(probes, targets.hint(self._join_hint))
 
-    def nearest(self, rooms: DataFrame, count: int, *, any_distance: bool = False) -> DataFrame:
+    def count_in_reach(self, rooms: DataFrame) -> DataFrame:
+        """The facility columns of each position that has any place in reach."""
+        buildings = self._places.groupBy("kind", *POSITION).agg(F.count("*").alias("places"))
+        per_kind = (
+            self._within(self._searches(rooms), buildings, category_radius())
+            .groupBy(*_SEARCH)
+            .agg(F.sum("places").alias("places"), geo.whole_metres(F.min("chord")).alias("nearest"))
+        )
+        columns = [
+            F.max(F.when(F.col("kind") == kind, F.col(value))).alias(name)
+            for kind, facility in enumerate(FACILITIES)
+            for value, name in [
+                ("places", facility.count_column),
+                ("nearest", facility.distance_column),
+            ]
+        ]
+        return per_kind.groupBy("spot", *POSITION).agg(*columns).drop("spot")
+
+    def nearest(
+        self, rooms: DataFrame, count: int, first_ring: int, *, any_distance: bool = False
+    ) -> DataFrame:
         """The ``count`` nearest places per position and kind, with ``place_rank`` and ``distance``.
 
-        Only the searches that come up short are repeated with a wider ring, so a room on a busy
-        street doesn't sort every restaurant within the category's radius.
+        Only the searches that come up short in one ring are repeated with a wider one, so a room
+        on a busy street doesn't sort every restaurant within the category's radius.
         """
         limit = F.lit(geo.LONGEST_DISTANCE) if any_distance else category_radius()
-        widest = geo.LONGEST_DISTANCE if any_distance else max(kind.radius for kind in FACILITIES)
-        search = [*POSITION, "kind"]
-        pending, inner, ring, steps = materialize(self.searches(rooms)), -1, FIRST_RING, []
+        widest = geo.LONGEST_DISTANCE if any_distance else self._widest_radius
+        order = smallest_first(["distance", "place_id"])
+        # Of the places at one position, only those with the smallest ids can be among the nearest.
+        contenders = top_per_key(self._places, ["kind", *POSITION], ["place_id"], count, "tie")
+        pending, inner, ring, steps = self._searches(rooms), -1, first_ring, []
         while True:
-            pairs = self.within(pending, F.least(limit, F.lit(ring)))
-            pairs = pairs.select(*search, "distance", "place_id")
-            found = top_per_key(pairs, search, ["distance", "place_id"], count, "place_rank")
-            if ring < widest:
-                found = materialize(found)
-                settled = found.where(F.col("place_rank") == count)
-                pending = materialize(spread(pending.join(settled, search, "left_anti"), *POSITION))
+            pairs = self._within(pending, contenders, F.least(limit, F.lit(ring)))
+            # Each search adds an empty row, which is kept exactly if it has come up short.
+            candidates = pairs.select(*_SEARCH, "distance", "place_id").unionByName(
+                pending, allowMissingColumns=True
+            )
+            found = top_per_key(candidates, _SEARCH, order, count, "place_rank")
+            found = materialize(found) if ring < widest else found
             steps.append(found.where(F.col("distance") > inner))
+            pending = found.where(F.isnull("distance")).select(*_SEARCH)
             if ring >= widest or pending.isEmpty():
-                return reduce(DataFrame.unionByName, steps)
-            inner, ring = ring, ring * RING_GROWTH
+                return reduce(DataFrame.unionByName, steps).drop("spot")
+            pending, inner, ring = spread(pending, F.col("spot")), ring, ring * RING_GROWTH
+
+    def _searches(self, rooms: DataFrame) -> DataFrame:
+        """One row per distinct located position and ``kind``.
+
+        The rows are partitioned by ``spot``, a hash of the position. A grouping that includes it
+        needs no further shuffle while the places are broadcast.
+        """
+        positions = rooms.where(geo.is_located()).select(*POSITION).distinct()
+        spots = spread(positions.withColumn("spot", F.xxhash64(*POSITION)), F.col("spot"))
+        return spots.withColumn("kind", F.explode(F.lit(list(self._kinds.values()))))
+
+    def _within(self, searches: DataFrame, places: DataFrame, radius: Column) -> DataFrame:
+        """Pair each search with the places of its kind inside a radius that depends on the kind."""
+        kind = F.col("kind")
+        size = (radius + 1) / 2
+        targets = spatial.as_targets(places, size, kind).drop("kind")
+        probes = spatial.as_probes(searches, radius, size, kind)
+        return spatial.pairs_in_reach(probes, targets.hint(self._join_hint))
 
 
 def category_radius() -> Column:
@@ -93,18 +123,7 @@ def with_facilities(rooms: DataFrame, places: DataFrame) -> DataFrame:
 
     ``rooms`` is read twice, so it should be cheap to read.
     """
-    index = PlaceIndex(places)
-    per_kind = (
-        index.within(index.searches(rooms), category_radius())
-        .groupBy(*POSITION, "kind")
-        .agg(F.count("*").alias("places"), geo.whole_metres(F.min("chord")).alias("nearest"))
-    )
-    columns = []
-    for kind, facility in enumerate(FACILITIES):
-        is_kind = F.col("kind") == kind
-        columns.append(F.max(F.when(is_kind, F.col("places"))).alias(facility.count_column))
-        columns.append(F.max(F.when(is_kind, F.col("nearest"))).alias(facility.distance_column))
-    measured = per_kind.groupBy(*POSITION).agg(*columns)
+    measured = PlaceIndex(places).count_in_reach(rooms)
     return lookup(rooms, measured, POSITION).fillna(0, list(FACILITY_COUNTS))
 
 
@@ -139,7 +158,7 @@ def outdated_facilities(listings: DataFrame, places: DataFrame) -> DataFrame:
 def nearest_places(listings: DataFrame, places: DataFrame, count: int = 3) -> DataFrame:
     """Each listing's nearest places of every category, within that category's radius."""
     rooms = materialize(listings.select("room_id", *POSITION))
-    nearest = PlaceIndex(places).nearest(rooms, count)
+    nearest = PlaceIndex(places).nearest(rooms, count, FIRST_RING)
     named = lookup(nearest, places.select("place_id", "place_name"), ["place_id"])
     return lookup(rooms, named, POSITION, "inner").select(
         "room_id",
@@ -155,7 +174,7 @@ def radius_coverage(listings: DataFrame, places: DataFrame) -> DataFrame:
     """Per district and category, how far the nearest place is and how often it is in reach."""
     spots = in_districts(listings).groupBy("district", *POSITION)
     rooms = materialize(spots.agg(F.count("*").alias("rooms")))
-    nearest = PlaceIndex(places).nearest(rooms, 1, any_distance=True)
+    nearest = PlaceIndex(places).nearest(rooms, 1, FIRST_RING, any_distance=True)
     distances = lookup(rooms, nearest, POSITION, "inner")
     covered = F.when(F.col("value") <= category_radius(), F.col("copies")).otherwise(0)
     return (
@@ -175,15 +194,7 @@ def station_areas(listings: DataFrame, places: DataFrame) -> DataFrame:
     """The supply and cost of the rooms that have each subway station as their nearest."""
     subway = FACILITY_BY_NAME["subway"]
     rooms = materialize(listings.select(*POSITION, monthly_cost().alias("monthly_cost")))
-    index = PlaceIndex(places, (subway,))
-    in_reach = index.within(index.searches(rooms), F.lit(subway.radius))
-    nearest = top_per_key(
-        in_reach.select(*POSITION, "distance", "place_id"),
-        POSITION,
-        ["distance", "place_id"],
-        1,
-        "place_rank",
-    )
+    nearest = PlaceIndex(places, [subway]).nearest(rooms, 1, first_ring=subway.radius)
     areas = summarize(
         lookup(rooms, nearest, POSITION, "inner").select("place_id", "distance", "monthly_cost"),
         ["place_id"],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlake.functions.prices import monthly_cost
-from roomlake.operators.ranking import median, ranked_values
+from roomlake.operators.ranking import summarize
 from roomlake.operators.rows import conform, first_per_key
 from roomlake.plans.dashboards.tables import in_districts
 from roomlake.plans.history.snapshots import Calendar, daily_rows, room_timeline, with_stay_ends
@@ -82,17 +82,14 @@ def rent_trend(snapshots: DataFrame) -> DataFrame:
     in_weeks = costs.withColumn("age", F.explode(F.lit(list(range(WEEK))))).withColumn(
         "ds", F.date_add("ds", "age")
     )
-    measures = {"day": F.when(F.col("age") == 0, F.col("cost")), "week": F.col("cost")}
-    trend = (
-        ranked_values(in_weeks, ["district", "ds"], measures, "rooms")
-        .groupBy("district", "ds")
-        .agg(
-            F.sum(F.when(F.col("measure") == "day", F.col("copies"))).alias("room_count"),
-            median("day").alias("median_cost"),
-            median("week").alias("median_cost_7d"),
-        )
-        .where(F.col("room_count").isNotNull())
-    )
+    is_same_day, cost = F.col("age") == 0, F.col("cost")
+    trend = summarize(
+        in_weeks,
+        ["district", "ds"],
+        [F.sum(F.when(is_same_day, F.col("rooms"))).alias("room_count")],
+        {"median_cost": F.when(is_same_day, cost), "median_cost_7d": cost},
+        weight="rooms",
+    ).where(F.col("room_count").isNotNull())
     week_ago = Window.partitionBy("district").orderBy(F.unix_date("ds")).rangeBetween(-WEEK, -WEEK)
     return trend.withColumn("median_cost_week_before", F.max("median_cost").over(week_ago))
 

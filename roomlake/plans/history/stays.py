@@ -37,7 +37,7 @@ def spells(snapshots: DataFrame) -> DataFrame:
             (F.datediff(ds, first_ds) + 1).alias("days_listed"),
             F.col("gone_on").alias("closed_on"),
             (first_ds > calendar.first()).alias("start_seen"),
-            district_or_other(F.col("start.address")).alias("district"),
+            district_or_other("start.address").alias("district"),
         )
     )
 
@@ -70,7 +70,7 @@ def market_flow(snapshots: DataFrame) -> DataFrame:
     calendar = Calendar.of(snapshots)
     counts = materialize(
         _room_days(snapshots, calendar)
-        .groupBy("ds", district_or_other(F.col("address")).alias("district"))
+        .groupBy("ds", district_or_other("address").alias("district"))
         .agg(
             F.count("*").alias("active_rooms"),
             F.count_if("arrives").alias("arriving"),

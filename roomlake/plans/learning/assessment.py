@@ -13,7 +13,7 @@ from roomlake.operators.rows import literal_rows
 from roomlake.operators.sampling import fold_of
 from roomlake.plans.learning import forest
 from roomlake.plans.learning.features import NUMERIC_INPUTS
-from roomlake.plans.learning.forest import Confusion, JudgedForest
+from roomlake.plans.learning.forest import Confusion, TrainedForest
 from roomlake.schemas import BIGINT, BOOLEAN, DOUBLE, INT, SMALLINT, TEXT, record
 from roomlake.session import materialize, run_together
 
@@ -36,10 +36,10 @@ def confusion_matrix(spark: SparkSession, test: Confusion) -> DataFrame:
     return literal_rows(spark, cells, _CONFUSION)
 
 
-def importances(spark: SparkSession, judged: JudgedForest) -> DataFrame:
+def importances(spark: SparkSession, trained: TrainedForest) -> DataFrame:
     """The inputs ranked by their mean decrease in impurity."""
-    names = [*NUMERIC_INPUTS, *judged.encoding.slot_names]
-    weights = judged.model.featureImportances.toArray().tolist()
+    names = [*NUMERIC_INPUTS, *trained.encoding.slot_names]
+    weights = trained.model.featureImportances.toArray().tolist()
     ranked = sorted(zip(names, weights), key=lambda entry: (-entry[1], entry[0]))
     rows = [(name, weight, rank) for rank, (name, weight) in enumerate(ranked, start=1)]
     return literal_rows(spark, rows, _IMPORTANCE)

@@ -40,7 +40,7 @@ def unreadable_floors(labels: DataFrame) -> DataFrame:
 
 
 def scoring_rows(listings: DataFrame) -> DataFrame:
-    """The listings that the model can judge. Odd floor texts are read as far as they go."""
+    """The listings that the model can score. Odd floor texts are read as far as they go."""
     return _with_inputs(listings, strict=False).select(*SCORING_COLUMNS)
 
 

@@ -71,7 +71,7 @@ def predict(model: RandomForestClassificationModel, featured: DataFrame) -> Data
 
 @dataclass(frozen=True)
 class Confusion:
-    """The number of judged rows per actual and predicted status."""
+    """The number of predicted rows per actual and predicted status."""
 
     counts: dict[tuple[int, int], int]
 
@@ -95,7 +95,7 @@ class Confusion:
 
 
 @dataclass(frozen=True)
-class JudgedForest:
+class TrainedForest:
     """A forest together with how it did on the rows that were held back."""
 
     model: RandomForestClassificationModel
@@ -104,10 +104,10 @@ class JudgedForest:
     test: Confusion
 
 
-def train_and_test(training: DataFrame, encoding: Encoding = FIXED_ENCODING) -> JudgedForest:
-    """Balance and split the rows, fit on the larger side and judge on the smaller."""
+def train_and_test(training: DataFrame, encoding: Encoding = FIXED_ENCODING) -> TrainedForest:
+    """Balance and split the rows, fit on the larger side and test on the smaller."""
     rows = split_rows(balanced(training), TEST_PERCENT)
     train = training_set(rows.where(F.col("split") == "train"), encoding)
     model = fit(train)
     test = Confusion.of(model, with_features(rows.where(F.col("split") == "test"), encoding))
-    return JudgedForest(model, encoding, train.count(), test)
+    return TrainedForest(model, encoding, train.count(), test)

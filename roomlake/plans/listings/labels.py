@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.operators.joins import broadcast_if_small, lookup
-from roomlake.operators.rows import conform
+from roomlake.operators.rows import conform, first_per_key, smallest_first
 from roomlake.plans.history.snapshots import daily_rows
 from roomlake.schemas import LABEL
 from roomlake.vocabulary import CLOSED, FACILITY_COUNTS, UNCLOSED
@@ -60,6 +60,12 @@ def last_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def without_superseded(labels: DataFrame) -> DataFrame:
+    """The row of each room's last label, by the rule of ``last_labels``."""
+    order = [F.desc("ds"), "status", *smallest_first(LABEL.names)]
+    return first_per_key(labels, ["room_id"], order)
+
+
 def contradicted_labels(labels: DataFrame, adverts: DataFrame) -> DataFrame:
     """The rooms whose last label says closed although they are among the current ``adverts``."""
     closed = last_labels(labels).where(F.col("status") == CLOSED)

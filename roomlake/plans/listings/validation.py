@@ -42,7 +42,7 @@ def failing_rows(listings: DataFrame, key: Sequence[str]) -> DataFrame:
         "bad_price": F.least(*prices) < 0,
         "bad_area": _or_negative("area") <= 0,
         "bad_position": ~is_located(),
-        "no_district": district_of(F.col("address")).isNull(),
+        "no_district": district_of("address").isNull(),
     }
     names = F.array_compact(F.array(*[F.when(is_broken[rule], rule) for rule in RULES]))
     checked = evaluate_once(lookup(listings, broadcast_if_small(repeated), key), broken_rules=names)

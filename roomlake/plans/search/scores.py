@@ -87,7 +87,7 @@ def best_first() -> list[Column]:
 
 def top_listings(listings: DataFrame, count: int = 20) -> DataFrame:
     """The best-scored rooms of each district, and of the whole service under 'all'."""
-    rooms = scored_rooms(listings.withColumn("district", district_of(F.col("address"))), "district")
+    rooms = scored_rooms(listings.withColumn("district", district_of("address")), "district")
     lists = with_subtotals(rooms, ["district"]).where(F.col("district").isNotNull())
     return top_per_key(lists, ["district"], best_first(), count, "result_rank").select(
         "district", "result_rank", "room_id", "score", "monthly_cost", "total_points"

@@ -88,4 +88,4 @@ def heavy_agencies(snapshots: DataFrame) -> DataFrame:
 
 
 def _with_district(adverts: DataFrame) -> DataFrame:
-    return adverts.withColumn("district", district_or_other(F.col("address")))
+    return adverts.withColumn("district", district_or_other("address"))

@@ -148,7 +148,9 @@ SEARCH_REQUEST = record(
 
 
 def _response(**request: T.DataType) -> T.StructType:
-    return record(response_id=BIGINT, ds=DATE, **request, fetched_at=TIME, http_status=INT, body=TEXT)
+    return record(
+        response_id=BIGINT, ds=DATE, **request, fetched_at=TIME, http_status=INT, body=TEXT
+    )
 
 
 INPUT_TABLES = {

@@ -27,7 +27,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings; ``master`` defaults to that of spark-submit."""
     builder = SparkSession.builder.appName("roomlake")
     if master:

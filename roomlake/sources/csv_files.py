@@ -1,4 +1,4 @@
-"""CSV exports that survive a round trip, and the agent registry's EUC-KR download."""
+"""CSV exports that read back unchanged, and the agent registry's EUC-KR download."""
 
 import uuid
 from collections.abc import Iterator

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -11,37 +13,37 @@ class StoragePath:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri = f"{self.uri}/{name}"
+        return child
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._path())
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the subfolders that start with ``prefix``; none if it is absent."""
-        system, path = self._resolve()
-        entries = system.listStatus(path) if system.exists(path) else []
+        path = self._path()
+        entries = self._system.listStatus(path) if self._system.exists(path) else []
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if name.startswith(prefix))
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
-        system.mkdirs(path)
+        self._system.mkdirs(self._path())
 
     def create(self, text: str = "") -> None:
         """Make a small new file."""
-        system, path = self._resolve()
-        stream = system.create(path, False)
+        stream = self._system.create(self._path(), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def read_text(self) -> str:
-        system, path = self._resolve()
-        stream = system.open(path)
+        stream = self._system.open(self._path())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -49,12 +51,10 @@ class StoragePath:
 
     def move_to(self, target: StoragePath) -> None:
         """Give a folder a name that isn't taken yet."""
-        system, path = self._resolve()
-        _, destination = target._resolve()
-        system.mkdirs(destination.getParent())
-        if system.exists(destination) or not system.rename(path, destination):
+        destination = target._path()
+        self._system.mkdirs(destination.getParent())
+        if target.exists() or not self._system.rename(self._path(), destination):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _path(self):
+        return self._to_path(self.uri)

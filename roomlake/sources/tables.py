@@ -108,8 +108,9 @@ class Parts:
         keys = [key for key in self._started() if before is None or key < str(before)]
         return next((key for key in reversed(keys) if self[key].exists()), None)
 
-    def tables(self) -> list[Table]:
-        return [self[key] for key in self._started()]
+    def tables(self, wanted: Callable[[str], bool] | None = None) -> list[Table]:
+        """The parts that have been started, or those of them whose key is ``wanted``."""
+        return [self[key] for key in filter(wanted, self._started())]
 
     def read(self, schema: StructType, keys: Iterable[object] | None = None) -> DataFrame:
         """The rows of the given parts, or of all."""

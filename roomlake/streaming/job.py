@@ -35,12 +35,14 @@ class StreamJob(ABC):
     def start(
         self, landing_dir: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Follow the Parquet files that land in ``<landing_dir>/<source>``.
+        """Follow the Parquet files that land anywhere under ``<landing_dir>/<source>``.
 
         The job looks for new files at every ``interval``; without one, it stops once it has
         processed those that are there.
         """
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        options = {"recursiveFileLookup": True}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = files_per_batch
         streams = [
             self.spark.readStream.schema(schema).options(**options).parquet(f"{landing_dir}/{name}")
             for name, schema in self.sources.items()

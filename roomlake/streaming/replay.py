@@ -1,5 +1,6 @@
 """Feeding stored tables through a stream job, to start it off with their history."""
 
+import uuid
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from roomlake.operators.rows import on_all_cores
 from roomlake.session import run_together
 from roomlake.sources.inputs import days_of
+from roomlake.sources.paths import StoragePath
 from roomlake.streaming.job import StreamJob
 
 
@@ -25,17 +27,28 @@ def replay(
     def days_in(rows: DataFrame) -> list[date]:
         return days_of(rows.select(_day(rows).alias("ds")))
 
-    def land(name: str, days: list[date]) -> None:
+    def stage(name: str) -> None:
         rows = tables[name].select(job.sources[name].names)
-        due = on_all_cores(rows.where(_day(rows).isin(days)), rows.columns[0])
-        due.write.mode("append").parquet(f"{landing_dir}/{name}")
-
-    found = run_together(job.spark, [partial(days_in, rows) for rows in tables.values()])
+        rows = on_all_cores(rows, rows.columns[0])
+        delivery = sum(((_day(rows) >= day).cast("int") for day in first_days[1:]), F.lit(0))
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
+            (staging / name).uri
+        )
+        (landing / name).make_folder()
+
+    landing = StoragePath(job.spark, landing_dir)
+    staging = landing / f"_staging/{uuid.uuid4().hex}"
+    found = run_together(job.spark, [partial(days_in, tables[name]) for name in job.sources])
     days = sorted(set().union(*found))
     count = min(deliveries, len(days))
+    first_days = [days[len(days) * number // count] for number in range(count)]
+    run_together(job.spark, [partial(stage, name) for name in job.sources])
+
     for number in range(count):
-        due = days[len(days) * number // count : len(days) * (number + 1) // count]
-        run_together(job.spark, [partial(land, name, due) for name in job.sources])
+        for name in job.sources:
+            folder = f"{name}/delivery={number}"
+            if (staging / folder).exists():
+                (staging / folder).move_to(landing / folder)
         job.start(landing_dir).awaitTermination()
     job.finish()
     return job.result()

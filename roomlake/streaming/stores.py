@@ -85,12 +85,8 @@ class DayLog:
 
     def read(self, days: Iterable[date], batches: range | None = None) -> DataFrame:
         """The rows of some days, from all batches or from those with the given ids."""
-        tables = [
-            self._day(day)[key]
-            for day in days
-            for key in self._day(day).keys()
-            if batches is None or int(key) in batches
-        ]
+        wanted = None if batches is None else lambda key: int(key) in batches
+        tables = [table for day in days for table in self._day(day).tables(wanted)]
         return read_tables(self._path.spark, tables, self._schema)
 
     def _day(self, day: date) -> Parts:

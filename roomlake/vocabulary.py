@@ -63,5 +63,5 @@ FACILITIES = (
 FACILITY_BY_NAME = {facility.name: facility for facility in FACILITIES}
 FACILITY_COUNTS = tuple(facility.count_column for facility in FACILITIES)
 FACILITY_COLUMNS = tuple(
-    column for facility in FACILITIES for column in (facility.count_column, facility.distance_column)
+    column for kind in FACILITIES for column in (kind.count_column, kind.distance_column)
 )

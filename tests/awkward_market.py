@@ -62,7 +62,7 @@ class _Market:
 
     def position(self):
         near = (37.5 + self.random.gauss(0, 0.0012), 127.0 + self.random.gauss(0, 0.0015))
-        odd = [(None, 127.0), (0.0, 0.0), (127.0, 37.5), (math.nan, 127.0), (33.0, 132.0), (90, 180)]
+        odd = [(None, 127.0), (0, 0), (127.0, 37.5), (math.nan, 127.0), (33, 132), (90, 180)]
         return self.mostly([near, near, (37.5, 127.0)], odd)
 
     def room(self, room_id):
@@ -151,7 +151,7 @@ class _Market:
             visitor_id=self.pick([1, 2, 3, None]),
             max_deposit=self.pick([None, -5, 1199, 1200, 1440, 2**62, self.random.randrange(2000)]),
             max_rent=self.pick([None, 0, 49, 50, self.random.randrange(300)]),
-            facilities=self.pick([None, [], ["cafe"], ["subway", None, "subway", "store"], ["gym"]]),
+            facilities=self.pick([None, [], ["cafe"], ["store", None, "subway", "store"], ["gym"]]),
             exclude_rooftop=self.pick([True, False, None]),
             exclude_basement=self.pick([True, False, None]),
         )

@@ -48,8 +48,8 @@ def listing_hotspots(data_dir):
     touching = [pair for pair in combinations(dense, 2) if math.dist(*pair) < 2]
     rows = []
     for cell, hotspot in _components(dense, touching).items():
-        y, x = min(hotspot)
-        rows.append((*cell, rooms[cell], y * 100_000 + x, len(hotspot), sum(map(rooms.get, hotspot))))
+        hotspot_id = min(y * 100_000 + x for y, x in hotspot)
+        rows.append((*cell, rooms[cell], hotspot_id, len(hotspot), sum(map(rooms.get, hotspot))))
     return rows
 
 

@@ -78,7 +78,7 @@ def test_one_strong_sign_or_two_weak_ones_make_bait(spark, data_of):
     ]
 
 
-def test_every_sample_listing_is_judged_and_few_are_bait(spark, sample_dir):
+def test_every_sample_listing_gets_a_verdict_and_few_are_bait(spark, sample_dir):
     flags = rows_of(detect_bait_listings(spark, sample_dir), "room_id", "is_bait")
     served = sql_rows(sample_dir, "publish_serving_listings", "SELECT room_id FROM result")
     assert [row[:1] for row in flags] == sorted(served)

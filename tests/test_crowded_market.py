@@ -5,7 +5,7 @@ import random
 import pytest
 
 from roomlake.catalog import all_queries
-from roomlake.operators import joins
+from roomlake.operators import joins, ranking
 from tests.brute_force import expected_rows
 from tests.support import (
     METRES_PER_DEGREE,
@@ -75,12 +75,14 @@ def crowded_dir(tmp_path_factory):
         "nearby_facilities",
         "nearest_places",
         "facility_radius_coverage",
+        "price_map_tiles",
         "search_match_counts",
         "search_recommendations",
     ],
 )
-def test_exact_without_any_broadcast_or_coalescing(spark, crowded_dir, monkeypatch, name):
+def test_exact_on_the_paths_that_large_data_takes(spark, crowded_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(ranking, "TASK_VALUES", 0)
     like_large_data = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -22,7 +22,7 @@ def check(spark):
 def test_district_is_the_first_in_list_order_not_the_leftmost(check):
     decomposed = unicodedata.normalize("NFD", "서울시 마포구")
     check(
-        addresses.district_of,
+        lambda _: addresses.district_of("text"),
         {"중구 옆 강남구": "강남구", "한물광역시 중구": "중구", decomposed: None, "": None, None: None},
     )
 

@@ -13,7 +13,7 @@ from roomlake.jobs.warehouse import Warehouse
 from roomlake.plans.learning import assessment, features, forest, market_models, queries
 from roomlake.schemas import TRAINING_ROW
 from roomlake.sources.inputs import read_input
-from tests.support import RUN_DATE, assert_same_rows, frame, listing, rows_of, sql_rows
+from tests.support import RUN_DATE, assert_same_rows, day, frame, listing, rows_of, sql_rows
 
 FLOOR_LEVEL, DISTRICT, STATUS = map(TRAINING_ROW.names.index, ("floor_level", "district", "status"))
 
@@ -103,11 +103,19 @@ def test_a_column_with_two_categories_keeps_one_slot(warehouse_of):
     labels = [listing("1", floor="1"), listing("2", floor="5"), listing("3", floor="B1")]
     warehouse = warehouse_of(closed_status=labels)
     prediction.build_training_table(warehouse, RUN_DATE)
-    assert rows_of(prediction.learn_encoding(warehouse)) == [("1", 0, None, 1, 2), ("2", 0, 0, 1, 2)]
+    slots = rows_of(prediction.learn_encoding(warehouse))
+    assert slots == [("1", 0, None, 1, 2), ("2", 0, 0, 1, 2)]
     assert warehouse.read_report("learned_slots") == {"0": "floor_level_중", "1": "district_마포구"}
     assert rows_of(warehouse.table("quarantine/label_floors").read(), "floor") == ["B1"]
 
 
+def test_training_can_be_limited_to_the_last_label_of_each_room(warehouse_of):
+    labels = [listing("1", status=1, ds=day(1)), listing("1", status=0), listing("1", status=0)]
+    warehouse = warehouse_of(closed_status=labels)
+    assert rows_of(prediction.build_training_table(warehouse, RUN_DATE), "status") == [0, 0, 1]
+    assert rows_of(prediction.build_training_table(warehouse, RUN_DATE, True), "status") == [0]
+
+
 def test_rent_matters_more_than_any_district(spark, sample_dir):
     ranked = rows_of(
         queries.feature_importance(spark, sample_dir), "importance_rank", "feature", "importance"

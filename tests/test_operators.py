@@ -30,7 +30,11 @@ def keyed(spark, pairs):
     return frame(spark, [{"key": key, "value": value} for key, value in pairs], KEYED)
 
 
-def test_quantiles_of_groups_that_span_many_ranges(spark, many_partitions):
+@pytest.mark.parametrize("task_values", [100, 10_000])
+def test_quantiles_of_groups_beyond_and_within_one_task(
+    spark, many_partitions, monkeypatch, task_values
+):
+    monkeypatch.setattr(ranking, "TASK_VALUES", task_values)
     draw = random.Random(1)
     keys = ["hot"] * 900 + [None] * 200 + [str(draw.randrange(40)) for _ in range(300)]
     pairs = [(key, draw.randrange(-50, 400)) for key in keys]
@@ -45,6 +49,11 @@ def test_quantiles_of_groups_that_span_many_ranges(spark, many_partitions):
         key: (statistics.median(values), sorted(values)[(9 * len(values) - 1) // 10])
         for key, values in groups.items()
     }
+    counted = rows.groupBy("key", "value").count()
+    summary = ranking.summarize(counted, ["key"], [F.max("value")], {"v": F.col("value")}, "count")
+    assert {key: (largest, middle) for key, largest, middle in summary.collect()} == {
+        key: (max(values), statistics.median(values)) for key, values in groups.items()
+    }
 
 
 def test_running_total_numbers_all_rows_in_order(spark, many_partitions):
@@ -88,7 +97,7 @@ def test_as_of_lookup_never_looks_ahead(spark):
     assert [name for _, name in rows_of(found, "ds", "name")] == [None, "old", "old", "new", "new"]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, many_partitions):
     chain = random.Random(3).sample(range(400), 400)
     edges = [*zip(chain, chain[1:]), *[(2000, n) for n in range(1000, 1500)]]
     edges += [(3001, 3002), (3002, 3003), (3003, 3001), (3002, 3001), (4000, 4000)]

@@ -71,7 +71,8 @@ def test_a_missing_snapshot_closes_nothing(warehouse_of, only_day):
 
 
 def test_backfill_skips_gaps_and_resumes(warehouse_of, monkeypatch):
-    warehouse = warehouse_of(b_snapshots=present("stays", 1, 2, 3, 5, 6) + present("flits", 1, 3, 5))
+    snapshots = present("stays", 1, 2, 3, 5, 6) + present("flits", 1, 3, 5)
+    warehouse = warehouse_of(b_snapshots=snapshots)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         fail_at(patch, tables, "publish", lambda version: "2024-08-06" in version.uri)
         platform_b.backfill_labels(warehouse)

@@ -54,7 +54,7 @@ def test_failed_runs_change_neither_table(warehouse_of, download, monkeypatch):
     with pytest.raises(LayoutError, match="자격증번호"):
         refresh_agents(warehouse, download(DOWNLOAD.replace("자격증번호", "비고")))
 
-    fail_at(monkeypatch, Table, "stage", lambda table, *_: table.path.uri.endswith("serving_agents"))
+    fail_at(monkeypatch, Table, "stage", lambda table, *_: "serving_agents" in table.path.uri)
     with pytest.raises(InterruptedError):
         refresh_agents(warehouse, download(DOWNLOAD.replace("가나다", "바사아")))
     assert both_tables(warehouse) == [AGENTS, AGENTS]

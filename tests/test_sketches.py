@@ -91,7 +91,7 @@ def test_heavy_agencies(spark, data_dir):
 
 
 def test_heavy_agencies_among_far_more_than_the_sketch_can_count(spark):
-    number = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 IN (1, 2, 4) THEN 'edge' ELSE '' || id END"
+    number = "IF(id % 3 = 0, 'hot', IF(id % 300 IN (1, 2, 4), 'edge', '' || id))"
     rows = spark.range(0, 150_000, 1, 5).selectExpr(f"{number} AS registration_number")
     counts = Counter(rows_of(rows, "registration_number"))
     assert_heavy(rows_of(estimates.heavy_agencies(rows)), counts)
