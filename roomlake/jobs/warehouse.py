@@ -133,12 +133,12 @@ class Warehouse:
 
     def _label_keys(self, before: tuple[date, LabelOrigin] | None = None) -> list[str]:
         """The appended parts that are in effect: at most one per day and platform."""
-        synced = set(self.by_day("a_listings").keys())
+        synced_through = self.by_day("a_listings").last_key() or ""
         parts = {}
         for key in self._labels.keys():
             day, _, origin = key.partition("_")
             is_later = before is not None and key >= _label_key(*before)
-            is_waiting = origin == LabelOrigin.CATCH_UP_A and day not in synced
+            is_waiting = origin == LabelOrigin.CATCH_UP_A and day > synced_through
             if not is_later and not is_waiting:
                 parts[day, origin == LabelOrigin.SNAPSHOT_B] = key
         return list(parts.values())

@@ -1,13 +1,16 @@
-"""Joins of many rows to few per key."""
+"""Joins on keys that may be hot, and broadcasts of measured size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomlake.operators.rows import spread
 from roomlake.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
+ROWS_PER_SALT = 1_000
+
 _BYTES_PER_FIELD = 16
 
 
@@ -44,6 +47,30 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day:
     return lookup(rows, periods, keys, condition=current).drop("_since", "_until")
 
 
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides can have many rows per key.
+
+    Such a key is costly long before it has the bytes that adaptive execution goes by. Its
+    ``others`` are dealt into slices of bounded size, and each slice meets the key's ``rows`` in a
+    task of its own. Ordinary keys have one slice and aren't copied. ``others`` is read twice.
+    """
+    slices = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_slices")
+    hot = materialize(others.groupBy(*keys).agg(slices).where("_slices > 1"))
+    if hot.isEmpty():
+        return rows.join(others.hint("merge"), list(keys))
+
+    hot = hot.hint(join_hint(hot))
+    slices, salted_keys = F.coalesce("_slices", F.lit(1)), [*keys, "_salt"]
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salt = lookup(side, hot, keys).withColumn("_salt", salt).drop("_slices")
+        return spread(with_salt, *salted_keys)
+
+    every_slice = salted(rows, F.explode(F.sequence(F.lit(0), slices - 1)))
+    one_slice = salted(others, F.pmod(F.xxhash64(*others.columns), slices))
+    return every_slice.join(one_slice.hint("merge"), salted_keys).drop("_salt")
+
+
 def join_hint(table: DataFrame) -> str:
     """Measure a table of flat columns: 'broadcast' if it is small, else 'merge' for a shuffle."""
     if any("<" in kind for _, kind in table.dtypes):

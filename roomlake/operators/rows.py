@@ -72,13 +72,13 @@ def with_subtotals(rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
     return rows
 
 
-def spread(rows: DataFrame, key: Column) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all shuffle partitions ahead of work that is large for their bytes.
 
-    ``key`` should be a hash. Given the columns of an earlier grouping, Spark would keep that
+    After a grouping, pass a hash of its keys. Given the keys themselves, Spark would keep that
     grouping's partitions and coalesce them by their size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.functions import geo
+from roomlake.operators.joins import salted_join
 
 _BITS_PER_AXIS = 24
 
@@ -47,14 +48,18 @@ def as_probes(
     )
 
 
-def pairs_in_reach(probes: DataFrame, targets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def pairs_in_reach(
+    probes: DataFrame, targets: DataFrame, keys: Sequence[str] = (), *, salted: bool = False
+) -> DataFrame:
     """Pair probes with the targets of equal ``keys`` inside their radius.
 
     Adds ``distance`` in whole metres and ``chord``, which orders alike and is cheaper to compute.
+    The join must be ``salted`` unless the caller has bounded the targets that a probe can meet.
     """
     chord = geo.squared_chord("target_")
+    join = salted_join if salted else DataFrame.join
     return (
-        probes.join(targets, ["cell", *keys])
+        join(probes, targets, ["cell", *keys])
         .where(chord < F.col("chord_limit"))
         .withColumns({"chord": chord, "distance": geo.whole_metres(chord)})
     )

@@ -63,7 +63,7 @@ def clusters(listings: DataFrame) -> DataFrame:
 
     order = ["area", F.xxhash64(*POSITION)]
     witnesses = top_per_key(sites, ["clique"], order, _WITNESSES, "place").drop("place")
-    links = _look_alike(sites, witnesses.withColumnRenamed("clique", "other"))
+    links = _look_alike(sites, witnesses.withColumnRenamed("clique", "other"), salted=False)
     cliques = sites.groupBy("clique").agg(F.count("*").alias("sites"))
     cliques = with_component(cliques, "clique", links.select("clique", "other"), "part")
     cliques = materialize(cliques)
@@ -96,15 +96,17 @@ def _comparable(listings: DataFrame) -> DataFrame:
     return rooms.where(geo.is_located() & is_finite(F.col("area"))).dropna(subset=list(_TERMS))
 
 
-def _look_alike(rooms: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+def _look_alike(rooms: DataFrame, others: DataFrame, *keys: str, salted: bool = True) -> DataFrame:
     def band(shift: int) -> Column:
         return F.floor((F.col("area") + shift) / (2 * AREA_TOLERANCE))
 
     bands = F.array_distinct(F.array(band(-AREA_TOLERANCE), band(AREA_TOLERANCE)))
     probes = spatial.as_probes(rooms.withColumn("band", F.explode(bands)), RADIUS, _SEARCH_CELL)
     others = others.withColumn("band", band(0)).withColumnRenamed("area", "other_area")
-    targets = spatial.as_targets(others, _SEARCH_CELL).hint("merge")
-    pairs = spatial.pairs_in_reach(probes, targets, [*_TERMS, "band", *keys])
+    targets = spatial.as_targets(others, _SEARCH_CELL)
+    # The optimizer doesn't count the copies of a probe and could take them for small.
+    targets = targets if salted else targets.hint("merge")
+    pairs = spatial.pairs_in_reach(probes, targets, [*_TERMS, "band", *keys], salted=salted)
     return pairs.where(F.abs(F.col("area") - F.col("other_area")) <= AREA_TOLERANCE)
 
 

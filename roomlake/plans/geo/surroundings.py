@@ -89,7 +89,7 @@ class PlaceIndex:
             pending = found.where(F.isnull("distance")).select(*_SEARCH)
             if ring >= widest or pending.isEmpty():
                 return reduce(DataFrame.unionByName, steps).drop("spot")
-            pending, inner, ring = spread(pending, F.col("spot")), ring, ring * RING_GROWTH
+            pending, inner, ring = spread(pending, "spot"), ring, ring * RING_GROWTH
 
     def _searches(self, rooms: DataFrame) -> DataFrame:
         """One row per distinct located position and ``kind``.
@@ -98,7 +98,7 @@ class PlaceIndex:
         needs no further shuffle while the places are broadcast.
         """
         positions = rooms.where(geo.is_located()).select(*POSITION).distinct()
-        spots = spread(positions.withColumn("spot", F.xxhash64(*POSITION)), F.col("spot"))
+        spots = spread(positions.withColumn("spot", F.xxhash64(*POSITION)), "spot")
         return spots.withColumn("kind", F.explode(F.lit(list(self._kinds.values()))))
 
     def _within(self, searches: DataFrame, places: DataFrame, radius: Column) -> DataFrame:

@@ -43,7 +43,8 @@ def with_features(rows: DataFrame, encoding: Encoding = FIXED_ENCODING) -> DataF
 def training_set(drawn: DataFrame, encoding: Encoding = FIXED_ENCODING) -> DataFrame:
     """Features and status, stored so that the same rows always grow the same forest."""
     featured = with_features(in_stable_partitions(drawn), encoding)
-    return materialize(featured.select("features", "status"))
+    both_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
+    return materialize(featured.select("features", "status")).withMetadata("status", both_classes)
 
 
 def fit(rows: DataFrame, trees: int = TREES, depth: int = DEPTH) -> RandomForestClassificationModel:

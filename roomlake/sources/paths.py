@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
 
 from pyspark.sql import SparkSession
 
 
 class StoragePath:
-    """A file or folder on shared storage. Nothing here deletes or overwrites."""
+    """A file or folder on shared storage."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
@@ -56,5 +59,15 @@ class StoragePath:
         if target.exists() or not self._system.rename(self._path(), destination):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    @contextmanager
+    def staging(self) -> Iterator[StoragePath]:
+        """Make a new, uniquely named folder under this one, and remove only that afterwards."""
+        own_folder = self / f"_staging-{uuid.uuid4().hex}"
+        own_folder.make_folder()
+        try:
+            yield own_folder
+        finally:
+            self._system.delete(own_folder._path(), True)
+
     def _path(self):
         return self._to_path(self.uri)

@@ -7,7 +7,7 @@ file makes it the current one::
     merged_listings/v000001-3f9a61c2/{part-*.parquet, _PUBLISHED}
     merged_listings/v000002-b07d44e8/part-*.parquet          failed; readers never see it
 
-Nothing is ever deleted here; ``superseded_versions`` lists what housekeeping may expire.
+No version is ever deleted here; ``superseded_versions`` lists what housekeeping may expire.
 """
 
 import re
@@ -131,15 +131,16 @@ def replace_by_day(
     rows: DataFrame, root: StoragePath, table_of: Callable[[date], Table]
 ) -> list[date]:
     """Replace ``table_of(day)`` for every ``ds`` in ``rows`` in one pass, and return the days."""
-    staging = root / f"_staging/{uuid.uuid4().hex}"
     # Rebalancing gives a small day one file and splits a large one over many tasks.
     by_day = rows.withColumn("day", F.col("ds")).hint("rebalance", "day")
-    by_day.write.partitionBy("day").parquet(staging.uri)
-    days = [date.fromisoformat(name.removeprefix("day=")) for name in staging.names("day=")]
-    for day in days:
-        version = table_of(day).new_version()
-        (staging / f"day={day}").move_to(version)
-        publish(version)
+    with root.staging() as staging:
+        written = staging / "days"
+        by_day.write.partitionBy("day").parquet(written.uri)
+        days = [date.fromisoformat(name.removeprefix("day=")) for name in written.names("day=")]
+        for day in days:
+            version = table_of(day).new_version()
+            (written / f"day={day}").move_to(version)
+            publish(version)
     return days
 
 

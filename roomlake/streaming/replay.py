@@ -1,9 +1,8 @@
 """Feeding stored tables through a stream job, to start it off with their history."""
 
-import uuid
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,36 +22,33 @@ def replay(
     The days are cut into consecutive deliveries. After each one the job is started from its
     checkpoint and runs until it has caught up, as it would on a schedule.
     """
-
-    def days_in(rows: DataFrame) -> list[date]:
-        return days_of(rows.select(_day(rows).alias("ds")))
-
-    def stage(name: str) -> None:
-        rows = tables[name].select(job.sources[name].names)
-        rows = on_all_cores(rows, rows.columns[0])
-        delivery = sum(((_day(rows) >= day).cast("int") for day in first_days[1:]), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
-            (staging / name).uri
-        )
-        (landing / name).make_folder()
-
-    landing = StoragePath(job.spark, landing_dir)
-    staging = landing / f"_staging/{uuid.uuid4().hex}"
-    found = run_together(job.spark, [partial(days_in, tables[name]) for name in job.sources])
-    days = sorted(set().union(*found))
+    sources = {name: tables[name].select(schema.names) for name, schema in job.sources.items()}
+    dates = [rows.select(_day(rows).alias("ds")) for rows in sources.values()]
+    days = days_of(reduce(DataFrame.union, dates))
     count = min(deliveries, len(days))
     first_days = [days[len(days) * number // count] for number in range(count)]
-    run_together(job.spark, [partial(stage, name) for name in job.sources])
-
-    for number in range(count):
-        for name in job.sources:
-            folder = f"{name}/delivery={number}"
-            if (staging / folder).exists():
-                (staging / folder).move_to(landing / folder)
-        job.start(landing_dir).awaitTermination()
+
+    landing = StoragePath(job.spark, landing_dir)
+    with landing.staging() as staging:
+        cuts = [partial(_cut, rows, first_days, staging / name) for name, rows in sources.items()]
+        run_together(job.spark, cuts)
+        for first_day in first_days:
+            for name in sources:
+                (landing / name).make_folder()
+                delivery = f"{name}/since={first_day}"
+                if (staging / delivery).exists():
+                    (staging / delivery).move_to(landing / delivery)
+            job.start(landing_dir).awaitTermination()
     job.finish()
     return job.result()
 
 
+def _cut(rows: DataFrame, first_days: list[date], folder: StoragePath) -> None:
+    """Write the rows into one subfolder per delivery, in a single pass."""
+    started = F.filter(F.lit(first_days).cast("array<date>"), lambda day: day <= _day(rows))
+    deliveries = on_all_cores(rows, rows.columns[0]).withColumn("since", F.array_max(started))
+    deliveries.write.partitionBy("since").parquet(folder.uri)
+
+
 def _day(rows: DataFrame) -> Column:
     return F.col("ds") if "ds" in rows.columns else F.col("requested_at").cast("date")

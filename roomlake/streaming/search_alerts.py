@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlake.functions.addresses import without_commas
-from roomlake.operators.joins import lookup
+from roomlake.operators.joins import salted_join
 from roomlake.plans.history.snapshots import compared_columns, end_rows
 from roomlake.plans.search.wishes import by_word, meets_needs, wishes_of, with_traits, within_budget
 from roomlake.schemas import BIGINT, DATE, INT, TEXT, record
@@ -76,18 +76,26 @@ class SearchAlerts(SnapshotJob):
         batches = range(done.batch_id + 1, reached.batch_id + 1)
         days = self._searches.days_in(batches)
         known = self._searches.read(days, range(batches.start))
-        new = self._searches.read(days, batches).join(known, "request_id", "left_anti")
+        late = self._searches.read(days, batches).join(known, "request_id", "left_anti")
         missed = [day for day in _shifted(days, ALERT_DAYS) if day <= done.day]
-        return self._alerts(waiting, completed).unionByName(self._alerts(new, missed))
 
-    def _alerts(self, searches: DataFrame, days: Iterable[date]) -> DataFrame:
+        watching = _watching(waiting, completed).unionByName(_watching(late, missed))
+        pairs = salted_join(watching, self._new_rooms(completed + missed), ["word", "ds"])
+        return pairs.where(within_budget() & meets_needs())
+
+    def _new_rooms(self, days: Iterable[date]) -> DataFrame:
+        """The rooms that first appeared on some days, by the words of their address."""
         # The rooms of the very first snapshot were there before and aren't new.
         logged = self.log.read(set(days) & set(self.log.days()[1:]))
         rooms = with_traits(end_rows(logged, F.asc("ds"), FACILITY_COUNTS))
         rooms = by_word(rooms.withColumn("address", without_commas(F.col("address"))))
-        following = F.array(*[F.date_add("ds", offset) for offset in ALERT_DAYS])
-        watching = searches.distinct().withColumn("ds", F.explode(following))
-        return lookup(watching, rooms, ["word", "ds"], "inner", within_budget() & meets_needs())
+        return materialize(rooms.select("room_id", "ds", "word", "deposit", "rent", "traits"))
+
+
+def _watching(searches: DataFrame, days: list[date]) -> DataFrame:
+    """Each search once for every one of ``days`` on which it waits for new rooms."""
+    following = F.array(*[F.date_add("ds", offset) for offset in ALERT_DAYS])
+    return searches.distinct().withColumn("ds", F.explode(following)).where(F.col("ds").isin(days))
 
 
 def _shifted(days: Iterable[date], offsets: Iterable[int]) -> set[date]:

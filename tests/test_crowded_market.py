@@ -83,6 +83,7 @@ def crowded_dir(tmp_path_factory):
 def test_exact_on_the_paths_that_large_data_takes(spark, crowded_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(ranking, "TASK_VALUES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     like_large_data = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -80,6 +80,11 @@ def test_training_needs_both_classes(spark, data_of):
         jobs.train_status_forest(spark, data_of(closed_status=[listing("1"), listing("2")]))
 
 
+def test_a_forest_that_cannot_split_finds_nothing_important(spark, data_of):
+    folder = data_of(closed_status=[listing("1", status=0), listing("2", status=1)])
+    assert set(rows_of(queries.feature_importance(spark, folder), "importance")) == {0}
+
+
 def test_predictions_follow_the_inputs_and_cover_null_numbers(spark, data_of):
     labels = [listing(str(n), rent=30 + n, status=int(n >= 40)) for n in range(80)]
     rooms = [listing("cheap", rent=35), listing("cheap too", rent=35), listing("dear", rent=100)]

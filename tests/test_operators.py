@@ -80,6 +80,18 @@ def test_lookup_lets_adaptive_execution_split_a_hot_key(spark):
         assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_salted_join_finds_every_pair_once_and_shares_out_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    pairs = [("hot", n // 2) for n in range(200)] + [("cold", 1), ("cold", 2), (None, 3)]
+    rows = keyed(spark, pairs)
+    joined = joins.salted_join(rows, rows.toDF("key", "other"), ["key"])
+    assert rows_of(joined) == sorted(
+        (key, value, other) for key, value in pairs for same, other in pairs if key and key == same
+    )
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(tasks.values()) < tasks.total() / 2
+
+
 def test_only_tables_of_measured_size_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
     assert joins.join_hint(keyed(spark, [("a", 1), (None, 2)])) == "broadcast"
