@@ -24,6 +24,7 @@ from roomlake.streaming.snapshots import ClosedRooms, PriceDrops
 
 JOBS = {
     "daily": daily.run_day,
+    "reopen": Warehouse.reopen,
     "refresh-agents": registry.refresh_agents,
     "initial-load-a": platform_a.initial_load,
     "parse-a": platform_a.parse_details,

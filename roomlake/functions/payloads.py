@@ -2,7 +2,7 @@
 
 ``from_json`` salvages what it can of a broken document and ignores text after its end. Going
 through the variant type instead rejects a body as a whole if its syntax is wrong, while a value
-of the wrong type only leaves its own field null.
+of the wrong type only leaves its own field null. An object that repeats a key is rejected too.
 """
 
 from pyspark.sql import Column

@@ -59,7 +59,8 @@ class DailySync:
         self._listed = materialize(_listed_ids(warehouse, run_date))
         if self._listed.isEmpty():
             raise MissingDataError(f"platform A lists no rooms on {run_date}")
-        self._stored = sync.stored_rooms(warehouse.listings_a(before=run_date))
+        self._before = warehouse.listings_a(before=run_date)
+        self._stored = sync.stored_rooms(self._before, FACILITY_COLUMNS)
 
     def append_labels(self, origin: LabelOrigin = LabelOrigin.SYNC_A) -> DataFrame:
         """Label the vanished and the stale rooms, and return the appended rows."""
@@ -86,7 +87,7 @@ class DailySync:
         added = conform(with_facilities(new, warehouse.input("places")), _ADDED_ROOM)
         added = warehouse.by_day("a_added_rooms")[day].replace(added)
 
-        staying = sync.staying_rooms(self._stored, self._listed, fresh.where("NOT is_new"))
+        staying = sync.staying_rooms(self._before, self._listed, fresh.where("NOT is_new"))
         return conform(staying, LISTING_A).unionByName(added.drop("ds"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roomlake.schemas import LABEL, LISTING_A, LISTING_B, SNAPSHOT_B
 from roomlake.session import materialize, scratch_folder
-from roomlake.sources.inputs import newest_day, on_day, read_input
+from roomlake.sources.inputs import on_day, read_input, read_newest_day
 from roomlake.sources.paths import StoragePath
 from roomlake.sources.tables import Output, Parts, Table, publish
 
@@ -82,8 +82,7 @@ class Warehouse:
         latest = self.table("b_latest")
         if latest.exists():
             return latest.read(LISTING_B)
-        stored = self.input("b_snapshots")
-        return on_day(stored, newest_day(stored)).select(LISTING_B.names)
+        return read_newest_day(self.spark, self.data_dir, "b_snapshots").select(LISTING_B.names)
 
     def labels(self, before: tuple[date, LabelOrigin] | None = None) -> DataFrame:
         """The label table, if need be as it stood before a certain job of a certain day.
@@ -124,13 +123,21 @@ class Warehouse:
 
     def once(self, run_date: date, stage: str, action: Callable[[], dict]) -> dict:
         """Run a stage of a day unless it has finished before, and return its figures."""
-        name = f"stages/{run_date}/{stage}"
+        name = f"stages/{run_date}/{self._attempt(run_date)}/{stage}"
         figures = self.read_report(name)
         if figures is None:
             figures = action()
             self.report(name, figures)
         return figures
 
+    def reopen(self, run_date: date) -> None:
+        """Let the next run of a day redo all its stages, for instance after its inputs changed."""
+        self.report(f"stages/{run_date}/attempt", {"number": self._attempt(run_date) + 1})
+
+    def _attempt(self, run_date: date) -> int:
+        reopened = self.read_report(f"stages/{run_date}/attempt")
+        return reopened["number"] if reopened else 1
+
     def _label_keys(self, before: tuple[date, LabelOrigin] | None = None) -> list[str]:
         """The appended parts that are in effect: at most one per day and platform."""
         synced_through = self.by_day("a_listings").last_key() or ""

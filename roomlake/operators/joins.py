@@ -57,7 +57,7 @@ def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     slices = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_slices")
     hot = materialize(others.groupBy(*keys).agg(slices).where("_slices > 1"))
     if hot.isEmpty():
-        return rows.join(others.hint("merge"), list(keys))
+        return rows.join(never_broadcast(others), list(keys))
 
     hot = hot.hint(join_hint(hot))
     slices, salted_keys = F.coalesce("_slices", F.lit(1)), [*keys, "_salt"]
@@ -68,7 +68,7 @@ def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
 
     every_slice = salted(rows, F.explode(F.sequence(F.lit(0), slices - 1)))
     one_slice = salted(others, F.pmod(F.xxhash64(*others.columns), slices))
-    return every_slice.join(one_slice.hint("merge"), salted_keys).drop("_salt")
+    return every_slice.join(never_broadcast(one_slice), salted_keys).drop("_salt")
 
 
 def join_hint(table: DataFrame) -> str:
@@ -90,6 +90,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint(join_hint(table))
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Mark rows that a generator has multiplied, which the optimizer's size estimate overlooks."""
+    return exploded.hint("merge")
+
+
 def update_column(rows: DataFrame, updates: DataFrame, key: str, column: str) -> DataFrame:
     """Set ``column`` in the rows whose key ``updates`` names once; other keys aren't inserted."""
     changes = updates.select(key, F.struct(column).alias("_update"))

@@ -81,12 +81,12 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cores busy; leave a larger one alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, *keys)
+    return scan.repartition(cores)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

@@ -67,15 +67,16 @@ def fold_of(key: str, folds: int, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(folds))
 
 
-def in_stable_partitions(rows: DataFrame, key: str = DRAW) -> DataFrame:
+def in_stable_partitions(rows: DataFrame, key: str = DRAW, fits_at_once: int = 1) -> DataFrame:
     """Lay rows out in partitions and an order that follow from a unique key alone.
 
     Spark ML draws random numbers per partition and row position, so a seed only repeats a fit on
     such a layout. Each partition adds a fixed cost to every iteration, so their number grows
-    slowly at first: 8 for 10,000 rows and 80 for ten million.
+    slowly at first: 8 for 10,000 rows and 80 for ten million, shared by the fits that run at once.
     """
     count = rows.count()
-    partitions = max(math.ceil(math.cbrt(count / 20)), count // _MOST_ROWS_PER_PARTITION, 1)
+    few = math.ceil(math.cbrt(count / 20) / fits_at_once)
+    partitions = max(few, count // _MOST_ROWS_PER_PARTITION, 1)
     return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.functions.values import fingerprint
-from roomlake.operators.joins import lookup
+from roomlake.operators.joins import lookup, never_broadcast
 from roomlake.operators.rows import spread
 from roomlake.plans.agents.registry import AGENT_KEY
 
@@ -33,7 +33,7 @@ def near_matches(listings: DataFrame, registry: DataFrame) -> DataFrame:
         .agg(F.min(entry).alias("entry"))
     )
     return (
-        lookup(_with_patterns(unmatched), best_per_pattern, ["pattern"], "inner")
+        lookup(_with_patterns(unmatched), never_broadcast(best_per_pattern), ["pattern"], "inner")
         .groupBy(*AGENT_KEY, "listing_count")
         .agg(F.min(F.struct("name_edits", "entry")).alias("best"))
         .select(*AGENT_KEY, "best.entry.*", "best.name_edits", "listing_count")

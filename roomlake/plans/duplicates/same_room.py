@@ -13,7 +13,7 @@ from roomlake.functions.geo import POSITION
 from roomlake.functions.values import is_finite
 from roomlake.operators import spatial
 from roomlake.operators.graph import with_component
-from roomlake.operators.joins import lookup
+from roomlake.operators.joins import lookup, never_broadcast
 from roomlake.operators.rows import top_per_key
 from roomlake.session import materialize
 
@@ -104,8 +104,7 @@ def _look_alike(rooms: DataFrame, others: DataFrame, *keys: str, salted: bool =
     probes = spatial.as_probes(rooms.withColumn("band", F.explode(bands)), RADIUS, _SEARCH_CELL)
     others = others.withColumn("band", band(0)).withColumnRenamed("area", "other_area")
     targets = spatial.as_targets(others, _SEARCH_CELL)
-    # The optimizer doesn't count the copies of a probe and could take them for small.
-    targets = targets if salted else targets.hint("merge")
+    targets = targets if salted else never_broadcast(targets)
     pairs = spatial.pairs_in_reach(probes, targets, [*_TERMS, "band", *keys], salted=salted)
     return pairs.where(F.abs(F.col("area") - F.col("other_area")) <= AREA_TOLERANCE)
 

@@ -15,8 +15,7 @@ ARRIVAL = ("fetched_at", "response_id")
 
 def with_answer(responses: DataFrame, schema: StructType) -> DataFrame:
     """Add ``answer``: the body read against ``schema``, or null unless it is one JSON object."""
-    responses = on_all_cores(responses, "response_id")
-    parsed = evaluate_once(responses, _values=json_values(F.col("body"), schema))
+    parsed = evaluate_once(on_all_cores(responses), _values=json_values(F.col("body"), schema))
     return parsed.withColumn("answer", sole_object(F.col("_values"))).drop("_values")
 
 

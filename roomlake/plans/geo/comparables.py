@@ -19,7 +19,7 @@ from roomlake.functions.geo import POSITION
 from roomlake.functions.prices import monthly_cost
 from roomlake.functions.values import is_finite
 from roomlake.operators import spatial
-from roomlake.operators.joins import lookup
+from roomlake.operators.joins import lookup, never_broadcast
 from roomlake.operators.rows import top_per_key
 from roomlake.session import materialize
 
@@ -146,7 +146,7 @@ def _nearest_per_site(sites: DataFrame, contenders: DataFrame) -> DataFrame:
 
     pairs = spatial.pairs_in_reach(
         spatial.as_probes(probes, reach, size, grid),
-        spatial.as_targets(targets, size, grid).hint("merge"),
+        never_broadcast(spatial.as_targets(targets, size, grid)),
         ["band"],
     ).where(F.abs(F.col("other_area") - F.col("area")) <= AREA_TOLERANCE)
     found = ["distance", "other_id", "other_cost"]

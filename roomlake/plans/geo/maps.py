@@ -10,15 +10,18 @@ from roomlake.operators.ranking import summarize
 from roomlake.operators.rows import evaluate_once
 from roomlake.session import materialize
 
-# The 62 geohash cells of the service area, as the last characters under each parent cell.
-SERVICE_AREA = {
-    "wydn": "p",
-    "wydj": "hjkmnpqrstuvwxyz",
-    "wydq": "0123456789dehks",
-    "wydm": "0123456789bcdefghjkmstuvwy",
-    "wydhz": "wxyz",
-}
-SERVICE_CELLS = tuple(parent + last for parent, lasts in SERVICE_AREA.items() for last in lasts)
+# The 62 geohash cells of the service area.
+SERVICE_CELLS = (
+    "wydnp",
+    "wydjh", "wydjj", "wydjk", "wydjm", "wydjn", "wydjp", "wydjq", "wydjr", "wydjs", "wydjt",
+    "wydju", "wydjv", "wydjw", "wydjx", "wydjy", "wydjz",
+    "wydq0", "wydq1", "wydq2", "wydq3", "wydq4", "wydq5", "wydq6", "wydq7", "wydq8", "wydq9",
+    "wydqd", "wydqe", "wydqh", "wydqk", "wydqs",
+    "wydm0", "wydm1", "wydm2", "wydm3", "wydm4", "wydm5", "wydm6", "wydm7", "wydm8", "wydm9",
+    "wydmb", "wydmc", "wydmd", "wydme", "wydmf", "wydmg", "wydmh", "wydmj", "wydmk", "wydmm",
+    "wydms", "wydmt", "wydmu", "wydmv", "wydmw", "wydmy",
+    "wydhzw", "wydhzx", "wydhzy", "wydhzz",
+)
 
 TILE_ZOOMS = (5, 6, 7)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.functions.values import fingerprint
-from roomlake.operators.joins import broadcast_if_small, lookup
+from roomlake.operators.joins import broadcast_if_small, lookup, never_broadcast
 from roomlake.operators.rows import nan_to_null, on_all_cores
 from roomlake.plans.history.snapshots import Calendar, daily_rows, room_timeline, with_stay_ends
 from roomlake.schemas import FLOAT, LISTING_B
@@ -45,10 +45,10 @@ def rows_with_unseen_values(snapshot: DataFrame, earlier: DataFrame) -> DataFram
     one join answers for all thirty columns.
     """
     columns, cell = LISTING_B.names, ["column", "value"]
-    rows, earlier = (nan_to_null(on_all_cores(day, "room_id")) for day in (snapshot, earlier))
+    rows, earlier = (nan_to_null(on_all_cores(day)) for day in (snapshot, earlier))
     rows = materialize(rows.select(*columns, fingerprint(*columns).alias("row")))
     held, seen = (day.select(_cells()).distinct() for day in (rows, earlier))
-    unseen = broadcast_if_small(lookup(held, seen, cell, "left_anti"))
+    unseen = broadcast_if_small(lookup(held, never_broadcast(seen), cell, "left_anti"))
     flags = (
         lookup(rows.select("row", _cells()), unseen, cell, "left_semi")
         .groupBy("row")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlake.functions.addresses import district_or_other
-from roomlake.operators.joins import lookup
+from roomlake.operators.joins import lookup, never_broadcast
 from roomlake.operators.rows import first_per_key
 from roomlake.plans.history.snapshots import (
     Calendar,
@@ -108,7 +108,7 @@ def relistings(snapshots: DataFrame) -> DataFrame:
     )
     key = [*_PHYSICAL_ROOM, "ds"]
     predecessors = first_per_key(departures, key, ["gap_days", "previous_room_id"])
-    return lookup(ends(F.asc("ds")), predecessors, key, "inner").select(
+    return lookup(ends(F.asc("ds")), never_broadcast(predecessors), key, "inner").select(
         "room_id",
         "previous_room_id",
         F.col("ds").alias("relisted_on"),

@@ -54,8 +54,11 @@ def cross_validate(
     """
     rows = forest.balanced(training).withColumn("fold", fold_of("room_id", FOLDS, forest.SEED))
     featured = forest.with_features(rows)
-    others = [rows.where(F.col("fold") != fold) for fold in range(FOLDS)]
-    others = run_together(rows.sparkSession, [partial(forest.training_set, o) for o in others])
+
+    def without(fold: int) -> DataFrame:
+        return forest.training_set(rows.where(F.col("fold") != fold), fits_at_once=FOLDS)
+
+    others = run_together(rows.sparkSession, [partial(without, fold) for fold in range(FOLDS)])
 
     def correct_rows(setting: tuple[int, int], fold: int) -> int:
         model = forest.fit(others[fold], *setting)

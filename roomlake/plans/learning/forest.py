@@ -40,9 +40,11 @@ def with_features(rows: DataFrame, encoding: Encoding = FIXED_ENCODING) -> DataF
     return assembler.transform(encoding.encode(rows).withColumns(filled)).drop(*inputs)
 
 
-def training_set(drawn: DataFrame, encoding: Encoding = FIXED_ENCODING) -> DataFrame:
+def training_set(
+    drawn: DataFrame, encoding: Encoding = FIXED_ENCODING, fits_at_once: int = 1
+) -> DataFrame:
     """Features and status, stored so that the same rows always grow the same forest."""
-    featured = with_features(in_stable_partitions(drawn), encoding)
+    featured = with_features(in_stable_partitions(drawn, fits_at_once=fits_at_once), encoding)
     both_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
     return materialize(featured.select("features", "status")).withMetadata("status", both_classes)
 

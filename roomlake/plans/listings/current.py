@@ -6,13 +6,12 @@ Callers name the columns they need, which keeps the others out of the scans and
 from pyspark.sql import DataFrame, SparkSession
 
 from roomlake.plans.listings import merge
-from roomlake.sources.inputs import newest_day, on_day, read_input
+from roomlake.sources.inputs import read_input, read_newest_day
 
 
 def current_adverts(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     """Platform A's stored rows and platform B's newest snapshot."""
-    snapshots = read_input(spark, data_dir, "b_snapshots")
-    newest = on_day(snapshots, newest_day(snapshots))
+    newest = read_newest_day(spark, data_dir, "b_snapshots")
     return merge.all_adverts(read_input(spark, data_dir, "a_listings"), newest, needed)
 
 

@@ -4,10 +4,12 @@ Three inputs describe a day: the ``stored`` rooms, the ``listed`` ids, and the `
 of the listed rooms that are open and of a wanted type. Each has one row per room.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomlake.operators.rows import first_per_key, smallest_first
+from roomlake.operators.rows import first_per_key, leading_columns, smallest_first
 from roomlake.schemas import LISTING_A
 from roomlake.session import materialize
 from roomlake.vocabulary import CLOSED, FACILITY_COLUMNS, UNCLOSED
@@ -18,10 +20,11 @@ WANTED_ROOM_TYPES = ("원룸", "분리형원룸", "오픈형원룸", "투룸", "
 OUTCOMES = ("gone", "refreshed", "dropped", "kept", "added", "skipped")
 
 
-def stored_rooms(listings: DataFrame) -> DataFrame:
-    """The last edited row of each stored room."""
-    order = [F.desc_nulls_last("update_at"), *smallest_first(LISTING_A.names)]
-    return first_per_key(listings, ["room_id"], order)
+def stored_rooms(listings: DataFrame, needed: Sequence[str] = tuple(LISTING_A.names)) -> DataFrame:
+    """The last edited row of each stored room, with at least the ``needed`` columns."""
+    compared = [name for name in leading_columns(LISTING_A, needed) if name != "update_at"]
+    order = [F.desc_nulls_last("update_at"), *smallest_first(compared)]
+    return first_per_key(listings.select(*compared, "update_at"), ["room_id"], order)
 
 
 def listed_details(details: DataFrame, listed: DataFrame) -> DataFrame:
@@ -40,13 +43,15 @@ def with_stored_facilities(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.join(measured, "room_id", "left").fillna(True, ["is_new"])
 
 
-def staying_rooms(stored: DataFrame, listed: DataFrame, refreshed: DataFrame) -> DataFrame:
+def staying_rooms(listings: DataFrame, listed: DataFrame, refreshed: DataFrame) -> DataFrame:
     """The stored rooms that remain in the table.
 
     Those are the refreshed ones. If there isn't any, the details probably failed as a whole, and
     the listed rooms stay as they were instead of the table being emptied.
     """
-    return stored.join(listed, "room_id", "left_semi") if refreshed.isEmpty() else refreshed
+    if refreshed.isEmpty():
+        return stored_rooms(listings).join(listed, "room_id", "left_semi")
+    return refreshed
 
 
 def reconciliation(listings: DataFrame, listed: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def reconciliation(listings: DataFrame, listed: DataFrame, fresh: DataFrame) ->
     def tagged(rooms: DataFrame, role: str) -> DataFrame:
         return rooms.select("room_id", F.lit(role).alias("role"))
 
-    def rows_as(role: str):
+    def rows_as(role: str) -> Column:
         return F.count_if(F.col("role") == role)
 
     is_stored, is_listed, is_fresh = (rows_as(role) > 0 for role in ("stored", "listed", "fresh"))
@@ -105,7 +110,7 @@ def room_fates(start: DataFrame, added: DataFrame, labels: DataFrame, end: DataF
         F.count_if(status == CLOSED).alias("closed_labels"),
         F.max(F.when(status == UNCLOSED, F.col("ds"))).alias("stale_on"),
     )
-    final = stored_rooms(end).withColumn("in_table", F.lit(True))
+    final = stored_rooms(end, ["rent", "cafe_count"]).withColumn("in_table", F.lit(True))
     return (
         histories.join(final, "room_id", "left")
         .fillna(False, ["in_table"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomlake.errors import MissingDataError
 from roomlake.schemas import INPUT_TABLES
+from roomlake.sources.paths import StoragePath
 
 # Run dates for callers that name none: the last day of the stored tables and the first landed day.
 LAST_STORED_DAY = date(2024, 8, 19)
@@ -15,7 +16,17 @@ FIRST_LANDED_DAY = date(2024, 8, 20)
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table against its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(_location(data_dir, name))
+
+
+def read_newest_day(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of the greatest run date. A partitioned table's other days aren't opened."""
+    rows = read_input(spark, data_dir, name)
+    for folder in reversed(StoragePath(spark, _location(data_dir, name)).names("ds=")):
+        newest = on_day(rows, date.fromisoformat(folder.removeprefix("ds=")))
+        if not newest.isEmpty():
+            return newest
+    return on_day(rows, rows.agg(F.max("ds")).first()[0])
 
 
 def on_day(rows: DataFrame, day: date | None) -> DataFrame:
@@ -31,11 +42,10 @@ def required_day(rows: DataFrame, day: date, what: str) -> DataFrame:
     return rows
 
 
-def newest_day(rows: DataFrame) -> date | None:
-    """The greatest run date that has rows."""
-    return rows.agg(F.max("ds")).first()[0]
-
-
 def days_of(rows: DataFrame) -> list[date]:
     """The run dates that have rows, ascending. The calendar bounds their number."""
     return sorted(rows.agg(F.collect_set("ds")).first()[0])
+
+
+def _location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

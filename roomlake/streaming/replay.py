@@ -46,7 +46,7 @@ def replay(
 def _cut(rows: DataFrame, first_days: list[date], folder: StoragePath) -> None:
     """Write the rows into one subfolder per delivery, in a single pass."""
     started = F.filter(F.lit(first_days).cast("array<date>"), lambda day: day <= _day(rows))
-    deliveries = on_all_cores(rows, rows.columns[0]).withColumn("since", F.array_max(started))
+    deliveries = on_all_cores(rows).withColumn("since", F.array_max(started))
     deliveries.write.partitionBy("since").parquet(folder.uri)
 
 

@@ -101,6 +101,14 @@ def test_prediction_changes_nothing_but_the_status_of_scored_rooms(warehouse, ex
     assert set(scored.values()) == {0, 1}
 
 
+def test_a_finished_stage_runs_again_only_after_its_day_is_reopened(warehouse_of):
+    warehouse = warehouse_of()
+    assert warehouse.once(RUN_DATE, "stage", lambda: {"rows": 1}) == {"rows": 1}
+    assert warehouse.once(RUN_DATE, "stage", lambda: {"rows": 2}) == {"rows": 1}
+    warehouse.reopen(RUN_DATE)
+    assert warehouse.once(RUN_DATE, "stage", lambda: {"rows": 3}) == {"rows": 3}
+
+
 def test_reports_read_the_stored_tables(warehouse, expected):
     names = [name for name in reports.REPORTS if name != "tune_status_forest"]
     builds = [partial(reports.build_report, warehouse, name) for name in names]

@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from roomlake.errors import MissingDataError
+from roomlake.plans.listings.current import served_listings
 from roomlake.schemas import BIGINT, FLOAT, TEXT, record
 from roomlake.session import shared_folder
 from roomlake.sources.csv_files import read_export, write_export
-from roomlake.sources.inputs import days_of, on_day, read_input
+from roomlake.sources.inputs import days_of, on_day, read_input, read_newest_day
 from roomlake.sources.jdbc import Database
 from roomlake.sources.paths import StoragePath
 from roomlake.sources.tables import Parts, Table, superseded_versions
@@ -52,6 +53,9 @@ def test_inputs_may_be_folders_partitioned_by_day(spark, tmp_path):
     assert days_of(stored) == [day(1), day(2)]
     assert rows_of(on_day(stored, day(2)), "room_id") == ["2"]
 
+    (tmp_path / "b_snapshots.parquet" / "ds=2024-08-03").mkdir()
+    assert rows_of(read_newest_day(spark, str(tmp_path), "b_snapshots"), "room_id") == ["2"]
+
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_csv_export_round_trip(spark, tmp_path, single_file):
@@ -92,3 +96,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)
     assert [shared_folder(named)] == used == ["/shared"]
+
+
+def test_a_narrow_query_scans_only_its_columns_and_the_newest_day(spark, sample_dir, capsys):
+    served_listings(spark, sample_dir, "latitude").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(ds,2024-08-19)" in plan and "image_link" not in plan
+    assert plan.count("row_number(), 1, Partial") == 2
