@@ -83,16 +83,18 @@ def update_price_history(warehouse: Warehouse) -> DataFrame:
 
     The first run derives all earlier days at once. From then on each day is merged in.
     """
+    parts = warehouse.by_day("b_price_history")
+    merged_through = parts.last_key()
     snapshots = warehouse.snapshots_b()
+    if merged_through:
+        snapshots = snapshots.where(F.col("ds") > date.fromisoformat(merged_through))
     days = days_of(snapshots)
-    parts = warehouse.by_day("b_price_history")
-    if parts.last_key() is None and (earlier := days[:-1]):
+    if not merged_through and (earlier := days[:-1]):
         past = snapshots.where(F.col("ds") <= earlier[-1])
         parts[earlier[-1]].replace(prices.price_versions(past, Calendar(earlier)))
-    merged_through = parts.last_key() or ""
+        days = days[-1:]
     for day in days:
-        if day.isoformat() > merged_through:
-            merge_price_day(warehouse, day)
+        merge_price_day(warehouse, day)
     return price_history(warehouse)
 
 

@@ -85,7 +85,7 @@ def test_backfill_skips_gaps_and_resumes(warehouse_of, monkeypatch):
     assert skipped == ["2024-08-01", "2024-08-04", "2024-08-05"]
 
 
-@pytest.mark.parametrize("merged_days", [(), (1, 2, 2, 4, 1, 5, 6, 6)])
+@pytest.mark.parametrize("merged_days", [(), (1, 2), (1, 2, 2, 4, 1, 5, 6, 6)])
 def test_price_history_is_the_same_at_once_and_day_by_day(warehouse_of, merged_days):
     snapshots = present("a", 1, 2, 4, 5, 6) + present("a", 4, rent=45) + present("b", 1, 4, 5)
     warehouse = warehouse_of(b_snapshots=snapshots)
