@@ -19,22 +19,24 @@ SMALL_GROUP = 16
 BATCHES_IN_MEMORY = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Map every ``node`` of a two-column edge list to its ``component``'s smallest node.
 
     The smallest node itself gets no row. This is the alternating star contraction of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014): the edge list never grows, long
     chains halve in every pass, and a node's neighbours are only ever reduced to their minimum.
-    Between passes each task contracts the links that it holds, so that fewer are needed.
+    Between passes each task contracts the links that it holds, so that fewer are needed. A caller
+    that has counted the edges can say how many ``tasks`` they fill.
     """
     left, right = edges.columns
     links = _contract_in_tasks(
         edges.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-        .distinct()
+        .distinct(),
+        tasks,
     )
     while not _is_star_forest(links):
-        links = _contract_in_tasks(_small_star(_large_star(links)))
+        links = _contract_in_tasks(_small_star(_large_star(links)), tasks)
     return links.toDF("node", "component")
 
 
@@ -93,7 +95,7 @@ def _classes(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("member").agg(F.struct(*halves).alias("class"))
 
 
-def _contract_in_tasks(links: DataFrame) -> DataFrame:
+def _contract_in_tasks(links: DataFrame, tasks: int | None) -> DataFrame:
     """Replace the links within each task by stars that connect the same nodes."""
     chunk_size = BATCHES_IN_MEMORY
 
@@ -111,6 +113,7 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
 
+    links = links.coalesce(tasks) if tasks else links
     return materialize(links.mapInArrow(to_stars, links.schema.toNullable()))
 
 

@@ -37,11 +37,22 @@ class StoragePath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path())
 
-    def create(self, text: str = "") -> None:
+    def make_session_folder(self) -> StoragePath:
+        """Make a new, uniquely named folder under this one that goes when the application ends."""
+        own_folder = self / f"roomlake-{uuid.uuid4().hex}"
+        own_folder.make_folder()
+        self._system.deleteOnExit(own_folder._path())
+        return own_folder
+
+    def qualified(self) -> str:
+        """The absolute address with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path()).toString()
+
+    def create(self, content: str | bytes = "") -> None:
         """Make a small new file."""
         stream = self._system.create(self._path(), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
