@@ -48,6 +48,7 @@ class TextEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         blanks = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
         is_cut[blanks] = _BEGINS_VISIBLE[data[blanks + 1]]
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
