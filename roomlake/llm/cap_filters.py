@@ -34,7 +34,7 @@ class CapFilters:
     unrelated vectors in a filter at a billion vectors per label; beyond that, add a block.
     """
 
-    codes: int = 12
+    codes: int = 20
     blocks: int = 3
     block_words: int = 256
     passed_per_code: float = 2.0
