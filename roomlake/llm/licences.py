@@ -3,7 +3,8 @@
 A multinomial logistic regression over the words and word pairs of a paragraph names a licence
 family or 'unknown'. It learns from damaged copies of template notices and from a bounded sample of
 the corpus as background, and is calibrated on examples that it didn't learn from. A prediction
-counts as confirmed if the paragraph also holds most of a template of the predicted family.
+counts as confirmed if the paragraph also holds most of a template of the predicted family. Wording
+that many families share counts little towards that.
 
 Scoring joins the corpus's n-grams with the model's. Only paragraphs that have one are shuffled,
 as a few feature numbers; for all others the sparse dot product is the bias, which says 'unknown'.
@@ -27,8 +28,9 @@ UNKNOWN = "unknown"
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)"
 _WORD = r"[a-z0-9\xC0-\x{1FFF}\x{3040}-\x{D7FF}]++"
 
-_EXAMPLES_PER_NOTICE = 24
-_DROPOUT = 0.15
+_EXAMPLES_PER_NOTICE = 32
+# A damaged notice teaches its family while it matches this well, and otherwise 'unknown'.
+_RECOGNISABLE = 0.4
 _STEPS = 300
 _L1 = 5e-5
 
@@ -37,13 +39,15 @@ _L1 = 5e-5
 class LicenceModel:
     """``weights`` has a row per feature and a last one of biases, and a column per family.
 
-    ``ngrams`` are the hashes of the features. ``templates`` holds the features of each family's
-    templates; the first family is 'unknown' and has none.
+    ``ngrams`` are the hashes of the features, and a feature's ``rarity`` is one over the number of
+    families that use it. ``templates`` holds the features of each family's templates; the first
+    family is 'unknown' and has none.
     """
 
     families: list[str]
     ngrams: list[int]
     weights: np.ndarray
+    rarity: np.ndarray
     templates: list[list[list[int]]]
 
 
@@ -72,24 +76,25 @@ def train_licence_model(
     background = np.zeros((len(prose) + _EXAMPLES_PER_NOTICE, len(ngrams)), bool)
     for number, row in enumerate(prose):
         background[number, row.features] = True
-    true_notices = features[labels > 0].astype(np.float32)
-    background = background[(background @ true_notices.T < true_notices.sum(axis=1) / 2).all(axis=1)]
 
+    rarity = 1 / sum(features[labels == family].any(axis=0) for family in range(len(families)))
+    shares = features * rarity / (features @ rarity)[:, None]
+    background = background[(background @ shares[labels > 0].T < _RECOGNISABLE).all(axis=1)]
     random = np.random.default_rng(seed)
-    weights = _fit(*_examples(features, labels, background[::2], random), len(families))
-    weights = _calibrate(weights, *_examples(features, labels, background[1::2], random))
+    weights = _fit(*_examples(shares, labels, background[::2], random), len(families))
+    weights = _calibrate(weights, *_examples(shares, labels, background[1::2], random))
     by_family = [
         [np.flatnonzero(row).tolist() for row in features[labels == family]]
         for family in range(1, len(families))
     ]
-    return LicenceModel(families, ngrams, weights, [[], *by_family])
+    return LicenceModel(families, ngrams, weights, rarity, [[], *by_family])
 
 
 def licence_paragraphs(docs: DataFrame, model: LicenceModel, min_match: float = 0.6) -> DataFrame:
     """The paragraphs for which the model predicts a family.
 
     A row has ``doc_id``, the number of the ``paragraph`` from 0, the ``family``, its calibrated
-    ``probability``, the share of the closest template's n-grams that it holds as
+    ``probability``, the weighted share of the closest template's n-grams that it holds as
     ``template_match``, and whether that is ``min_match`` or more as ``confirmed``.
     """
     weights = _constant(model.weights[:-1].tolist(), "array<array<double>>")
@@ -100,9 +105,14 @@ def licence_paragraphs(docs: DataFrame, model: LicenceModel, min_match: float =
     )
     top = F.array_max("logits")
     odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
+    rarity = _constant(model.rarity.tolist(), "array<double>")
+
+    def mass(features: Column) -> Column:
+        return F.aggregate(features, F.lit(0.0), lambda total, feature: total + rarity[feature])
+
     matches = F.transform(
         _constant(model.templates, "array<array<array<int>>>")[F.col("best")],
-        lambda template: F.size(F.array_intersect(template, "features")) / F.size(template),
+        lambda template: mass(F.array_intersect(template, "features")) / mass(template),
     )
     return (
         _paragraph_features(docs, model.ngrams)
@@ -174,17 +184,20 @@ def _paragraph_features(docs: DataFrame, ngrams: list[int]) -> DataFrame:
 
 
 def _examples(
-    notices: np.ndarray, labels: np.ndarray, background: np.ndarray, random: np.random.Generator
+    shares: np.ndarray, labels: np.ndarray, background: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Notices that lost some features, half of them amid prose; shreds of them; and plain prose."""
-    copies = np.repeat(notices, _EXAMPLES_PER_NOTICE, axis=0)
+    """Plain prose, and notices that lost random features or their rarest, half of them amid prose.
+
+    ``shares`` has each feature's part in each notice.
+    """
+    copies = np.repeat(shares, _EXAMPLES_PER_NOTICE, axis=0)
+    kept = random.random(copies.shape) > random.random((len(copies), 1)) ** 2
+    kept[::7] &= copies[::7] < copies[::7].max(axis=1, keepdims=True) / 2
     context = background[random.integers(len(background), size=len(copies))]
     context[::2] = False
-    draws = random.random(copies.shape)
-    damaged = copies & (draws > _DROPOUT) | context
-    shreds = (copies & (draws < _DROPOUT) | context)[::3]
-    rows = np.concatenate([damaged, shreds, background])
-    classes = np.pad(np.repeat(labels, _EXAMPLES_PER_NOTICE), (0, len(rows) - len(damaged)))
+    rows = np.concatenate([(copies > 0) & kept | context, background])
+    recognisable = (copies * kept).sum(axis=1) >= _RECOGNISABLE
+    classes = np.pad(np.repeat(labels, _EXAMPLES_PER_NOTICE) * recognisable, (0, len(background)))
     return np.pad(rows, ((0, 0), (0, 1)), constant_values=True).astype(np.float32), classes
 
 
