@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from roomlake.llm.arrays import binary_array, list_array, offsets_of, ragged, text_bytes
 
-_REMEMBERED_PIECES = 2**19
+_REMEMBERED_PIECES = 2**20
 _PIECES_AT_ONCE = 2_000
 
 # The bytes with which no white-space character begins in UTF-8.
@@ -21,9 +21,9 @@ _BEGINS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 class TextEncoder:
     """Encodes batches of texts. The strings of special tokens are ordinary text, and none is added.
 
-    Byte-level BPE never merges across the last space or line break before a visible character.
-    Texts are cut there, and each distinct piece is encoded once and remembered while there is
-    room. Other kinds of tokenizer get the whole texts.
+    Byte-level BPE never merges across the last space or line break before a visible character, nor
+    a letter with punctuation behind it. Texts are cut there, and each distinct piece is encoded
+    once and remembered while there is room. Other kinds of tokenizer get the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -46,6 +46,7 @@ class TextEncoder:
 
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & (data[1:] < ord("0"))
         blanks = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
         is_cut[blanks] = _BEGINS_VISIBLE[data[blanks + 1]]
         is_cut[offsets - 1] = False
@@ -65,7 +66,7 @@ class TextEncoder:
         new = pieces.take(missing)
         portions = (new[at : at + _PIECES_AT_ONCE] for at in range(0, len(new), _PIECES_AT_ONCE))
         ids = pa.concat_arrays([self._known_ids, *map(self._encode_pieces, portions)])
-        if len(self._known) < _REMEMBERED_PIECES and ids.nbytes < 100 * _REMEMBERED_PIECES:
+        if len(self._known) < _REMEMBERED_PIECES and ids.nbytes < 50 * _REMEMBERED_PIECES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
         return ids.take(numbers[:-1])
 
