@@ -2,26 +2,45 @@
 
 ``from_json`` salvages what it can of a broken document and ignores text after its end. Going
 through the variant type instead rejects a body as a whole if its syntax is wrong, while a value
-of the wrong type only leaves its own field null. An object that repeats a key is rejected too.
+of the wrong type only leaves its own field null. Repeated keys need ``session.JOB_SETTINGS``.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
+
+# Spark's parser refuses any longer string, and with it the whole body.
+PARSER_STRING_LIMIT = 20_000_000
+
+# Matches each JSON string in turn and captures as much of it as surely fits that limit.
+_STRING = rf'("(?:[^"\\]|\\u.{{4}}|\\.){{0,{PARSER_STRING_LIMIT // 2}}}+)(?:[^"\\]++|\\.)*+("?)'
+
+_END = f"end_{uuid.uuid4().hex}"
 
 
 def json_values(body: Column, schema: StructType) -> Column:
     """The top-level values of ``body`` read against ``schema``; null if the syntax is wrong.
 
-    The brackets around the body make the parser read it to its very end.
+    The body is wrapped in an object whose last field only a parser that read all of it can reach.
+    In a body too large for the parser's limit, strings are cut so that its other fields survive.
     """
-    bracketed = F.concat(F.lit("["), body, F.lit("]"))
-    return F.try_parse_json(bracketed).try_cast(ArrayType(schema))
+    fitting = F.when(_is_huge(body), F.regexp_replace(body, _STRING, "$1$2")).otherwise(body)
+    wrapped = F.concat(F.lit('{"values":['), fitting, F.lit(f'],"{_END}":true}}'))
+    wrapper = StructType().add("values", ArrayType(schema)).add(_END, BooleanType())
+    return F.try_parse_json(wrapped).try_cast(wrapper)
 
 
-def sole_object(values: Column) -> Column:
+def sole_object(parsed: Column) -> Column:
     """The object in ``json_values`` if the body is exactly one object, else null."""
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    return F.when(parsed[_END] & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+
+
+def is_too_large(body: Column, parsed: Column) -> Column:
+    """Whether ``json_values`` failed on a body whose syntax a streaming parser finds right."""
+    values = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
+    return _is_huge(body) & parsed.isNull() & (values == 2)
 
 
 def json_integer(value: Column) -> Column:
@@ -32,3 +51,7 @@ def json_integer(value: Column) -> Column:
 def has_value(value: Column) -> Column:
     """Whether a variant field is there and isn't JSON's null."""
     return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def _is_huge(body: Column) -> Column:
+    return F.octet_length(body) > PARSER_STRING_LIMIT

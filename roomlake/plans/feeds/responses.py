@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomlake.functions.payloads import json_values, sole_object
+from roomlake.functions.payloads import is_too_large, json_values, sole_object
 from roomlake.operators.rows import evaluate_once, first_per_key, on_all_cores
+from roomlake.session import apply_job_settings
 
 HTTP_OK = 200
 ARRIVAL = ("fetched_at", "response_id")
@@ -15,15 +16,27 @@ ARRIVAL = ("fetched_at", "response_id")
 
 def with_answer(responses: DataFrame, schema: StructType) -> DataFrame:
     """Add ``answer``: the body read against ``schema``, or null unless it is one JSON object."""
-    parsed = evaluate_once(on_all_cores(responses), _values=json_values(F.col("body"), schema))
-    return parsed.withColumn("answer", sole_object(F.col("_values"))).drop("_values")
+    return _parsed(responses, schema).withColumn("answer", sole_object(F.col("answer")))
 
 
 def answers(responses: DataFrame, schema: StructType) -> DataFrame:
-    """The successful calls with their ``answer``."""
-    return with_answer(responses.where(F.col("http_status") == HTTP_OK), schema)
+    """The successful calls with their ``answer``.
+
+    A well-formed body beyond the size of a variant stops the job. Skipping it would make the rooms
+    that it lists look closed.
+    """
+    parsed = F.col("answer")
+    refusal = F.raise_error(F.format_string("response %d is too large to read", "response_id"))
+    answer = F.when(is_too_large(F.col("body"), parsed), refusal).otherwise(sole_object(parsed))
+    successful = responses.where(F.col("http_status") == HTTP_OK)
+    return _parsed(successful, schema).withColumn("answer", answer)
 
 
 def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last fetched row of each key, which also absorbs repeated deliveries."""
     return first_per_key(rows, keys, [F.desc(name) for name in ARRIVAL]).drop(*ARRIVAL)
+
+
+def _parsed(responses: DataFrame, schema: StructType) -> DataFrame:
+    apply_job_settings(responses.sparkSession)
+    return evaluate_once(on_all_cores(responses), answer=json_values(F.col("body"), schema))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomlake.errors import MissingDataError
 from roomlake.schemas import INPUT_TABLES
+from roomlake.session import apply_job_settings
 from roomlake.sources.paths import StoragePath
 
 # Run dates for callers that name none: the last day of the stored tables and the first landed day.
@@ -16,17 +17,40 @@ FIRST_LANDED_DAY = date(2024, 8, 20)
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table against its declared schema."""
+    apply_job_settings(spark)
     return spark.read.schema(INPUT_TABLES[name]).parquet(_location(data_dir, name))
 
 
 def read_newest_day(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows of the greatest run date. A partitioned table's other days aren't opened."""
+    """The rows of the greatest run date."""
+    return on_day(read_input(spark, data_dir, name), newest_day(spark, data_dir, name))
+
+
+def newest_day(
+    spark: SparkSession, data_dir: str, name: str, through: date | None = None
+) -> date | None:
+    """The greatest run date, or that up to a day. A partitioned table's others aren't opened."""
     rows = read_input(spark, data_dir, name)
+    rows = rows.where(F.col("ds") <= through) if through else rows
     for folder in reversed(StoragePath(spark, _location(data_dir, name)).names("ds=")):
-        newest = on_day(rows, date.fromisoformat(folder.removeprefix("ds=")))
-        if not newest.isEmpty():
-            return newest
-    return on_day(rows, rows.agg(F.max("ds")).first()[0])
+        day = date.fromisoformat(folder.removeprefix("ds="))
+        if day <= (through or day) and not on_day(rows, day).isEmpty():
+            return day
+    return rows.agg(F.max("ds")).first()[0]
+
+
+def input_versions(spark: SparkSession, data_dir: str, name: str) -> dict[date, str]:
+    """For each run date, a digest of the files that hold it. A partitioned table is only listed."""
+    location = _location(data_dir, name)
+    if StoragePath(spark, location).names("ds="):
+        rows = spark.read.format("binaryFile").load(location)
+    else:
+        rows = read_input(spark, data_dir, name)
+    if "ds" not in rows.columns:
+        return {}
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    files = rows.select("ds", F.xxhash64(*facts).alias("file")).distinct()
+    return dict(files.groupBy("ds").agg(F.hex(F.bit_xor("file"))).collect())
 
 
 def on_day(rows: DataFrame, day: date | None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from roomlake.schemas import INPUT_TABLES
+from roomlake.session import apply_job_settings
 from roomlake.sources.paths import StoragePath
 
 
@@ -40,6 +41,7 @@ class StreamJob(ABC):
         The job looks for new files at every ``interval``; without one, it stops once it has
         processed those that are there.
         """
+        apply_job_settings(self.spark)
         options = {"recursiveFileLookup": True}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch

@@ -82,8 +82,9 @@ def test_a_body_counts_only_as_one_complete_object(check):
 
     # Deliberately corrupted bodies, made up for the test.
     broken = ['{"n":1', '{"n":1} x', '{"n":1},{"n":2}', '[{"n":1}]', "{'n':1}", '{"n":1,}', ""]
+    broken += ['{"n":1}] <html>cut', '{"n":1}]', '{"n":1}]} x', '{"n":1}],"end":true} x']
     not_integers = ['{"n":"1"}', '{"n":1.0}', '{"n":true}', '{"n":null}', "{}"]
-    good = {'{"n":1}': 1, ' {\n "\\u006e": -7, "extra": [] }\n': -7}
+    good = {'{"n":1}': 1, ' {\n "\\u006e": -7, "extra": [] }\n': -7, '{"n":1,"n":2}': 2}
     check(number, good | dict.fromkeys(broken + not_integers))
 
 
