@@ -2,7 +2,7 @@
 
 import json
 import math
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime, time, timedelta
 from itertools import count
 from pathlib import Path
@@ -11,6 +11,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from roomlake.schemas import INPUT_TABLES, MERGED_LISTING
@@ -170,6 +172,59 @@ def settings(spark, values):
     return stack
 
 
+@contextmanager
+def before_each_action(visit):
+    """Call ``visit`` with every DataFrame just before it is written, checkpointed or collected."""
+
+    def watch(owner, name, frame_of):
+        original = getattr(owner, name)
+
+        def visiting(target, *arguments, **keywords):
+            visit(frame_of(target))
+            return original(target, *arguments, **keywords)
+
+        patch.setattr(owner, name, visiting)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv"):
+            watch(DataFrameWriter, name, lambda writer: writer._df)
+        for name in ("checkpoint", "collect"):
+            watch(DataFrame, name, lambda rows: rows)
+        yield
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans():
+    """The physical plans of all actions in a block, those before a write or checkpoint too."""
+    plans = []
+    with before_each_action(lambda rows: plans.append(plan_of(rows))):
+        yield plans
+
+
+def joined_rows(query):
+    """How many rows all joins and generators make in the checkpoints and the result of a query."""
+
+    def made(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return made(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return made(node.plan())
+        counts = "Join" in kind or kind == "GenerateExec"
+        children = node.children()
+        below = sum(made(children.apply(number)) for number in range(children.size()))
+        return below + (node.metrics().apply("numOutputRows").value() if counts else 0)
+
+    frames = []
+    with before_each_action(frames.append):
+        query().collect()
+    return sum(made(rows._jdf.queryExecution().executedPlan()) for rows in frames)
+
+
 def fail_at(monkeypatch, owner, name, when=lambda *arguments: True):
     """Make a function raise, as if the run had been stopped there."""
     original = getattr(owner, name)

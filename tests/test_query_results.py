@@ -6,7 +6,7 @@ import pytest
 
 from roomlake.catalog import all_queries
 from tests.brute_force import CHAINED, expected_rows
-from tests.support import DEFINITIONS, assert_same_rows, database
+from tests.support import DEFINITIONS, assert_same_rows, before_each_action, database, plan_of
 
 QUERIES = {
     name: query for name, query in all_queries().items() if name in DEFINITIONS or name in CHAINED
@@ -23,7 +23,14 @@ def folders(sample_dir, awkward_dir):
 
 @pytest.fixture(scope="module")
 def answers(request, spark, folders):
-    """The result of each selected case. Small queries mostly wait, so a few run at a time."""
+    """The result of each selected case. Small queries mostly wait, so a few run at a time.
+
+    Every plan on the way to a result is checked, also those that end in a write or a checkpoint.
+    """
+
+    def check_plan(rows):
+        plan = plan_of(rows)
+        assert not [operator for operator in UNSCALABLE if operator in plan]
 
     def answer(name, tables):
         result = QUERIES[name](spark, folders[tables])
@@ -32,8 +39,9 @@ def answers(request, spark, folders):
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(answer, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with before_each_action(check_plan):
+        yield {case: pool.submit(answer, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -43,9 +51,6 @@ def test_query_returns_exactly_the_defined_rows(answers, folders, name, tables):
     assert expected, "the tables should give this query something to return"
     result, rows = answers[name, tables].result()
     assert_same_rows(rows, expected)
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
     if name in DEFINITIONS:
         with database(folders[tables]) as connection:
             assert result.columns == connection.sql(DEFINITIONS.statement(name)).columns
