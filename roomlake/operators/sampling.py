@@ -42,12 +42,20 @@ def with_draws(rows: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def undersample(drawn: DataFrame, label: str, classes: Sequence) -> DataFrame:
-    """As many rows of each class as the smallest one has, with fresh draws for further sampling."""
-    members = [F.col(label) == value for value in classes]
-    sizes = drawn.agg(*map(F.count_if, members)).first()
+def class_sizes(rows: DataFrame, label: str, classes: Sequence) -> list[int]:
+    """The number of rows of each class, none of which may be empty."""
+    sizes = rows.agg(*[F.count_if(F.col(label) == value) for value in classes]).first()
     if absent := [value for value, size in zip(classes, sizes) if not size]:
         raise MissingDataError(f"cannot balance classes: no rows with {label} in {absent}")
+    return list(sizes)
+
+
+def undersample(
+    drawn: DataFrame, label: str, classes: Sequence, sizes: Sequence[int] | None = None
+) -> DataFrame:
+    """As many rows of each class as the smallest one has, with fresh draws for further sampling."""
+    members = [F.col(label) == value for value in classes]
+    sizes = sizes or class_sizes(drawn, label, classes)
     is_kept = F.lit(False)
     for is_member, size in zip(members, sizes):
         if size > min(sizes):
@@ -56,9 +64,14 @@ def undersample(drawn: DataFrame, label: str, classes: Sequence) -> DataFrame:
     return drawn.where(is_kept).withColumn(DRAW, F.xxhash64(DRAW))
 
 
-def split_rows(drawn: DataFrame, test_percent: int) -> DataFrame:
-    """Add ``split``: 'test' for exactly that share of the rows, rounded up, else 'train'."""
-    is_test = _is_among_first(drawn, (drawn.count() * test_percent + 99) // 100)
+def share_of(count: int, percent: int) -> int:
+    """That share of a number of rows, rounded up."""
+    return (count * percent + 99) // 100
+
+
+def split_rows(drawn: DataFrame, test_percent: int, count: int | None = None) -> DataFrame:
+    """Add ``split``: 'test' for exactly that share of the ``count`` rows, else 'train'."""
+    is_test = _is_among_first(drawn, share_of(count or drawn.count(), test_percent))
     return drawn.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
@@ -67,16 +80,21 @@ def fold_of(key: str, folds: int, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(folds))
 
 
-def in_stable_partitions(rows: DataFrame, key: str = DRAW, fits_at_once: int = 1) -> DataFrame:
+def partitions_for_fit(count: int, fits_at_once: int = 1) -> int:
+    """A default that is the same on every cluster: 8 for 10,000 rows and 80 for ten million.
+
+    Each partition adds a fixed cost to every iteration, so their number grows slowly at first.
+    """
+    few = math.ceil(math.cbrt(count / 20) / fits_at_once)
+    return max(few, count // _MOST_ROWS_PER_PARTITION, 1)
+
+
+def in_stable_partitions(rows: DataFrame, partitions: int, key: str = DRAW) -> DataFrame:
     """Lay rows out in partitions and an order that follow from a unique key alone.
 
     Spark ML draws random numbers per partition and row position, so a seed only repeats a fit on
-    such a layout. Each partition adds a fixed cost to every iteration, so their number grows
-    slowly at first: 8 for 10,000 rows and 80 for ten million, shared by the fits that run at once.
+    such a layout.
     """
-    count = rows.count()
-    few = math.ceil(math.cbrt(count / 20) / fits_at_once)
-    partitions = max(few, count // _MOST_ROWS_PER_PARTITION, 1)
     return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 

@@ -16,7 +16,9 @@ from roomlake.session import materialize
 # A room is cheap below this share of what its peers cost, and far too cheap below the second.
 CHEAP_SHARE = 0.7
 FAR_TOO_CHEAP_SHARE = 0.5
-FEWEST_PEERS = 10
+
+# Against a group's own median, the typical cost of the next wider group counts as so many peers.
+WIDER_GROUP_PEERS = 3
 
 # Peers' areas lie within the same step of this factor.
 SIZE_STEP = 1.3
@@ -25,7 +27,8 @@ SIZE_STEP = 1.3
 BAIT_POINTS = 2
 
 _POSTING = ("registration_number", "place", "storey", "area")
-_PEERS = ("peer_district", "size_class", "is_makeshift")
+_PEERS = ("size_class", "is_makeshift", "district")
+_PEER_GROUPS = (_PEERS[:0], _PEERS[:2], _PEERS)
 
 
 def bait_signs(listings: DataFrame, adverts: DataFrame, agents: DataFrame) -> DataFrame:
@@ -94,9 +97,10 @@ def _posting_counts(adverts: DataFrame) -> DataFrame:
 
 
 def _with_typical_cost(rooms: DataFrame) -> DataFrame:
-    """Add the median cost of like rooms in the district, or in the city if those are too few.
+    """Add the median cost of like rooms in the district, drawn towards wider medians.
 
-    Rooftop and basement rooms are cheap for good reasons and are compared among themselves.
+    The fewer the peers, the more the like rooms of the whole city count, and behind those all
+    rooms. Rooftop and basement rooms are cheap for good reasons and are like only each other.
     """
     area, storey = F.col("area"), F.col("storey")
     rooms = rooms.withColumns(
@@ -105,18 +109,21 @@ def _with_typical_cost(rooms: DataFrame) -> DataFrame:
             "is_makeshift": F.coalesce(is_rooftop(storey) | is_basement(storey), F.lit(False)),
         }
     )
-    peers = rooms.where(F.col("size_class").isNotNull() & (F.col("monthly_cost") > 0)).withColumn(
-        "peer_district", F.explode(F.array("district", F.lit(None)))
-    )
-    medians = summarize(
-        peers.select(*_PEERS, "monthly_cost"),
-        _PEERS,
-        [F.count("*").alias("peers")],
-        {"cost": F.col("monthly_cost")},
+    groups = [F.to_json(F.struct(F.lit(len(keys)), *keys)) for keys in _PEER_GROUPS]
+    peers = rooms.where("monthly_cost > 0").withColumn("peer_group", F.explode(F.array(*groups)))
+    medians = broadcast_if_small(
+        summarize(
+            peers.select("peer_group", "monthly_cost"),
+            ["peer_group"],
+            [F.count("*").alias("peers")],
+            {"median": F.col("monthly_cost")},
+        )
     )
-    medians = broadcast_if_small(medians.where(F.col("peers") >= FEWEST_PEERS).drop("peers"))
-    in_district = medians.withColumnsRenamed({"peer_district": "district", "cost": "local_cost"})
-    in_city = medians.where(F.isnull("peer_district")).drop("peer_district")
-    rooms = lookup(rooms, in_district, ["district", *_PEERS[1:]])
-    rooms = lookup(rooms, in_city, _PEERS[1:])
-    return rooms.withColumn("typical_cost", F.coalesce("local_cost", "cost"))
+    median, wider = F.col("median"), F.col("typical_cost")
+    blended = median + (wider - median) * WIDER_GROUP_PEERS / (F.col("peers") + WIDER_GROUP_PEERS)
+    rooms = rooms.withColumn("typical_cost", F.lit(None).cast("double"))
+    for group in groups:
+        rooms = lookup(rooms.withColumn("peer_group", group), medians, ["peer_group"])
+        rooms = rooms.withColumn("typical_cost", F.coalesce(blended, median, wider))
+        rooms = rooms.drop(*medians.columns)
+    return rooms

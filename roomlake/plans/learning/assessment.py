@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomlake.operators.joins import lookup
 from roomlake.operators.rows import literal_rows
-from roomlake.operators.sampling import fold_of
+from roomlake.operators.sampling import fold_of, partitions_for_fit
 from roomlake.plans.learning import forest
 from roomlake.plans.learning.features import NUMERIC_INPUTS
 from roomlake.plans.learning.forest import Confusion, TrainedForest
@@ -46,17 +46,21 @@ def importances(spark: SparkSession, trained: TrainedForest) -> DataFrame:
 
 
 def cross_validate(
-    training: DataFrame, tree_counts: Sequence[int] = TREE_COUNTS, depths: Sequence[int] = DEPTHS
+    training: DataFrame,
+    tree_counts: Sequence[int] = TREE_COUNTS,
+    depths: Sequence[int] = DEPTHS,
+    fit_partitions: int | None = None,
 ) -> DataFrame:
     """The accuracy of every setting over all folds; the best and, among equals, cheapest is chosen.
 
     All rows of a room share a fold, so a repeated label cannot vouch for itself.
     """
     rows = forest.balanced(training).withColumn("fold", fold_of("room_id", FOLDS, forest.SEED))
-    featured = forest.with_features(rows)
+    featured, total = forest.with_features(rows), rows.count()
+    partitions = fit_partitions or partitions_for_fit(total, fits_at_once=FOLDS)
 
     def without(fold: int) -> DataFrame:
-        return forest.training_set(rows.where(F.col("fold") != fold), fits_at_once=FOLDS)
+        return forest.training_set(rows.where(F.col("fold") != fold), partitions=partitions)
 
     others = run_together(rows.sparkSession, [partial(without, fold) for fold in range(FOLDS)])
 
@@ -71,7 +75,7 @@ def cross_validate(
     for (setting, _), count in zip(trials, results):
         correct[setting] += count
 
-    total, best = rows.count(), max(settings, key=correct.get)
+    best = max(settings, key=correct.get)
     report = [(*setting, total, correct[setting] / total, setting == best) for setting in settings]
     return literal_rows(rows.sparkSession, report, _SETTING)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.functions.values import is_finite
-from roomlake.operators.sampling import in_stable_partitions, split_rows, undersample, with_draws
+from roomlake.operators import sampling
 from roomlake.plans.learning.features import FIXED_ENCODING, NUMERIC_INPUTS, Encoding
 from roomlake.session import materialize
 from roomlake.vocabulary import CLOSED, UNCLOSED
@@ -28,7 +28,7 @@ _MISSING = -1.0
 
 def balanced(training: DataFrame) -> DataFrame:
     """Equally many closed and unclosed rows, each with its random draw."""
-    return undersample(with_draws(training, SEED), "status", CLASSES)
+    return sampling.undersample(sampling.with_draws(training, SEED), "status", CLASSES)
 
 
 def with_features(rows: DataFrame, encoding: Encoding = FIXED_ENCODING) -> DataFrame:
@@ -41,21 +41,24 @@ def with_features(rows: DataFrame, encoding: Encoding = FIXED_ENCODING) -> DataF
 
 
 def training_set(
-    drawn: DataFrame, encoding: Encoding = FIXED_ENCODING, fits_at_once: int = 1
+    drawn: DataFrame, encoding: Encoding = FIXED_ENCODING, partitions: int | None = None
 ) -> DataFrame:
     """Features and status, stored so that the same rows always grow the same forest."""
-    featured = with_features(in_stable_partitions(drawn, fits_at_once=fits_at_once), encoding)
+    partitions = partitions or sampling.partitions_for_fit(drawn.count())
+    featured = with_features(sampling.in_stable_partitions(drawn, partitions), encoding)
     both_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
     return materialize(featured.select("features", "status")).withMetadata("status", both_classes)
 
 
-def fit(rows: DataFrame, trees: int = TREES, depth: int = DEPTH) -> RandomForestClassificationModel:
+def fit(
+    rows: DataFrame, trees: int = TREES, depth: int = DEPTH, smallest_leaf: int = SMALLEST_LEAF
+) -> RandomForestClassificationModel:
     """Grow a forest on a ``training_set``."""
     forest = RandomForestClassifier(
         labelCol="status",
         numTrees=trees,
         maxDepth=depth,
-        minInstancesPerNode=SMALLEST_LEAF,
+        minInstancesPerNode=smallest_leaf,
         featureSubsetStrategy="sqrt",
         seed=SEED,
     )
@@ -107,10 +110,21 @@ class TrainedForest:
     test: Confusion
 
 
-def train_and_test(training: DataFrame, encoding: Encoding = FIXED_ENCODING) -> TrainedForest:
-    """Balance and split the rows, fit on the larger side and test on the smaller."""
-    rows = split_rows(balanced(training), TEST_PERCENT)
-    train = training_set(rows.where(F.col("split") == "train"), encoding)
-    model = fit(train)
-    test = Confusion.of(model, with_features(rows.where(F.col("split") == "test"), encoding))
-    return TrainedForest(model, encoding, train.count(), test)
+def train_and_test(
+    training: DataFrame,
+    encoding: Encoding = FIXED_ENCODING,
+    fit_partitions: int | None = None,
+    **shape: int,
+) -> TrainedForest:
+    """Balance and split the rows, ``fit`` a forest of a shape on one side and test on the other."""
+    drawn = sampling.with_draws(training, SEED)
+    sizes = sampling.class_sizes(drawn, "status", CLASSES)
+    count = len(CLASSES) * min(sizes)
+    train_rows = count - sampling.share_of(count, TEST_PERCENT)
+    rows = sampling.undersample(drawn, "status", CLASSES, sizes)
+    rows = sampling.split_rows(rows, TEST_PERCENT, count)
+
+    partitions = fit_partitions or sampling.partitions_for_fit(train_rows)
+    model = fit(training_set(rows.where("split = 'train'"), encoding, partitions), **shape)
+    test = Confusion.of(model, with_features(rows.where("split = 'test'"), encoding))
+    return TrainedForest(model, encoding, train_rows, test)

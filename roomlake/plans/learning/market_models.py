@@ -1,6 +1,6 @@
 """Models of the market itself: the usual cost of a room, and segments of similar rooms."""
 
-import math
+import itertools
 from functools import partial, reduce
 
 from pyspark.ml.clustering import KMeans
@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from roomlake.functions.prices import monthly_cost
 from roomlake.functions.values import is_finite
 from roomlake.operators.rows import no_rows
-from roomlake.operators.sampling import fold_of, in_stable_partitions
+from roomlake.operators.sampling import fold_of, in_stable_partitions, partitions_for_fit
 from roomlake.plans.learning.features import Encoding
 from roomlake.plans.learning.forest import SEED
-from roomlake.schemas import BIGINT, INT, TEXT, record
+from roomlake.schemas import BIGINT, DOUBLE, INT, TEXT, record
 from roomlake.session import materialize, run_together
 from roomlake.vocabulary import DISTRICTS, FLOOR_LEVELS
 
 COST_FOLDS = 3
 SEGMENTS = 8
 
-# Values outside these ranges are typing errors. Such rooms get an estimate but teach nothing.
-PLAUSIBLE_AREA = (5.0, 200.0)
-PLAUSIBLE_COST = (5.0, 1000.0)
+# A room whose log cost is off by such a scale counts half in the next of these fits.
+RESIDUAL_SCALES = (1.0, 0.5, 0.5)
 
 _COST_ENCODING = Encoding({"floor_level": FLOOR_LEVELS, "district": DISTRICTS})
+_ESTIMATED = record(room_id=TEXT, monthly_cost=DOUBLE, estimated_cost=DOUBLE, cost_ratio=DOUBLE)
 _SEGMENTED = record(room_id=TEXT, segment=INT, segment_size=BIGINT)
 
 
@@ -35,35 +35,34 @@ def fair_costs(scoring: DataFrame) -> DataFrame:
     """Each room's monthly cost against an estimate from its size, floor, district and facilities.
 
     The logarithm of the cost is fitted linearly, so every input changes it by a percentage. Each
-    fold of rooms is estimated by a model of the other folds and never by one that saw it.
+    fold of rooms is estimated by a model of all rooms of the other folds. A Cauchy loss keeps
+    absurd prices from pulling at it, and a size scale that flattens out does so for absurd areas.
+    A room that is alone in the table has nothing to be compared with and gets the ratio 1.
     """
-    area, cost = F.col("area"), F.col("monthly_cost")
-    size = F.log(_clamped(area, *PLAUSIBLE_AREA))
-    rooms = _COST_ENCODING.encode(_priced(scoring)).withColumns(
-        {"size": size, "size_squared": size * size}
-    )
+    cost = F.col("monthly_cost")
+    traits = ["area", "facility_count", *_COST_ENCODING.categories]
+    rooms = materialize(_priced(scoring).select("room_id", cost, *traits))
+    finite_area = F.when(is_finite(F.col("area")), F.col("area"))
+    has_several, usual_area = rooms.agg(
+        F.min("room_id") < F.max("room_id"), F.percentile_approx(finite_area, 0.5)
+    ).first()
+    if not has_several:
+        return rooms.select("room_id", cost, cost, F.lit(1.0)).toDF(*_ESTIMATED.names)
+
+    size = F.atan(F.log(F.col("area") / (usual_area or 1.0)))
     inputs = ["size", "size_squared", "facility_count", *_COST_ENCODING.columns]
-    rooms = materialize(
-        VectorAssembler(inputCols=inputs, outputCol="features")
-        .transform(rooms)
-        .select(
-            "room_id",
-            cost,
-            "features",
-            F.log(cost).alias("label"),
-            fold_of("room_id", COST_FOLDS, SEED).alias("fold"),
-            (area.between(*PLAUSIBLE_AREA) & cost.between(*PLAUSIBLE_COST)).alias("teaches"),
-        )
+    rooms = _COST_ENCODING.encode(rooms).withColumns(
+        {"size": size, "size_squared": size * size, "fold": _folds(rooms), "label": F.log(cost)}
     )
-    fits = [partial(_estimate_fold, rooms, fold) for fold in range(COST_FOLDS)]
+    featured = VectorAssembler(inputCols=inputs, outputCol="features").transform(rooms)
+    featured = materialize(featured.select("room_id", cost, "features", "label", "fold"))
+    fits = [partial(_estimate_fold, featured, fold) for fold in range(COST_FOLDS)]
     estimated = reduce(DataFrame.unionByName, run_together(rooms.sparkSession, fits))
-    estimate = _clamped(F.exp("prediction"), *PLAUSIBLE_COST)
-    return estimated.select(
-        "room_id", cost, estimate.alias("estimated_cost"), (cost / estimate).alias("cost_ratio")
-    )
+    estimate = F.exp("prediction")
+    return estimated.select("room_id", cost, estimate, cost / estimate).toDF(*_ESTIMATED.names)
 
 
-def segments(scoring: DataFrame) -> DataFrame:
+def segments(scoring: DataFrame, fit_partitions: int | None = None) -> DataFrame:
     """Group the rooms by k-means on their standardised size, cost and number of facilities."""
     axes = {
         "size": F.log("area"),
@@ -83,7 +82,8 @@ def segments(scoring: DataFrame) -> DataFrame:
         for name, (mean, deviation) in zip(axes, moments)
     ]
     points = rooms.select("room_id", array_to_vector(F.array(*standardised)).alias("features"))
-    points = materialize(in_stable_partitions(points, "room_id"))
+    partitions = fit_partitions or partitions_for_fit(count)
+    points = materialize(in_stable_partitions(points, partitions, "room_id"))
     k_means = KMeans(k=SEGMENTS, predictionCol="segment", maxIter=50, tol=0.005, seed=SEED)
     assigned = k_means.fit(points).transform(points).drop("features")
     # One row per segment.
@@ -96,15 +96,23 @@ def _priced(scoring: DataFrame) -> DataFrame:
     return rooms.where((F.col("area") > 0) & (F.col("monthly_cost") > 0))
 
 
-def _estimate_fold(rooms: DataFrame, fold: int) -> DataFrame:
-    held_out = rooms.where(F.col("fold") == fold)
-    others = rooms.where((F.col("fold") != fold) & F.col("teaches"))
-    if others.isEmpty():
-        middle = sum(map(math.log, PLAUSIBLE_COST)) / 2
-        return held_out.withColumn("prediction", F.lit(middle))
-    # A slight ridge penalty keeps the indicators, which add up to 1, solvable.
-    return LinearRegression(solver="normal", regParam=0.001).fit(others).transform(held_out)
+def _folds(rooms: DataFrame) -> Column:
+    """Random folds, drawn again in the rare case that one of them gets all the rooms."""
+    draws = (fold_of("room_id", COST_FOLDS, seed) for seed in itertools.count(SEED))
+    return next(fold for fold in draws if rooms.agg(F.min(fold) < F.max(fold)).first()[0])
 
 
-def _clamped(value: Column, lowest: float, highest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+def _estimate_fold(rooms: DataFrame, fold: int) -> DataFrame:
+    """Iteratively reweighted least squares, starting from the median cost."""
+    others = rooms.where(F.col("fold") != fold)
+    median = others.agg(F.percentile_approx("label", 0.5)).first()[0]
+    fitted = others.withColumn("prediction", F.lit(median))
+    # A slight ridge penalty keeps the indicators, which add up to 1, solvable.
+    regression = LinearRegression(
+        solver="normal", regParam=1e-4, standardization=False, weightCol="weight"
+    )
+    for scale in RESIDUAL_SCALES:
+        weight = 1 / (1 + ((F.col("label") - F.col("prediction")) / scale) ** 2)
+        model = regression.fit(fitted.withColumn("weight", weight).drop("prediction"))
+        fitted = model.transform(others)
+    return model.transform(rooms.where(F.col("fold") == fold))

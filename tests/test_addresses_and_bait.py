@@ -83,3 +83,13 @@ def test_every_sample_listing_gets_a_verdict_and_few_are_bait(spark, sample_dir)
     served = sql_rows(sample_dir, "publish_serving_listings", "SELECT room_id FROM result")
     assert [row[:1] for row in flags] == sorted(served)
     assert 0 < sum(is_bait for _, is_bait in flags) < 0.1 * len(flags)
+
+
+def test_a_giveaway_rent_is_bait_in_a_small_market_too(spark, data_of):
+    rooms = [*[listing(str(number)) for number in range(7)], listing("bait", rent=1)]
+    rooms.append(listing("only one of its size", rent=1, area=90.0))
+    signs = detect_bait_listings(spark, data_of(a_listings=rooms))
+    assert rows_of(signs.where("cost_ratio < 0.5 AND is_bait"), "room_id") == [
+        "bait",
+        "only one of its size",
+    ]
