@@ -13,8 +13,8 @@ from roomlake.plans.agents.registry import has_agency
 
 PERCENTS = (5, 25, 50, 75, 95, 99)
 
-# A quantile's place is off by at most one in this many values.
-QUANTILE_ACCURACY = 1_000
+# The size of a KLL sketch, which holds real bigint values. A place is off by about 0.1% at most.
+QUANTILE_SKETCH_SIZE = 4_096
 
 # 2^14 registers: about 8 KB per sketch and a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -32,16 +32,18 @@ def price_quantiles(adverts: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("measure"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_bigint(name, QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         for name in ("deposit", "rent")
     ]
-    by_percent = F.map_from_arrays(F.lit(list(PERCENTS)), "estimates")
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit(fractions))
+    by_percent = F.map_from_arrays(F.lit(list(PERCENTS)), estimates)
     return (
         with_subtotals(_with_district(adverts), ["district"])
         .groupBy("district")
         .agg(F.array(*summaries).alias("summaries"))
         .select("district", F.inline("summaries"))
+        .where("value_count > 0")
         .select("*", F.explode(by_percent).alias("percent", "estimate"))
         .select("district", "measure", "percent", "value_count", "estimate")
     )

@@ -95,3 +95,8 @@ def test_heavy_agencies_among_far_more_than_the_sketch_can_count(spark):
     rows = spark.range(0, 150_000, 1, 5).selectExpr(f"{number} AS registration_number")
     counts = Counter(rows_of(rows, "registration_number"))
     assert_heavy(rows_of(estimates.heavy_agencies(rows)), counts)
+
+
+def test_quantiles_keep_prices_that_no_double_can_hold(spark, data_of):
+    folder = data_of(a_listings=[listing("1", deposit=2**53 + 1, rent=None)])
+    assert set(rows_of(queries.approx_price_quantiles(spark, folder), "estimate")) == {2**53 + 1}
