@@ -1,5 +1,6 @@
 """Connected components and partner counts."""
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -9,10 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomlake.operators.joins import lookup
+from roomlake.operators.joins import lookup, salted_join
+from roomlake.operators.rows import first_per_key
 from roomlake.session import materialize
 
-# Members of a larger group are counted by class and never paired one by one.
+# Members are paired one by one in groups up to this size, or up to the root of all memberships.
 SMALL_GROUP = 16
 
 # A task contracts this many Arrow batches at a time: a million links by default.
@@ -52,30 +54,39 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
 
     ``memberships`` has distinct rows of ``group``, ``member`` and ``group_size``. Members without
     a partner get no row. Members of exactly the same large groups form a class and have the same
-    partners through them, so a group of a million members costs a million rows, not their square.
+    partners through them. A class's largest group counts by its size, and only the classes outside
+    that group are listed, so a group of a million members costs a million rows, not their square.
     """
-    small = memberships.where(F.col("group_size") <= SMALL_GROUP).select("group", "member")
-    large = memberships.where(F.col("group_size") > SMALL_GROUP).select("group", "member")
-    partners = _sharing_a_group(small).where(F.col("member") != F.col("partner"))
+    is_small = F.col("group_size") <= max(SMALL_GROUP, math.isqrt(memberships.count()))
+    small, large = memberships.where(is_small), memberships.where(~is_small)
+    partners = _sharing_a_group(small, small, "member", "partner").where("member != partner")
     if large.isEmpty():
         return partners.groupBy("member").agg(F.count("*").alias("partner_count"))
 
     classes = materialize(_classes(large))
-    class_groups = lookup(large, classes, ["member"]).select("group", "class").distinct()
-    linked = materialize(
-        _sharing_a_group(class_groups.toDF("group", "member")).toDF("class", "partner_class")
-    )
+    groups = lookup(large, classes, ["member"]).select("class", "group", "group_size")
+    groups = materialize(groups.distinct())
+    largest = materialize(first_per_key(groups, ["class"], [F.desc("group_size"), "group"]))
+
+    def outside_largest(pairs: DataFrame) -> DataFrame:
+        inside = groups.selectExpr("group", "class AS partner_class")
+        return lookup(lookup(pairs, largest, ["class"]), inside, inside.columns, "left_anti")
+
+    lesser = lookup(groups, largest, ["class", "group"], "left_anti")
+    linked = outside_largest(_sharing_a_group(lesser, groups, "class", "partner_class"))
+    linked = materialize(linked.select("class", "partner_class"))
     sizes = classes.groupBy(F.col("class").alias("partner_class")).count()
     reach = (
-        lookup(linked, sizes, ["partner_class"])
+        largest.selectExpr("class", "group_size - 1 AS count")
+        .union(lookup(linked, sizes, ["partner_class"]).select("class", "count"))
         .groupBy("class")
-        .agg((F.sum("count") - 1).alias("partners"))
+        .agg(F.sum("count").alias("partners"))
     )
     through_large = lookup(classes, reach, ["class"]).select("member", "partners")
 
     partners = lookup(partners, classes, ["member"])
     partners = lookup(partners, classes.toDF("partner", "partner_class"), ["partner"])
-    through_small_only = lookup(partners, linked, ["class", "partner_class"], "left_anti")
+    through_small_only = lookup(outside_largest(partners), linked, linked.columns, "left_anti")
     return (
         through_small_only.select("member", F.lit(1).alias("partners"))
         .unionByName(through_large)
@@ -84,9 +95,9 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_group(memberships: DataFrame) -> DataFrame:
-    others = memberships.withColumnRenamed("member", "partner")
-    return memberships.join(others, "group").select("member", "partner").distinct()
+def _sharing_a_group(rows: DataFrame, others: DataFrame, key: str, other_key: str) -> DataFrame:
+    others = others.select("group", F.col(key).alias(other_key))
+    return salted_join(rows.select("group", key), others, ["group"]).drop("group").distinct()
 
 
 def _classes(memberships: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from roomlake.functions.values import fingerprint
 from roomlake.operators.joins import lookup, never_broadcast
 from roomlake.operators.rows import spread
 from roomlake.plans.agents.registry import AGENT_KEY
+from roomlake.session import materialize
 
 
 def near_matches(listings: DataFrame, registry: DataFrame) -> DataFrame:
@@ -23,12 +24,14 @@ def near_matches(listings: DataFrame, registry: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("listing_count"))
         .join(entries, list(AGENT_KEY), "left_anti")
     )
+    entries = _normalized(entries.where(F.col("agent_name") != ""))
+    unmatched = materialize(_with_counterpart(_normalized(unmatched), entries))
     entry = F.struct(
         F.col("registration_number").alias("registry_number"),
         F.col("agent_name").alias("registry_name"),
     )
     best_per_pattern = (
-        _with_patterns(entries.where(F.col("agent_name") != ""))
+        _with_patterns(_with_counterpart(entries, unmatched))
         .groupBy("pattern")
         .agg(F.min(entry).alias("entry"))
     )
@@ -40,6 +43,23 @@ def near_matches(listings: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _normalized(agents: DataFrame) -> DataFrame:
+    digits = F.regexp_replace("registration_number", "[^0-9]", "")
+    name = F.replace("agent_name", F.lit(" "))
+    columns = {"digits": digits, "name": name, "length": F.length(name)}
+    return agents.withColumns(columns).where(F.col("digits") != "")
+
+
+def _with_counterpart(agents: DataFrame, others: DataFrame) -> DataFrame:
+    """Those agents for whom ``others`` has the same digits and a name of nearly the same length.
+
+    A name's patterns cost the square of its length, which stray long texts thus never get to.
+    """
+    lengths = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")
+    shapes = never_broadcast(others.select("digits", lengths).distinct())
+    return lookup(agents, shapes, ["digits", "length"], "left_semi")
+
+
 def _with_patterns(agents: DataFrame) -> DataFrame:
     """One row per ``pattern``: the name itself, or the name with a wildcard put in or over a place.
 
@@ -48,8 +68,8 @@ def _with_patterns(agents: DataFrame) -> DataFrame:
     name, place = F.col("name"), F.col("place")
 
     def wildcards(width: int) -> Column:
-        places = F.sequence(F.lit(0), F.length(name))
-        fitting = F.filter(places, lambda at: at + width <= F.length(name))
+        places = F.sequence(F.lit(0), "length")
+        fitting = F.filter(places, lambda at: at + width <= F.col("length"))
         return F.transform(fitting, lambda at: spot(at, width))
 
     def spot(at: Column, width: int) -> Column:
@@ -59,13 +79,6 @@ def _with_patterns(agents: DataFrame) -> DataFrame:
     rest = F.coalesce(F.overlay(name, F.lit(""), place + 1, F.col("width")), name)
     return (
         spread(agents, F.xxhash64(*AGENT_KEY))
-        .withColumns(
-            {
-                "digits": F.regexp_replace("registration_number", "[^0-9]", ""),
-                "name": F.replace("agent_name", F.lit(" ")),
-            }
-        )
-        .where(F.col("digits") != "")
         .select("*", F.inline(spots))
         .select(
             *agents.columns,

@@ -4,6 +4,9 @@ Two listings look alike if price and floor are equal, their areas nearly so, and
 together; platform B blurs its positions.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,10 @@ _CLIQUE_CELL = 64
 _SEARCH_CELL = 4 * _CLIQUE_CELL
 _WITNESSES = 8
 
+# Two boxes are compared site by site once that takes no more than this many pairs.
+_PAIRS_IN_FULL = 256
+_AXES = ("x", "y", "z", "area")
+
 _TERMS = ("deposit", "rent", "label")
 _SITE = (*_TERMS, *POSITION, "area")
 
@@ -50,8 +57,8 @@ def clusters(listings: DataFrame) -> DataFrame:
     """Group the listings that look alike, directly or through others, without listing the pairs.
 
     The rooms of one small cell and area band all look alike and form a clique. Two cliques need
-    only one pair between them, which a few witnesses of each nearly always supply. What is left
-    is checked in full, but only between crowded cliques that are still apart and face each other.
+    only one pair between them, which a few witnesses of each nearly always supply. Crowded cliques
+    that are still apart are split into ever smaller boxes until a link or a gap shows.
     """
     listings = materialize(
         listings.select(
@@ -72,7 +79,7 @@ def clusters(listings: DataFrame) -> DataFrame:
     if crowded.isEmpty():
         cliques = cliques.withColumn("cluster_id", F.col("part"))
     else:
-        missed = _links_between_crowds(materialize(lookup(sites, crowded, ["clique"], "inner")))
+        missed = _links_between_crowds(lookup(sites, crowded, ["clique"], "inner"))
         cliques = with_component(cliques, "part", missed, "cluster_id")
 
     assigned = lookup(members, cliques, ["clique"]).select("room_id", "cluster_id")
@@ -123,25 +130,75 @@ def _in_cliques(rooms: DataFrame) -> DataFrame:
 def _links_between_crowds(sites: DataFrame) -> DataFrame:
     """The pairs of ``part`` values that sites of crowded cliques connect.
 
-    A site takes part only towards the cliques of other parts whose bounding box it could reach.
+    Only boxes are paired. Two whose gap is too wide are dropped, one linked site of each settles
+    their parts for good, and the others are halved along every axis until they are small.
     """
-    extents = dict(zip(("north", "east"), geo.map_metres()), size=F.col("area"))
-    boxes = sites.groupBy(
-        *_TERMS,
-        spatial.cell_of(_SEARCH_CELL).alias("cell"),
-        F.col("clique").alias("other"),
-        F.col("part").alias("other_part"),
-    ).agg(*[F.array(F.min(value), F.max(value)).alias(name) for name, value in extents.items()])
-    gap = {
-        name: F.greatest(F.col(name)[0] - value, value - F.col(name)[1], F.lit(0.0))
-        for name, value in extents.items()
-    }
-    facing = materialize(
-        lookup(spatial.as_probes(sites, RADIUS, _SEARCH_CELL), boxes, [*_TERMS, "cell"], "inner")
-        .where(F.col("part") != F.col("other_part"))
-        .where((F.hypot(gap["north"], gap["east"]) <= RADIUS + 1) & (gap["size"] <= AREA_TOLERANCE))
-        .select("clique", "other", "part", *_SITE)
+    sites = sites.withColumns({"box": F.array("clique"), **geo.unit_vector()})
+    sites = materialize(sites.select("box", "part", *_TERMS, *POSITION, *_AXES))
+    parts, links = ["part", "other_part"], []
+    boxes = _boxes(sites)
+    pairs = _neighbouring(boxes)
+    while True:
+        pairs = materialize(pairs.where("part < other_part").where(_within_limits(_box_gap)))
+        is_small = F.col("sites") * F.col("other_sites") <= _PAIRS_IN_FULL
+        points = sites.select("box", F.struct(*_AXES).alias("site"))
+        in_full = lookup(pairs.where(is_small).drop("site", "other_site"), points, ["box"])
+        in_full = lookup(in_full, _as_other(points), ["other_box"])
+        linked = [rows.where(_within_limits(_site_gap)).select(parts) for rows in (pairs, in_full)]
+        links.append(materialize(reduce(DataFrame.union, linked).distinct()))
+
+        pairs = lookup(pairs.where(~is_small), links[-1], parts, "left_anti")
+        pairs = materialize(pairs.selectExpr("box AS parent", "other_box AS other_parent"))
+        if pairs.isEmpty():
+            return reduce(DataFrame.union, links)
+        wanted = pairs.select(F.explode(F.array(*pairs.columns)).alias("box")).distinct()
+        sites = _halved(sites, lookup(boxes, wanted, ["box"], "left_semi"))
+        boxes = _boxes(sites)
+        pairs = lookup(lookup(pairs, boxes, ["parent"]), _as_other(boxes), ["other_parent"])
+
+
+def _boxes(sites: DataFrame) -> DataFrame:
+    """The bounds of each box, its number of ``sites`` and one ``site`` with its position."""
+    boxes = sites.groupBy("box", "part", *_TERMS).agg(
+        F.count("*").alias("sites"),
+        F.min(F.struct(*_AXES, *POSITION)).alias("site"),
+        F.struct(*[F.min(axis).alias(axis) for axis in _AXES]).alias("low"),
+        F.struct(*[F.max(axis).alias(axis) for axis in _AXES]).alias("high"),
     )
-    one_way = facing.where(F.col("clique") < F.col("other"))
-    way_back = facing.toDF("other", "clique", "other_part", *_SITE)
-    return _look_alike(one_way, way_back, "clique", "other").select("part", "other_part")
+    return materialize(boxes.withColumn("parent", F.slice("box", 1, F.size("box") - 1)))
+
+
+def _neighbouring(cliques: DataFrame) -> DataFrame:
+    """Pair the boxes of whole cliques that are near. Each is less than RADIUS across."""
+    cliques = cliques.withColumns({name: F.col("site")[name] for name in POSITION})
+    band = F.floor(F.col("site.area") / AREA_TOLERANCE)
+    bands = F.explode(F.array(*[F.try_add(band, F.lit(step)) for step in (-1, 0, 1)]))
+    probes = spatial.as_probes(cliques, 3 * RADIUS, _SEARCH_CELL).withColumn("band", bands)
+    keys = [*_TERMS, "cell", "band"]
+    targets = cliques.withColumns({"cell": spatial.cell_of(_SEARCH_CELL), "band": band})
+    return probes.join(_as_other(targets, *keys), keys)
+
+
+def _halved(sites: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The sites of the given boxes, each in the corner of its box that it lies in."""
+    sides = [F.expr(f"IF({axis} > (low.{axis} + high.{axis}) / 2, '1', '0')") for axis in _AXES]
+    placed = lookup(sites, boxes.select("box", "low", "high"), ["box"], "inner")
+    placed = placed.withColumn("box", F.array_append("box", F.concat(*sides)))
+    return materialize(placed.drop("low", "high"))
+
+
+def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
+    return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
+
+
+def _box_gap(axis: str) -> Column:
+    return F.expr(f"greatest(low.{axis} - other_high.{axis}, other_low.{axis} - high.{axis}, 0)")
+
+
+def _site_gap(axis: str) -> Column:
+    return F.abs(F.col("site")[axis] - F.col("other_site")[axis])
+
+
+def _within_limits(gap: Callable[[str], Column]) -> Column:
+    x, y, z, area = map(gap, _AXES)
+    return (x * x + y * y + z * z < geo.chord_limit(F.lit(RADIUS))) & (area <= AREA_TOLERANCE)

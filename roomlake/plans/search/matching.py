@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.functions.prices import monthly_cost
-from roomlake.operators.joins import join_hint, lookup
+from roomlake.operators.joins import join_hint, lookup, salted_join
 from roomlake.operators.ranking import with_running_total
 from roomlake.operators.rows import top_per_key
 from roomlake.plans.search.scores import best_first, scored_rooms
@@ -37,13 +37,28 @@ _COVERING_NODES = """transform(
 
 def match_counts(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """How many rooms match each request, and the lowest monthly cost among them."""
-    asked = materialize(wishes_of(requests).distinct())
-    answered = lookup(asked, _outcomes(asked, _offers(listings, asked)), WISH)
-    return answered.select(
-        "request_id",
-        F.coalesce("match_count", F.lit(0)).alias("match_count"),
-        "lowest_monthly_cost",
-    )
+    return answered(requests, listings).select("request_id", "match_count", "lowest_monthly_cost")
+
+
+def answered(requests: DataFrame, listings: DataFrame, *keep: str) -> DataFrame:
+    """Each distinct request's wishes and ``keep`` columns, with those of ``match_counts``."""
+    asked = materialize(wishes_of(requests, *keep).distinct())
+    outcomes = lookup(asked, _outcomes(asked, _offers(listings, asked)), WISH)
+    return outcomes.fillna(0, ["match_count"])
+
+
+def matching_pairs(asked: DataFrame, rooms: DataFrame, *keys: str) -> DataFrame:
+    """Every search with each room that fits it and has the same ``keys``.
+
+    Word, budget and traits are all part of the join key, so no pair is made only to be rejected.
+    """
+    asked = materialize(asked)
+    rooms = _with_asked_word(rooms, asked)
+    tree, node = _BudgetTree(asked, rooms), [*_NODE, *keys]
+    filed = materialize(tree.file(rooms))
+    offered = filed.select(*node, "traits").distinct()
+    wishes = lookup(tree.cover(asked, *keys), offered, node, "inner").where(meets_needs())
+    return salted_join(lookup(asked, wishes, [*WISH, *keys], "inner"), filed, [*node, "traits"])
 
 
 def recommendations(requests: DataFrame, listings: DataFrame, count: int = 10) -> DataFrame:
@@ -114,9 +129,9 @@ class _BudgetTree:
         """Repeat each offer for every pair of nodes that holds its prices."""
         return self._with_nodes(offers, "", "holding")
 
-    def cover(self, asked: DataFrame) -> DataFrame:
+    def cover(self, asked: DataFrame, *keys: str) -> DataFrame:
         """Repeat each distinct wish for the pairs of nodes that make up its budget."""
-        return self._with_nodes(asked.select(*WISH).distinct(), "max_", "covering")
+        return self._with_nodes(asked.select(*WISH, *keys).distinct(), "max_", "covering")
 
     def _with_nodes(self, rows: DataFrame, prefix: str, role: str) -> DataFrame:
         for price in _PRICES:
