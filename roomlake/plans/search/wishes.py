@@ -58,9 +58,5 @@ def meets_needs() -> Column:
     return F.col("traits").bitwiseAND(F.col("needs")) == F.col("needs")
 
 
-def within_budget() -> Column:
-    return (F.col("deposit") <= F.col("max_deposit")) & (F.col("rent") <= F.col("max_rent"))
-
-
 def _mask(conditions: list[Column]) -> Column:
     return sum(F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))

@@ -5,12 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlake.operators.joins import lookup
 from roomlake.plans.feeds import platform_a
 from roomlake.plans.feeds.responses import ARRIVAL, HTTP_OK
 from roomlake.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, record
 from roomlake.streaming.job import StreamJob, source
-from roomlake.streaming.stores import DayLog, UpsertTable
+from roomlake.streaming.stores import UpsertTable
 
 HTTP_TOO_MANY_REQUESTS = 429
 HEALTH_WINDOW = "10 minutes"
@@ -22,7 +21,6 @@ _CURRENT_DETAIL = record(
 _HEALTH = record(
     source=TEXT, window_start=TIME, call_count=BIGINT, failed_count=BIGINT, throttled_count=BIGINT
 )
-_SIGHTING = record(ds=DATE, room_id=TEXT, fetched_at=TIME, is_detail=BOOLEAN)
 _DELAY = record(ds=DATE, room_id=TEXT, listed_at=TIME, detail_at=TIME, overdue=BOOLEAN)
 _CALL = ("response_id", "ds", "fetched_at", "http_status")
 _ROOM_DAY = ("ds", "room_id")
@@ -53,40 +51,31 @@ class CurrentDetails(StreamJob):
 class CrawlHealth(StreamJob):
     """Calls, failures and throttling per source and ten-minute window.
 
-    By default a response counts however late it comes, so Spark remembers every response id. For
-    an endless run, a ``lateness`` such as '7 days' lets it forget older ones and their windows.
+    A response counts however late it comes, so Spark's state holds every response id.
     """
 
     sources = source("a_item_responses", *_CALL) | source("b_room_responses", *_CALL)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lateness = lateness
         self._windows = UpsertTable(self.folder / "windows", _HEALTH, ["source", "window_start"])
 
     def plan(self, *responses: DataFrame) -> DataFrame:
-        # Watermarks need an instant, so the local time is carried as if it were one in UTC.
-        epoch = F.lit("1970-01-01").cast(TIME)
-        at = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, "fetched_at")).alias("at")
         tagged = [
-            rows.select(F.lit(name).alias("source"), "response_id", "http_status", at)
-            for name, rows in zip(self.sources, responses)
+            rows.withColumn("source", F.lit(name)) for name, rows in zip(self.sources, responses)
         ]
-        calls = reduce(DataFrame.unionByName, tagged)
-        if self._lateness:
-            calls = calls.withWatermark("at", self._lateness)
         status = F.col("http_status")
-        local_start = F.timestamp_add("SECOND", F.unix_seconds("window.start"), epoch)
         return (
-            calls.dropDuplicates(["source", "response_id", "at"])
-            .groupBy("source", F.window("at", HEALTH_WINDOW))
+            reduce(DataFrame.unionByName, tagged)
+            .dropDuplicates(["source", "response_id"])
+            .groupBy("source", F.window("fetched_at", HEALTH_WINDOW))
             .agg(
                 F.count("*").alias("call_count"),
                 F.count_if(~status.eqNullSafe(HTTP_OK)).alias("failed_count"),
                 F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("throttled_count"),
             )
-            .withColumn("window_start", local_start)
+            .withColumn("window_start", F.col("window.start"))
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -100,48 +89,33 @@ class DetailDelays(StreamJob):
     """Whether each listed room's details came within four hours of its first listing that day.
 
     A late list can move that first listing back and a late detail can fill the gap, so no verdict
-    is ever final, which a stream-to-stream join would require. Sightings are logged by day
-    instead, and each batch works out again the rooms that it mentions.
+    is ever final, which a stream-to-stream join would require. Instead Spark's state holds one row
+    per room and day, with its first listing and the times of its details, and each batch works out
+    again the rooms that it mentions.
     """
 
     sources = source("a_cell_responses") | source("a_item_responses")
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._sightings = DayLog(self.folder / "sightings", _SIGHTING)
         self._delays = UpsertTable(self.folder / "delays", _DELAY, _ROOM_DAY)
 
     def plan(self, cell_responses: DataFrame, item_responses: DataFrame) -> DataFrame:
-        def sightings(rows: DataFrame, is_detail: bool) -> DataFrame:
-            return rows.withColumn("is_detail", F.lit(is_detail)).select(_SIGHTING.names)
-
         listed = platform_a.list_entries(cell_responses)
         details = platform_a.item_answers(item_responses, platform_a.ITEM_ID_BODY)
-        return sightings(listed, False).union(sightings(details, True))
+        in_time = f"at -> at BETWEEN listed_at AND listed_at + INTERVAL {DETAIL_DEADLINE}"
+        return (
+            listed.selectExpr(*_ROOM_DAY, "fetched_at AS listed_at")
+            .unionByName(details.select(*_ROOM_DAY, "fetched_at"), allowMissingColumns=True)
+            .groupBy(*_ROOM_DAY)
+            .agg(F.min("listed_at").alias("listed_at"), F.collect_set("fetched_at").alias("times"))
+            .withColumn("detail_at", F.expr(f"array_min(filter(times, {in_time}))"))
+            .withColumn("overdue", F.isnull("detail_at"))
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._sightings.append(batch.distinct(), batch_id)
-        mentioned = self._sightings.read(days, range(batch_id, batch_id + 1))
-        rooms = mentioned.select(*_ROOM_DAY).distinct()
-        sightings = lookup(self._sightings.read(days), rooms, _ROOM_DAY, "left_semi")
-        self._delays.upsert(_delays(sightings), batch_id)
+        self._delays.upsert(batch.where(F.col("listed_at").isNotNull()), batch_id)
 
     def result(self) -> DataFrame:
         return self._delays.read()
-
-
-def _delays(sightings: DataFrame) -> DataFrame:
-    listed = (
-        sightings.where("NOT is_detail")
-        .groupBy(*_ROOM_DAY)
-        .agg(F.min("fetched_at").alias("listed_at"))
-    )
-    in_time = F.expr(
-        f"is_detail AND fetched_at BETWEEN listed_at AND listed_at + INTERVAL {DETAIL_DEADLINE}"
-    )
-    return (
-        lookup(sightings, listed, _ROOM_DAY, "inner")
-        .groupBy(*_ROOM_DAY, "listed_at")
-        .agg(F.min(F.when(in_time, F.col("fetched_at"))).alias("detail_at"))
-        .withColumn("overdue", F.isnull("detail_at"))
-    )

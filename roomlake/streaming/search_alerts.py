@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlake.functions.addresses import without_commas
-from roomlake.operators.joins import salted_join
+from roomlake.operators.rows import nan_to_null, no_rows
 from roomlake.plans.history.snapshots import compared_columns, end_rows
-from roomlake.plans.search.wishes import by_word, meets_needs, wishes_of, with_traits, within_budget
+from roomlake.plans.search.matching import matching_pairs
+from roomlake.plans.search.wishes import by_word, wishes_of, with_traits
 from roomlake.schemas import BIGINT, DATE, INT, TEXT, record
 from roomlake.session import materialize
 from roomlake.sources.inputs import days_of
@@ -35,14 +36,16 @@ _SEARCH = record(
 class SearchAlerts(SnapshotJob):
     """Tells visitors about rooms that first appear within a week of a search that they fit.
 
-    Of the snapshots, only each room's rows of its first day are logged. A step matches its newly
-    complete days with all searches of the week before them, and its new searches with the days
-    that were complete already. A late search thus gets all its alerts, and no pair is met twice.
+    Spark's state holds each room's row of its first day, and only those of days that are still open
+    are logged. A step matches its newly complete days with all searches of the week before them,
+    and its new searches with the days that were complete already. A late search thus gets all its
+    alerts, and no pair is met twice.
     """
 
     sources = source("search_requests") | source(
         "b_snapshots", *compared_columns(FACILITY_COUNTS), "ds"
     )
+    output_mode = "update"
     logged = sources["b_snapshots"]
     announced = record(
         request_id=BIGINT, room_id=TEXT, visitor_id=BIGINT, ds=DATE, deposit=BIGINT, rent=BIGINT
@@ -55,19 +58,21 @@ class SearchAlerts(SnapshotJob):
     def plan(self, requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         dated = requests.withColumn("ds", F.col("requested_at").cast(DATE))
         searches = wishes_of(dated.where(F.col("visitor_id").isNotNull()), "visitor_id", "ds")
-        return searches.unionByName(snapshots, allowMissingColumns=True)
+        nulls_last = [part for name in self.logged.names for part in (F.isnull(name), F.col(name))]
+        first = F.min(F.struct(F.col("ds").alias("first_ds"), *nulls_last)).alias("first")
+        rooms = nan_to_null(snapshots).groupBy("room_id").agg(first, F.max("ds").alias("last_ds"))
+        rooms = rooms.select(*[f"first.{name}" for name in self.logged.names], "last_ds")
+        return searches.unionByName(rooms, allowMissingColumns=True)
 
     def log_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_search = F.col("request_id").isNotNull()
-        searches_and_days = materialize(batch.select(_SEARCH.names).distinct())
-        self._searches.append(searches_and_days.where(is_search), batch_id)
-
-        known = self.log.read(self.log.days(), range(batch_id))
-        first_days = known.groupBy("room_id").agg(F.min("ds").alias("first_ds"))
-        rooms = end_rows(batch.where(~is_search), F.asc("ds"), FACILITY_COUNTS)
-        new = rooms.join(first_days, "room_id", "left").where("ds = coalesce(first_ds, ds)")
-        self.log.append(new, batch_id)
-        self.log.note_days(days_of(searches_and_days.where(~is_search)))
+        batch, is_search = materialize(batch), F.col("request_id").isNotNull()
+        self._searches.append(batch.where(is_search).select(_SEARCH.names).distinct(), batch_id)
+        rooms = batch.where(~is_search)
+        days = days_of(rooms.selectExpr("explode(array(ds, last_ds)) AS ds"))
+        complete_through = self.progress().day
+        is_open = F.col("ds").isin([day for day in days if day > complete_through])
+        self.log.append(rooms.where(is_open), batch_id)
+        self.log.note_days(days)
 
     def announce(self, done: Progress, reached: Progress) -> DataFrame:
         completed = self.completed_days(done, reached)
@@ -78,10 +83,11 @@ class SearchAlerts(SnapshotJob):
         known = self._searches.read(days, range(batches.start))
         late = self._searches.read(days, batches).join(known, "request_id", "left_anti")
         missed = [day for day in _shifted(days, ALERT_DAYS) if day <= done.day]
+        if not completed and not missed:
+            return no_rows(self.spark, self.announced)
 
         watching = _watching(waiting, completed).unionByName(_watching(late, missed))
-        pairs = salted_join(watching, self._new_rooms(completed + missed), ["word", "ds"])
-        return pairs.where(within_budget() & meets_needs())
+        return matching_pairs(watching, self._new_rooms(completed + missed), "ds")
 
     def _new_rooms(self, days: Iterable[date]) -> DataFrame:
         """The rooms that first appeared on some days, by the words of their address."""
@@ -89,7 +95,7 @@ class SearchAlerts(SnapshotJob):
         logged = self.log.read(set(days) & set(self.log.days()[1:]))
         rooms = with_traits(end_rows(logged, F.asc("ds"), FACILITY_COUNTS))
         rooms = by_word(rooms.withColumn("address", without_commas(F.col("address"))))
-        return materialize(rooms.select("room_id", "ds", "word", "deposit", "rent", "traits"))
+        return rooms.select("room_id", "ds", "word", "deposit", "rent", "traits")
 
 
 def _watching(searches: DataFrame, days: list[date]) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql.types import DecimalType, StructType
 from roomlake.functions.prices import exact_cost, monthly_cost
 from roomlake.plans.history.snapshots import Calendar, room_timeline
 from roomlake.schemas import BIGINT, DATE, DOUBLE, TEXT, record
+from roomlake.session import materialize
 from roomlake.sources.tables import Parts
 from roomlake.streaming.job import StreamJob, source
-from roomlake.streaming.stores import DayLog, batch_key
+from roomlake.streaming.stores import DayLog
 
 
 class Progress(NamedTuple):
@@ -26,16 +27,6 @@ class Progress(NamedTuple):
     day: date = date.min
     batch_id: int = -1
 
-    @classmethod
-    def from_key(cls, key: str | None) -> "Progress":
-        if key is None:
-            return cls()
-        day, _, batch_id = key.partition("_")
-        return cls(date.fromisoformat(day), int(batch_id))
-
-    def key(self) -> str:
-        return f"{self.day}_{batch_key(self.batch_id)}"
-
 
 class SnapshotJob(StreamJob):
     """Logs every batch by day and announces what follows from the days that it completes.
@@ -50,7 +41,7 @@ class SnapshotJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.log = DayLog(self.folder / "days", self.logged)
-        self._announcements = Parts(self.folder / "announcements", "through")
+        self._announcements = DayLog(self.folder / "announcements", self.announced)
 
     @abstractmethod
     def log_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,31 +52,31 @@ class SnapshotJob(StreamJob):
         """The announcements that lie between two points of progress, if there can be any."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        done = self._progress()
+        done = self.progress()
         if batch_id > done.batch_id:
             self.log_batch(batch, batch_id)
             complete = [day - timedelta(days=1) for day in self.log.days()[-1:]]
             self._advance(done, Progress(max([done.day, *complete]), batch_id))
+        else:
+            # Spark commits the state of a repeated batch only if the batch is read.
+            batch.write.format("noop").mode("append").save()
 
     def finish(self) -> None:
-        done = self._progress()
+        done = self.progress()
         self._advance(done, done._replace(day=max([done.day, *self.log.days()])))
 
     def result(self) -> DataFrame:
-        return self.announcements()
-
-    def announcements(self) -> DataFrame:
-        return self._announcements.read(self.announced)
+        return self._announcements.read(self._announcements.days())
 
     def completed_days(self, done: Progress, reached: Progress) -> list[date]:
         return [day for day in self.log.days() if done.day < day <= reached.day]
 
-    def _progress(self) -> Progress:
-        return Progress.from_key(self._announcements.last_key())
+    def progress(self) -> Progress:
+        return Progress(*self._announcements.last_entry() or ())
 
     def _advance(self, done: Progress, reached: Progress) -> None:
         if reached != done and (rows := self.announce(done, reached)) is not None:
-            self._announcements[reached.key()].replace(rows.select(self.announced.names))
+            self._announcements.put(rows, *reached)
 
 
 class ClosedRooms(SnapshotJob):
@@ -119,14 +110,17 @@ class ClosedRooms(SnapshotJob):
 class PriceDrops(SnapshotJob):
     """Raises an alert when a room's monthly cost falls below all that it has asked before.
 
-    Every record low is kept, a room's first cost included. The alerts are those that beat an
-    earlier one, and the same rows tell later days what there is to beat.
+    What there is to beat is kept as one row per room, its low, and is renewed once a day.
     """
 
     _COST = record(exact=DecimalType(38, 0), monthly=DOUBLE)
     sources = source("b_snapshots", "room_id", "ds", "deposit", "rent")
     logged = record(room_id=TEXT, ds=DATE, cost=_COST)
-    announced = record(room_id=TEXT, ds=DATE, cost=_COST, previous_low=DOUBLE)
+    announced = record(room_id=TEXT, ds=DATE, monthly_cost=DOUBLE, previous_low=DOUBLE)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._lows = Parts(self.folder / "lows")
 
     def plan(self, snapshots: DataFrame) -> DataFrame:
         cost = F.struct(exact_cost(), monthly_cost()).cast(self._COST)
@@ -138,19 +132,20 @@ class PriceDrops(SnapshotJob):
     def announce(self, done: Progress, reached: Progress) -> DataFrame | None:
         if not (completed := self.completed_days(done, reached)):
             return None
-        costs = self.log.read(completed).unionByName(self.announcements().drop("previous_low"))
+        known = self._lows.read(self.logged, [self._lows.last_key(before=completed[0])])
         earlier = room_timeline().rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            _lowest_per_day(costs, "cost")
+        records = materialize(
+            _lowest_per_day(self.log.read(completed), "cost")
+            .unionByName(known)
             .withColumn("low", F.min("cost").over(earlier))
-            .where(F.col("ds") >= completed[0])
             .where("low IS NULL OR cost.exact < low.exact")
-            .withColumn("previous_low", F.col("low.monthly"))
+            .withColumn("beaten_on", F.lead("ds").over(room_timeline()))
+        )
+        lows = records.where("beaten_on IS NULL").select(self.logged.names)
+        self._lows[completed[-1]].replace(lows)
+        return records.where("low IS NOT NULL").selectExpr(
+            "room_id", "ds", "cost.monthly AS monthly_cost", "low.monthly AS previous_low"
         )
-
-    def result(self) -> DataFrame:
-        alerts = self.announcements().where(F.col("previous_low").isNotNull())
-        return alerts.selectExpr("room_id", "ds", "cost.monthly AS monthly_cost", "previous_low")
 
 
 def _lowest_per_day(rows: DataFrame, column: str) -> DataFrame:

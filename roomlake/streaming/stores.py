@@ -12,8 +12,6 @@ from roomlake.schemas import BIGINT
 from roomlake.sources.paths import StoragePath
 from roomlake.sources.tables import Parts, read_tables, replace_by_day
 
-_WHOLE_TABLE = "-whole"
-
 
 def batch_key(batch_id: int) -> str:
     """A batch id as text that sorts like the number."""
@@ -23,8 +21,10 @@ def batch_key(batch_id: int) -> str:
 class UpsertTable:
     """A keyed table to which each batch writes only the rows it changes.
 
-    Readers take every key's row from the newest batch. After ``fold_after`` such writes, one
-    writes the whole table instead, which bounds what a reader has to merge.
+    Readers take every key's row from the newest batch. Every ``fold_after``-th batch folds those
+    since the last fold into its own part, every ``fold_after``-th fold does so with the folds, and
+    so on. A row is thus rewritten only a few times in all, and which parts are in force follows
+    from a batch's number without listing any. Batches must be numbered 0, 1, 2, as Spark does.
     """
 
     def __init__(
@@ -37,25 +37,30 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows; a batch has at most one per key."""
-        key = batch_key(batch_id)
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)).select(self._stored.names)
-        earlier = self._since_last_fold([part for part in self._parts.keys() if part < key])
-        if len(earlier) >= self._fold_after:
-            rows = self._newest(rows.unionByName(self._parts.read(self._stored, earlier)))
-            key += _WHOLE_TABLE
-        self._parts[key].replace(rows)
+        if (first := self._first_in(batch_id)) < batch_id:
+            rows = self._newest(rows.unionByName(self._rows(first, batch_id - 1)))
+        self._parts[batch_key(batch_id)].replace(rows)
 
     def read(self) -> DataFrame:
-        parts = self._since_last_fold(self._parts.keys())
-        return self._newest(self._parts.read(self._stored, parts)).drop("batch_id")
+        return self._newest(self._rows(0, int(self._parts.last_key() or -1))).drop("batch_id")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._keys, [F.desc("batch_id")])
 
-    @staticmethod
-    def _since_last_fold(parts: list[str]) -> list[str]:
-        folds = [place for place, part in enumerate(parts) if part.endswith(_WHOLE_TABLE)]
-        return parts[max(folds, default=0) :]
+    def _first_in(self, batch_id: int) -> int:
+        """The earliest batch whose rows a batch's part holds."""
+        span = 1
+        while (batch_id + 1) % (span * self._fold_after) == 0:
+            span *= self._fold_after
+        return batch_id + 1 - span
+
+    def _rows(self, first: int, last: int) -> DataFrame:
+        keys = []
+        while last >= first:
+            keys.append(batch_key(last))
+            last = self._first_in(last) - 1
+        return self._parts.read(self._stored, keys)
 
 
 class DayLog:
@@ -70,6 +75,17 @@ class DayLog:
         rows = rows.select(self._schema.names)
         return replace_by_day(rows, self._path, lambda day: self._day(day)[batch_key(batch_id)])
 
+    def put(self, rows: DataFrame, day: date, batch_id: int) -> None:
+        """Store a batch under one day, whatever the days of its rows."""
+        self._day(day)[batch_key(batch_id)].replace(rows.select(self._schema.names))
+
+    def last_entry(self) -> tuple[date, int] | None:
+        """The newest day that has a stored batch, with its last one."""
+        for day in reversed(self.days()):
+            if key := self._day(day).last_key():
+                return day, int(key)
+        return None
+
     def note_days(self, days: Iterable[date]) -> None:
         """Record that days have been seen, even if none of their rows is kept."""
         for day in days:

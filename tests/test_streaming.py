@@ -16,6 +16,7 @@ from roomlake.streaming.stores import UpsertTable
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    before_each_action,
     day,
     fail_at,
     listing,
@@ -30,9 +31,9 @@ DELIVERIES = 4
 class Landing:
     """A landing folder, and a job that is made anew on its checkpoint for every run."""
 
-    def __init__(self, spark, folder, kind, **options):
+    def __init__(self, spark, folder, kind):
         self.folder = folder
-        self.job = lambda: kind(spark, str(folder / "job"), **options)
+        self.job = lambda: kind(spark, str(folder / "job"))
         for name in kind.sources:
             (folder / name).mkdir()
 
@@ -112,13 +113,12 @@ def test_nothing_is_announced_for_a_day_that_may_still_grow(spark, tmp_path):
     assert rows_of(landing.job().result()) == [("gone", day(1), day(4), 50)]
 
 
-@pytest.mark.parametrize(("lateness", "counts"), [(None, [1, 1, 2]), ("1 hour", [1, 1, 1])])
-def test_crawl_health_forgets_only_when_told_to(spark, tmp_path, lateness, counts):
-    landing = Landing(spark, tmp_path, CrawlHealth, lateness=lateness)
-    for minutes in ([0, 600], [700], [5]):
+def test_crawl_health_counts_a_response_however_late(spark, tmp_path):
+    landing = Landing(spark, tmp_path, CrawlHealth)
+    for minutes in ([0, 600], [700_000], [5]):
         landing.land("a_item_responses", [response("", minute=minute) for minute in minutes])
         landing.run()
-    assert rows_of(landing.job().result(), "call_count") == counts
+    assert rows_of(landing.job().result(), "call_count") == [1, 1, 2]
 
 
 def test_upserts_fold_into_a_whole_table_and_can_be_repeated(spark, tmp_path):
@@ -128,3 +128,29 @@ def test_upserts_fold_into_a_whole_table_and_can_be_repeated(spark, tmp_path):
         table.upsert(rows, batch_id)
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert not any("batch=0000000001" in path for path in table.read().inputFiles())
+
+
+def test_a_late_batch_looks_at_as_few_parts_as_an_early_one(spark, tmp_path, monkeypatch):
+    table = UpsertTable(StoragePath(spark, tmp_path), record(id=BIGINT), ["id"])
+    listed = []
+    monkeypatch.setattr(StoragePath, "names", lambda path, *_: listed.append(path.uri) or [])
+    for early, late in ((20, 20_000), (23, 24 * 1001 - 1)):
+        costs = []
+        for batch_id in (early, late):
+            listed.clear()
+            table.upsert(spark.range(1), batch_id)
+            costs.append(len(listed))
+        assert costs[0] == costs[1] <= 24 and str(tmp_path) not in listed
+
+
+@pytest.mark.parametrize("kind", [PriceDrops, SearchAlerts])
+def test_a_new_day_does_not_reread_the_history(spark, tmp_path, kind):
+    landing, files = Landing(spark, tmp_path, kind), []
+    for days in ((1, 2, 3), (4,)):
+        rooms = [listing(str(n), ds=day(d), rent=90 - d) for d in days for n in range(d)]
+        landing.land("b_snapshots", rooms)
+        files.clear()
+        with before_each_action(lambda rows: files.extend(rows.inputFiles())):
+            landing.run()
+    assert any("days/ds=2024-08-03" in path for path in files)
+    assert not [path for path in files if "announcements" in path or "days/ds=2024-08-01" in path]
