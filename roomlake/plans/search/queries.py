@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomlake.plans.feeds import platform_a, platform_b
 from roomlake.plans.listings.current import served_listings
-from roomlake.plans.search import matching, scores
+from roomlake.plans.search import matching, outcomes, scores, sessions
 from roomlake.sources.inputs import read_input
 from roomlake.vocabulary import FACILITY_COUNTS
 
@@ -40,3 +41,22 @@ def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where searches find nothing, and whether supply, budget or other wishes are the cause."""
     listings = served_listings(spark, data_dir, *FACILITY_COUNTS)
     return matching.unmet_demand(read_input(spark, data_dir, "search_requests"), listings)
+
+
+def search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's visits: whether they found rooms, raised the budget or gave up."""
+    listings = served_listings(spark, data_dir, *FACILITY_COUNTS)
+    return sessions.sessions(read_input(spark, data_dir, "search_requests"), listings)
+
+
+def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether rooms with a higher score, price rank or facility rank left the market sooner."""
+    lists = read_input(spark, data_dir, "a_cell_responses")
+    pages = read_input(spark, data_dir, "b_page_responses")
+    still_listed = {
+        platform_a.PLATFORM: outcomes.last_listed(lists, platform_a.list_entries),
+        platform_b.PLATFORM: outcomes.last_listed(
+            pages, lambda day: platform_b.accepted_rooms(platform_b.page_entries(day))
+        ),
+    }
+    return outcomes.departures_by_decile(served_listings(spark, data_dir), still_listed)
