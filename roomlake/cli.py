@@ -11,7 +11,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from roomlake.catalog import all_queries
-from roomlake.jobs import daily, listings, platform_a, platform_b, prediction, quality, registry
+from roomlake.jobs import (
+    daily,
+    listings,
+    named_tables,
+    platform_a,
+    platform_b,
+    prediction,
+    quality,
+    registry,
+)
 from roomlake.jobs.reports import REPORTS, build_report
 from roomlake.jobs.warehouse import Warehouse
 from roomlake.session import build_session
@@ -36,10 +45,14 @@ JOBS = {
     "ingest-b": platform_b.ingest_snapshot,
     "label-b": platform_b.label_closed,
     "backfill-labels-b": platform_b.backfill_labels,
+    "absorb-late-b": platform_b.absorb_delivery,
+    "change-feed": platform_b.update_change_feed,
     "price-history": platform_b.update_price_history,
     "distinct-rooms": platform_b.count_distinct_rooms,
     "merge": listings.merge_platforms,
     "analytics": listings.build_analytics,
+    "refresh-tables": named_tables.refresh_all,
+    "sql": named_tables.run_sql,
     "publish": listings.publish_serving,
     "copy-to-database": listings.copy_to_database,
     "training-table": prediction.build_training_table,
@@ -76,7 +89,12 @@ _OPTIONS = {
     "last_label_only": dict(action="store_true", help="leave out each room's earlier labels"),
     "database": dict(type=_database, help="a JSON file with the JDBC 'url' and 'properties'"),
     "report": dict(choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s"),
-    "lateness": dict(help="forget responses that are later than this, such as '7 days'"),
+    "through": dict(type=date.fromisoformat, help="the last snapshot day to merge"),
+    "depth": dict(type=int, help="the trees' greatest depth, up to 30; by default the tuned one"),
+    "smallest_leaf": dict(type=int, help="the fewest training rows in a leaf"),
+    "fit_partitions": dict(type=int, help="the number of tasks that fit the forest"),
+    "statement": dict(help="a SQL query over the named tables"),
+    "delivery": dict(help="the Parquet file or folder with the late snapshot's rows"),
 }
 
 

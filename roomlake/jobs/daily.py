@@ -1,8 +1,8 @@
 """A whole day from one entry point."""
 
 from collections.abc import Callable
-from datetime import date
-from functools import cache
+from datetime import date, timedelta
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -24,38 +24,50 @@ def run_day(warehouse: Warehouse, run_date: date, download: str) -> DataFrame:
     4. Label the rooms that left platform B.
 
     Within a step, the jobs that don't read each other's tables run side by side. A failure stops
-    everything after it, and the next run for the date goes on with the unfinished stages.
+    everything after it, and the next run for the date goes on with the unfinished stages. Until a
+    later day has been synced, it also redoes the stages whose tables were changed by other jobs.
     """
     counts: dict[str, int] = {}
+    is_past = (warehouse.by_day("a_listings").last_key() or "") > run_date.isoformat()
+    listings_a, snapshot_b = (f"{name}/ds={run_date}" for name in ("a_listings", "b_snapshots"))
 
-    def stage(name: str, action: Callable[[], dict[str, int]]) -> None:
-        counts.update(warehouse.once(run_date, name, action))
+    def stage(name: str, action: Callable[[], dict], inputs: Callable | None = None) -> None:
+        counts.update(warehouse.once(run_date, name, action, None if is_past else inputs))
 
-    def table_stage(name: str, job: Callable[..., DataFrame], *arguments) -> None:
-        stage(name, lambda: {name: job(*arguments).count()})
+    def table_stage(name: str, job: Callable[[], DataFrame], *reads: str) -> None:
+        stage(name, lambda: {name: job().count()}, partial(warehouse.versions, *reads))
+
+    def dated(job: Callable) -> Callable:
+        return partial(job, warehouse, run_date)
 
     def load_registry() -> None:
-        table_stage("refresh_agent_registry", registry.refresh_agents, warehouse, download)
+        table_stage("refresh_agent_registry", partial(registry.refresh_agents, warehouse, download))
 
     def sync_platform_a() -> None:
-        sync = cache(lambda: platform_a.DailySync(warehouse, run_date))
+        sync = cache(dated(platform_a.DailySync))
         table_stage("sync_labels_a", lambda: sync().append_labels())
         table_stage("sync_listings_a", lambda: sync().update_listings())
 
     def ingest_platform_b() -> None:
-        table_stage("ingest_snapshot_b", platform_b.ingest_snapshot, warehouse, run_date)
+        table_stage("ingest_snapshot_b", dated(platform_b.ingest_snapshot))
 
     def analyse() -> None:
-        stage("build_analytics", lambda: _analytics_counts(warehouse))
+        inputs = partial(warehouse.versions, "merged_listings", "agents")
+        stage("build_analytics", partial(_analytics_counts, warehouse), inputs)
+
+    def prediction_inputs() -> list:
+        return warehouse.versions("serving_listings") + prediction.label_inputs(warehouse, run_date)
 
     def serve() -> None:
-        table_stage("publish_serving_listings", listings.publish_serving, warehouse)
-        stage("daily_status_prediction", lambda: _prediction_counts(warehouse, run_date))
+        publish = partial(listings.publish_serving, warehouse)
+        table_stage("publish_serving_listings", publish, "merged_listings")
+        stage("daily_status_prediction", dated(_prediction_counts), prediction_inputs)
 
     run_together(warehouse.spark, [load_registry, sync_platform_a, ingest_platform_b])
-    table_stage("merge_platforms", listings.merge_platforms, warehouse)
+    table_stage("merge_platforms", dated(listings.merge_platforms), listings_a, snapshot_b)
     run_together(warehouse.spark, [analyse, serve])
-    table_stage("label_closed_b", platform_b.label_closed, warehouse, run_date)
+    day_before = f"b_snapshots/ds={run_date - timedelta(days=1)}"
+    table_stage("label_closed_b", dated(platform_b.label_closed), snapshot_b, day_before)
 
     rows = [(name, run_date, count) for name, count in sorted(counts.items())]
     return literal_rows(warehouse.spark, rows, _OUTPUT_COUNT)

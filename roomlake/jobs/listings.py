@@ -1,5 +1,6 @@
 """The merged listings, the dashboards' tables and the web service's table."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,21 +15,29 @@ from roomlake.session import run_together
 from roomlake.sources.csv_files import read_export, write_export
 from roomlake.sources.jdbc import Database
 
+LATEST_SNAPSHOT = "latest_snapshot_b"
+MERGE_REPORT = "merge"
+
 
 def current_adverts(warehouse: Warehouse) -> DataFrame:
     return merge.all_adverts(warehouse.listings_a(), warehouse.latest_snapshot_b())
 
 
-def merge_platforms(warehouse: Warehouse) -> DataFrame:
-    """Replace the merged table from both platforms' current listings."""
-    merged = merge.merge_adverts(current_adverts(warehouse))
-    return warehouse.table("merged_listings").replace(merged)
+def merge_platforms(warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
+    """Replace the merged table from both platforms' listings as of a date, by default the last."""
+    listings_a = warehouse.listings_a(before=run_date and run_date + labels.ONE_DAY)
+    snapshot_b = warehouse.latest_snapshot_b(run_date)
+    adverts = merge.all_adverts(listings_a, snapshot_b)
+    merged = warehouse.refresh("merged_listings", merge.merge_adverts(adverts))
+    warehouse.report(MERGE_REPORT, {"run_date": run_date})
+    warehouse.name(LATEST_SNAPSHOT, snapshot_b)
+    return merged
 
 
 def build_analytics(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the cleaned listings and then, side by side, the six tables drawn from them."""
     merged = warehouse.table("merged_listings").read(MERGED_LISTING)
-    cleaned = warehouse.table("cleaned_listings").replace(dashboards.cleaned_listings(merged))
+    cleaned = warehouse.refresh("cleaned_listings", dashboards.cleaned_listings(merged))
     names = [*dashboards.LISTING_TABLES, *dashboards.AGENT_TABLES]
     writes = [partial(refresh_dashboard, warehouse, name, cleaned) for name in names]
     return {"cleaned_listings": cleaned, **dict(zip(names, run_together(warehouse.spark, writes)))}
@@ -40,7 +49,7 @@ def refresh_dashboard(warehouse: Warehouse, name: str, cleaned: DataFrame) -> Da
         rows = dashboards.AGENT_TABLES[name](cleaned, current_agents(warehouse))
     else:
         rows = dashboards.LISTING_TABLES[name](cleaned)
-    return warehouse.table(name).replace(rows)
+    return warehouse.refresh(name, rows)
 
 
 def publish_serving(warehouse: Warehouse, single_file: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from roomlake.errors import MissingDataError
 from roomlake.jobs.warehouse import LabelOrigin, Warehouse
-from roomlake.operators.rows import conform
+from roomlake.operators.rows import conform, first_per_key
 from roomlake.plans.feeds import platform_a as feed
 from roomlake.plans.geo.surroundings import with_facilities
 from roomlake.plans.listings import labels, sync
@@ -22,13 +22,15 @@ from roomlake.session import materialize, run_together
 from roomlake.sources.inputs import days_of, on_day
 from roomlake.vocabulary import FACILITY_COLUMNS
 
+_AGENT_SOURCES = "built_from/a_agents"
 _ADDED_ROOM = StructType([*LISTING_A, StructField("ds", DATE)])
 
 
 def parse_details(warehouse: Warehouse) -> DataFrame:
     """Publish the open rooms of all landed days, and report those of an unknown service type."""
-    responses = warehouse.input("a_item_responses"), warehouse.input("a_agent_responses")
-    details = warehouse.table("a_details").replace(feed.room_details(*responses))
+    directory = feed.agent_directory(warehouse.input("a_agent_responses"))
+    details = feed.room_details(warehouse.input("a_item_responses"), directory)
+    details = warehouse.table("a_details").replace(details)
     unknown = feed.count_unknown_service_types(details)
     warehouse.report("a_details", {"rows_with_unknown_service_type": unknown})
     return details
@@ -38,13 +40,16 @@ def initial_load(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Build the table from nothing out of every listed room with open details.
 
     The rooms are first written as one set of files. A run that stopped after that step loads the
-    table from them without parsing and measuring again.
+    table from them without parsing and measuring again. A day without rooms never replaces a
+    table that has some.
     """
     files = warehouse.by_day("a_initial_load")[run_date]
     table = warehouse.by_day("a_listings")[run_date]
     if table.exists() or not files.exists():
         listed = _listed_ids(warehouse, run_date)
         rooms = materialize(sync.listed_details(_details(warehouse, run_date), listed))
+        if rooms.isEmpty() and not warehouse.listings_a().isEmpty():
+            raise MissingDataError(f"platform A has no open rooms on {run_date}")
         files.replace(conform(with_facilities(rooms, warehouse.input("places")), LISTING_A))
     return table.replace(files.read(LISTING_A))
 
@@ -116,23 +121,51 @@ def catch_up(warehouse: Warehouse) -> DataFrame:
 
     A day's labels wait for its listing table, so both take effect with one marker file.
     """
-    days = days_of(feed.list_entries(warehouse.input("a_cell_responses")))
-    finished = warehouse.by_day("a_listings").last_key() or ""
-    for run_date in days:
-        if run_date.isoformat() > finished:
-            DailySync(warehouse, run_date).run(LabelOrigin.CATCH_UP_A)
+    last_key = warehouse.by_day("a_listings").last_key()
+    finished = date.fromisoformat(last_key) if last_key else date.min
+    landed, added = warehouse.input_versions("a_cell_responses"), warehouse.by_day("a_added_rooms")
+    days = [day for day in sorted(landed) if day <= finished and added[day].exists()]
+    pending = F.col("ds").isin([day for day in landed if day > finished])
+    for run_date in days_of(feed.list_entries(warehouse.input("a_cell_responses").where(pending))):
+        DailySync(warehouse, run_date).run(LabelOrigin.CATCH_UP_A)
+        days.append(run_date)
     return sync.room_fates(
         start=warehouse.listings_a(before=min(days, default=None)),
-        added=warehouse.by_day("a_added_rooms").read(_ADDED_ROOM, days),
+        added=added.read(_ADDED_ROOM, days),
         labels=warehouse.appended_labels_a(days),
         end=warehouse.listings_a(),
     )
 
 
+def update_agent_directory(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Store and return each agent's last profile up to a date.
+
+    Only the responses since the newest stored directory are parsed. One whose days have received
+    late files since is passed over.
+    """
+    parts, landed = warehouse.by_day("a_agents"), warehouse.input_versions("a_agent_responses")
+
+    def versions_through(key: str) -> dict[str, str]:
+        return {str(day): version for day, version in landed.items() if str(day) <= key}
+
+    start = parts.last_key(before=run_date)
+    while start and warehouse.read_report(f"{_AGENT_SOURCES}/{start}") != versions_through(start):
+        start = parts.last_key(before=start)
+
+    days = [day for day in landed if (start or "") < str(day) and day <= run_date]
+    responses = warehouse.input("a_agent_responses").where(F.col("ds").isin(days))
+    profiles = feed.agent_directory(responses)
+    if start:
+        profiles = profiles.unionByName(parts[start].read(profiles.schema))
+    directory = parts[run_date].replace(first_per_key(profiles, ["agent_no"], [F.desc("ds")]))
+    warehouse.report(f"{_AGENT_SOURCES}/{run_date}", versions_through(str(run_date)))
+    return directory
+
+
 def _listed_ids(warehouse: Warehouse, day: date) -> DataFrame:
     return feed.listed_ids(on_day(warehouse.input("a_cell_responses"), day))
 
 
 def _details(warehouse: Warehouse, day: date) -> DataFrame:
-    profiles = warehouse.input("a_agent_responses").where(F.col("ds") <= day)
-    return feed.room_details(on_day(warehouse.input("a_item_responses"), day), profiles)
+    responses = on_day(warehouse.input("a_item_responses"), day)
+    return feed.room_details(responses, update_agent_directory(warehouse, day))

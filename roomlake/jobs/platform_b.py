@@ -1,6 +1,12 @@
-"""Platform B's daily snapshots, and the labels, history and sketches that follow from them."""
+"""Platform B's daily snapshots, and the labels, history and sketches that follow from them.
 
+Each derived table records the version of every snapshot day that it was built from. A new, late or
+corrected day is thus noticed by all of them alike, and only what depends on it is worked out again.
+"""
+
+from collections.abc import Iterable
 from datetime import date
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -8,17 +14,17 @@ from pyspark.sql import functions as F
 
 from roomlake.errors import MissingDataError
 from roomlake.jobs.warehouse import LabelOrigin, Warehouse
-from roomlake.operators.rows import conform
+from roomlake.operators.rows import conform, no_rows
 from roomlake.plans.feeds import platform_b as feed
 from roomlake.plans.geo.surroundings import with_facilities
-from roomlake.plans.history import prices
+from roomlake.plans.history import changes, prices
 from roomlake.plans.history.prices import PRICE_VERSION
 from roomlake.plans.history.snapshots import Calendar
 from roomlake.plans.listings.labels import ONE_DAY, labels_b
 from roomlake.plans.sketches import estimates
 from roomlake.schemas import LABEL, SNAPSHOT_B
-from roomlake.session import materialize
-from roomlake.sources.inputs import days_of, on_day, required_day
+from roomlake.session import materialize, run_together
+from roomlake.sources.inputs import on_day, required_day
 from roomlake.sources.tables import Table, read_tables, replace_by_day
 
 
@@ -42,13 +48,49 @@ def ingest_snapshot(warehouse: Warehouse, run_date: date) -> DataFrame:
 
     rooms = with_facilities(rooms, warehouse.input("places"))
     rooms = feed.with_lookups(rooms, on_day(warehouse.input("b_room_responses"), run_date))
-    archive = warehouse.by_day("b_snapshots")
-    snapshot = archive[run_date].replace(conform(rooms, SNAPSHOT_B))
-    if archive.last_key() == run_date.isoformat():
+    return store_snapshot(warehouse, rooms, run_date)
+
+
+def store_snapshot(warehouse: Warehouse, rooms: DataFrame, day: date) -> DataFrame:
+    """Replace one day of the archive, and the latest copy if no day is greater."""
+    snapshot = warehouse.by_day("b_snapshots")[day].replace(conform(rooms, SNAPSHOT_B))
+    if warehouse.newest_day_b() == day:
         warehouse.table("b_latest").replace(snapshot)
     return snapshot
 
 
+def absorb_late_snapshot(warehouse: Warehouse, rows: DataFrame, late_day: date) -> DataFrame:
+    """Take in the rows of a past day and repair the labels, change feed and price history.
+
+    Returns every stored row that was added, removed or changed. A day without rows is left out.
+    """
+    repairs = {
+        "backfill_closed_labels_b": backfill_labels,
+        "snapshot_change_feed": update_change_feed,
+        "price_history": update_price_history,
+    }
+
+    def up_to_date() -> list[DataFrame]:
+        jobs = [partial(job, warehouse) for job in repairs.values()]
+        tables = run_together(warehouse.spark, jobs)
+        return [table.withColumnRenamed("valid_from", "ds") for table in tables]
+
+    before, rows = up_to_date(), on_day(rows, late_day)
+    if not rows.isEmpty():
+        store_snapshot(warehouse, rows, late_day)
+    found = [
+        changes.corrections(earlier, later).select(F.lit(name).alias("output_name"), "*")
+        for name, earlier, later in zip(repairs, before, up_to_date())
+    ]
+    return warehouse.by_day("b_corrections")[late_day].replace(reduce(DataFrame.union, found))
+
+
+def absorb_delivery(warehouse: Warehouse, run_date: date, delivery: str) -> DataFrame:
+    """Take in a snapshot that was delivered late as Parquet, and return the corrections."""
+    rows = warehouse.spark.read.schema(SNAPSHOT_B).parquet(delivery)
+    return absorb_late_snapshot(warehouse, rows, run_date)
+
+
 def label_closed(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Append the rooms that vanished since the day before as closed, and return those labels."""
     yesterday, today = (_snapshot(warehouse, day) for day in (run_date - ONE_DAY, run_date))
@@ -59,72 +101,111 @@ def label_closed(warehouse: Warehouse, run_date: date) -> DataFrame:
 def backfill_labels(warehouse: Warehouse) -> DataFrame:
     """Label every day of the archive that follows another, and return the labels of them all.
 
-    The days without labels so far are worked out in one pass and published one by one. Days that
-    lack their own snapshot or that of the day before are reported.
+    The days with a new or changed snapshot on either side are worked out in one pass and published
+    one by one. Days that lack their own snapshot or that of the day before are reported.
     """
 
     def part(day: date) -> Table:
         return warehouse.label_part(day, LabelOrigin.SNAPSHOT_B)
 
-    snapshots = warehouse.snapshots_b()
-    days = days_of(snapshots)
+    lineage = _Lineage(warehouse, "b_labels")
+    days = lineage.days
     run_dates = [day for before, day in pairwise(days) if day - before == ONE_DAY]
     span = [days[0] + n * ONE_DAY for n in range((days[-1] - days[0]).days + 1)] if days else []
     skipped = sorted(set(span) - set(run_dates))
     warehouse.report("b_label_backfill", {"labelled": run_dates, "skipped": skipped})
 
-    if pending := [day for day in run_dates if not part(day).exists()]:
-        replace_by_day(labels_b(snapshots, pending), warehouse.root, part)
+    touched = {day + shift * ONE_DAY for day in lineage.changed for shift in (0, 1)}
+    if touched:
+        labels = labels_b(warehouse.snapshots_b(), sorted(touched.intersection(run_dates)))
+        replace_by_day(labels, warehouse.root, part, touched)
+        lineage.record()
     return read_tables(warehouse.spark, map(part, run_dates), LABEL)
 
 
-def update_price_history(warehouse: Warehouse) -> DataFrame:
-    """Bring the price history up to the newest snapshot, and return it.
-
-    The first run derives all earlier days at once. From then on each day is merged in.
+def update_change_feed(warehouse: Warehouse) -> DataFrame:
+    """Store each day's inserts, updates and deletes against the snapshot before it."""
+    parts, lineage = warehouse.by_day("b_changes"), _Lineage(warehouse, "b_changes")
+    if lineage.changed:
+        steps = [
+            (before, day)
+            for before, day in pairwise(lineage.days)
+            if any(before <= changed <= day for changed in lineage.changed)
+        ]
+        redone = [day for _, day in steps]
+        snapshots = _snapshots(warehouse, {day for step in steps for day in step})
+        found = changes.change_feed(snapshots, Calendar(lineage.days))
+        found = found.where(F.col("ds").isin(redone))
+        replace_by_day(found, warehouse.root, lambda day: parts[day], redone + lineage.changed)
+        lineage.record()
+    return parts.read(changes.CHANGE)
+
+
+def update_price_history(warehouse: Warehouse, through: date | None = None) -> DataFrame:
+    """Bring the price history up to the newest snapshot, or at least to a day, and return it.
+
+    New days are merged with one row per room, its last version. After a late or corrected day the
+    merge starts again from the last stored step before that day.
     """
     parts = warehouse.by_day("b_price_history")
-    merged_through = parts.last_key()
-    snapshots = warehouse.snapshots_b()
-    if merged_through:
-        snapshots = snapshots.where(F.col("ds") > date.fromisoformat(merged_through))
-    days = days_of(snapshots)
-    if not merged_through and (earlier := days[:-1]):
-        past = snapshots.where(F.col("ds") <= earlier[-1])
-        parts[earlier[-1]].replace(prices.price_versions(past, Calendar(earlier)))
-        days = days[-1:]
-    for day in days:
-        merge_price_day(warehouse, day)
-    return price_history(warehouse)
-
-
-def merge_price_day(warehouse: Warehouse, day: date) -> None:
-    """Close and open price versions by the next snapshot. A day that is in already is ignored."""
-    parts = warehouse.by_day("b_price_history")
-    if day.isoformat() > (parts.last_key() or ""):
-        history, snapshot = price_history(warehouse), _snapshot(warehouse, day)
-        parts[day].replace(prices.versions_after_day(history, snapshot, day))
-
-
-def price_history(warehouse: Warehouse) -> DataFrame:
-    """The stored history: the versions that each merge closed, and those the last left open."""
-    parts = warehouse.by_day("b_price_history")
-    days = parts.keys()
-    is_open = F.isnull("valid_to")
-    closed = parts.read(PRICE_VERSION, days).where(~is_open)
-    return closed.unionByName(parts.read(PRICE_VERSION, days[-1:]).where(is_open))
+    lineage = _Lineage(warehouse, "b_price_history", through)
+    steps = lineage.notes.get("steps", {})
+
+    def versions(keys: list[str], is_last: bool) -> DataFrame:
+        folders = [(parts[key].path / steps[key]).uri for key in keys]
+        if not folders:
+            return no_rows(warehouse.spark, PRICE_VERSION)
+        rows = warehouse.spark.read.schema(PRICE_VERSION).parquet(*folders)
+        return rows.where(F.col("is_last") == is_last)
+
+    if lineage.changed:
+        steps = {key: name for key, name in steps.items() if key < str(lineage.changed[0])}
+        if days := [day for day in lineage.days if str(day) > max(steps, default="")]:
+            start, step = versions(list(steps)[-1:], True), parts[days[-1]]
+            step.replace(prices.price_versions(start, _snapshots(warehouse, days), Calendar(days)))
+            steps[str(days[-1])] = step.version()
+        lineage.record(steps=steps)
+    return versions(list(steps), False).union(versions(list(steps)[-1:], True)).drop("is_last")
 
 
 def count_distinct_rooms(warehouse: Warehouse) -> DataFrame:
-    """Store sketches for the days that have none yet, and combine all of them by week."""
-    parts = warehouse.by_day("b_sketches")
-    sketched = [date.fromisoformat(key) for key in parts.keys()]
-    # The newest sketched day is done again, as its snapshot may have been ingested anew.
-    unsketched = warehouse.snapshots_b().where(~F.col("ds").isin(sketched[:-1]))
-    sketches = estimates.daily_sketches(unsketched)
-    replace_by_day(sketches, warehouse.root, lambda day: parts[day])
+    """Store sketches for the new and changed days, and combine those of all days by week."""
+    parts, lineage = warehouse.by_day("b_sketches"), _Lineage(warehouse, "b_sketches")
+    sketches = estimates.daily_sketches(_snapshots(warehouse, lineage.changed))
+    if lineage.changed:
+        replace_by_day(sketches, warehouse.root, lambda day: parts[day], lineage.changed)
+        lineage.record()
     return estimates.weekly_distinct_counts(parts.read(sketches.schema))
 
 
+class _Lineage:
+    """The archive's ``days``, and those ``changed`` since a derived table was last recorded.
+
+    A day that has been expired from the archive isn't a change: what was derived from it stays.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str, through: date | None = None):
+        self._write = partial(warehouse.report, f"built_from/{table}")
+        self.notes = warehouse.read_report(f"built_from/{table}") or {}
+        built = self.notes.get("versions", {})
+        last = max([str(through or date.max), *built])
+        current = {
+            day: version
+            for day, version in warehouse.snapshot_versions_b().items()
+            if str(day) <= last
+        }
+        self.days = sorted(current)
+        self.changed = [day for day in self.days if built.get(str(day)) != current[day]]
+        self._versions = built | {str(day): version for day, version in current.items()}
+
+    def record(self, **notes: object) -> None:
+        """Note that the table is up to date. A run that stops earlier finds the same changes."""
+        self._write({"versions": self._versions, **notes})
+
+
+def _snapshots(warehouse: Warehouse, days: Iterable[date]) -> DataFrame:
+    return warehouse.snapshots_b().where(F.col("ds").isin(list(days)))
+
+
 def _snapshot(warehouse: Warehouse, day: date) -> DataFrame:
     return required_day(warehouse.snapshot_b(day), day, "snapshot of platform B")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ ACCURACY = record(training_date=DATE, accuracy=DOUBLE)
 PREDICTION = record(room_id=TEXT, status=SMALLINT, close_probability=DOUBLE, ds=DATE)
 PREVIEW_ROWS = 5
 
+_TUNING_REPORT = "reports/tune_status_forest"
 _TRAINING_RUN = record(
     training_date=DATE, train_rows=BIGINT, test_rows=BIGINT, correct_rows=BIGINT, accuracy=DOUBLE
 )
@@ -39,9 +41,22 @@ def build_training_table(
     return warehouse.table("training_rows").replace(features.training_rows(labels))
 
 
-def train_model(warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Fit a forest on the training table, save it and log its accuracy under the run date."""
-    trained = forest.train_and_test(_training_table(warehouse))
+def train_model(
+    warehouse: Warehouse,
+    run_date: date,
+    depth: int | None = None,
+    smallest_leaf: int = forest.SMALLEST_LEAF,
+    fit_partitions: int | None = None,
+) -> DataFrame:
+    """Fit a forest on the training table, save it and log its accuracy under the run date.
+
+    Size and depth are those that the stored tuning report chose, if there is one and no ``depth``
+    is given.
+    """
+    shape = {"depth": depth} if depth else _tuned_shape(warehouse)
+    shape["smallest_leaf"] = smallest_leaf
+    rows = _training_table(warehouse)
+    trained = forest.train_and_test(rows, fit_partitions=fit_partitions, **shape)
     test = trained.test
     warehouse.output("status_model").write(trained.model.save)
     figures = (run_date, trained.train_rows, test.rows, test.correct_rows, test.accuracy)
@@ -67,22 +82,32 @@ def score_listings(warehouse: Warehouse, run_date: date) -> DataFrame:
 
 
 def predict_statuses(warehouse: Warehouse, run_date: date) -> dict[str, int]:
-    """Retrain, score and update the serving table; a restart skips the finished stages.
+    """Retrain, score and update the serving table.
 
-    Returns the number of rows in each table written.
+    A restart skips the finished stages whose inputs haven't changed since. Returns the number of
+    rows in each table written.
     """
 
-    def stage(table: str, job: Callable[[Warehouse, date], DataFrame]) -> dict[str, int]:
-        return warehouse.once(run_date, table, lambda: {table: job(warehouse, run_date).count()})
+    def stage(table: str, job: Callable[..., DataFrame], inputs: Callable) -> dict[str, int]:
+        return warehouse.once(
+            run_date, table, lambda: {table: job(warehouse, run_date).count()}, inputs
+        )
+
+    def tables(*names: str) -> Callable:
+        return partial(warehouse.versions, *names)
 
-    counts = stage("training_rows", build_training_table)
-    counts |= stage("model_accuracy", train_model)
-    counts |= stage("scoring_rows", score_listings)
-    # Always applied, since the serving table may have been reloaded since the scoring.
+    counts = stage("training_rows", build_training_table, lambda: label_inputs(warehouse, run_date))
+    counts |= stage("model_accuracy", train_model, tables("training_rows", _TUNING_REPORT))
+    counts |= stage("scoring_rows", score_listings, tables("status_model", "serving_listings"))
     predictions = warehouse.by_day("predictions")[run_date].read(PREDICTION)
     return counts | {"serving_listings": apply_statuses(warehouse, predictions).count()}
 
 
+def label_inputs(warehouse: Warehouse, run_date: date) -> list:
+    """The versions of the labels that a day's training reads."""
+    return warehouse.label_versions(before=(run_date, LabelOrigin.SNAPSHOT_B))
+
+
 def learn_encoding(warehouse: Warehouse) -> DataFrame:
     """The training table in the indicator slots learned from it, whose names are reported."""
     rows = _training_table(warehouse)
@@ -103,3 +128,11 @@ def evaluate_model(warehouse: Warehouse) -> DataFrame:
 
 def _training_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("training_rows").read(TRAINING_ROW)
+
+
+def _tuned_shape(warehouse: Warehouse) -> dict[str, int]:
+    report = warehouse.table(_TUNING_REPORT)
+    if not report.exists():
+        return {}
+    chosen = report.read().where("chosen").first()
+    return {"trees": chosen.tree_count, "depth": chosen.max_depth}

@@ -3,17 +3,18 @@
 They write to a new folder under ``spark.checkpoint.dir`` and leave any real warehouse alone.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlake.functions.geo import POSITION
-from roomlake.jobs import listings, platform_a, platform_b, prediction, quality
+from roomlake.jobs import listings, named_tables, platform_a, platform_b, prediction, quality
 from roomlake.jobs.warehouse import Warehouse
 from roomlake.plans.agents.registry import AGENT_KEY
 from roomlake.plans.dashboards.tables import in_districts
 from roomlake.plans.listings.current import merged_listings
+from roomlake.session import scratch_folder
 from roomlake.sources.inputs import FIRST_LANDED_DAY, LAST_STORED_DAY
 from roomlake.vocabulary import FACILITY_COUNTS
 
@@ -124,6 +125,15 @@ def build_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.build_analytics(warehouse)["cleaned_listings"]
 
 
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, run_date: date = LAST_STORED_DAY
+) -> DataFrame:
+    """What SQL reads under each table name after the refreshes of a day and of the day before."""
+    warehouse = Warehouse(spark, data_dir, scratch_folder(spark))
+    earlier = named_tables.refresh_all(warehouse, run_date - timedelta(days=1))
+    return earlier.union(named_tables.refresh_all(warehouse, run_date))
+
+
 def price_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned listing's position, deposit and monthly payment."""
     return _refresh(spark, data_dir, "price_map_points", *POSITION)

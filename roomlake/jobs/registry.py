@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from roomlake.jobs.warehouse import Warehouse
+from roomlake.operators.rows import on_all_cores
 from roomlake.plans.agents.registry import typed_agents
 from roomlake.schemas import AGENT
 from roomlake.sources.csv_files import read_export, registry_download, write_export
@@ -14,13 +15,16 @@ from roomlake.sources.tables import publish
 def refresh_agents(warehouse: Warehouse, download: str) -> DataFrame:
     """Convert the EUC-KR download to UTF-8 CSV and replace both agent tables from that.
 
-    Both tables are written before either is published, so a failed run changes neither.
+    Both tables are written before either is published, so a failed run changes neither. Cells may
+    hold line breaks, so a file is tokenized by one task; all further work is dealt out.
     """
-    with registry_download(warehouse.spark, download) as cells:
-        export = warehouse.output("agents_csv").write(partial(write_export, typed_agents(cells)))
-    agents = read_export(warehouse.spark, export, AGENT)
-    versions = [warehouse.table(name).stage(agents) for name in ("agents", "serving_agents")]
-    for version in versions:
+    spark = warehouse.spark
+    with registry_download(spark, download) as cells:
+        agents = typed_agents(on_all_cores(cells))
+        export = warehouse.output("agents_csv").write(partial(write_export, agents))
+    loaded = warehouse.table("agents").stage(read_export(spark, export, AGENT))
+    copied = warehouse.table("serving_agents").stage(spark.read.schema(AGENT).parquet(loaded.uri))
+    for version in (loaded, copied):
         publish(version)
     return current_agents(warehouse)
 

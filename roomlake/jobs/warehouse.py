@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roomlake.schemas import LABEL, LISTING_A, LISTING_B, SNAPSHOT_B
 from roomlake.session import materialize, scratch_folder
-from roomlake.sources.inputs import on_day, read_input, read_newest_day
+from roomlake.sources.inputs import input_versions, newest_day, on_day, read_input
 from roomlake.sources.paths import StoragePath
 from roomlake.sources.tables import Output, Parts, Table, publish
 
@@ -33,22 +33,37 @@ class Warehouse:
     """The input tables of ``data_dir``, continued by what the jobs publish under ``output_dir``.
 
     The input folder is only read. Its stored listings, snapshots and labels are the state before
-    the first run and are never copied. Without an ``output_dir``, a new scratch folder is used.
+    the first run and are never copied. Without an ``output_dir`` it is a trial run, which writes
+    to a new scratch folder and leaves the session's table names alone.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.root = StoragePath(spark, output_dir or scratch_folder(spark))
+        self._is_trial = output_dir is None
         self._labels = Parts(self.root / "closed_status", "run")
 
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
+    def input_versions(self, name: str) -> dict[date, str]:
+        return input_versions(self.spark, self.data_dir, name)
+
     def table(self, name: str) -> Table:
         """A table that is replaced as a whole."""
         return Table(self.root / name)
 
+    def refresh(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table, and only once that has succeeded, point its SQL name at the new rows."""
+        return self.name(name, self.table(name).replace(rows))
+
+    def name(self, name: str, stored: DataFrame) -> DataFrame:
+        """Let the session's SQL read stored rows under a name."""
+        if not self._is_trial:
+            stored.createOrReplaceTempView(name)
+        return stored
+
     def by_day(self, name: str) -> Parts:
         """A table with one part per run date."""
         return Parts(self.root / name)
@@ -70,19 +85,28 @@ class Warehouse:
             return stored
         return stored.where(~F.col("ds").isin(days)).unionByName(ingested.read(SNAPSHOT_B, days))
 
-    def snapshot_b(self, day: date) -> DataFrame:
+    def snapshot_b(self, day: date | None) -> DataFrame:
         """Platform B's rows of one day, which may be none."""
         ingested = self.by_day("b_snapshots")[day]
         if ingested.exists():
             return ingested.read(SNAPSHOT_B)
         return on_day(self.input("b_snapshots"), day)
 
-    def latest_snapshot_b(self) -> DataFrame:
-        """Platform B's current listings."""
-        latest = self.table("b_latest")
-        if latest.exists():
-            return latest.read(LISTING_B)
-        return read_newest_day(self.spark, self.data_dir, "b_snapshots").select(LISTING_B.names)
+    def snapshot_versions_b(self) -> dict[date, str]:
+        """The days of platform B's archive, each with a text that changes whenever the day does."""
+        ingested = self.by_day("b_snapshots")
+        versions = {date.fromisoformat(key): ingested[key].version() for key in ingested.keys()}
+        return self.input_versions("b_snapshots") | versions
+
+    def newest_day_b(self, through: date | None = None) -> date | None:
+        """The greatest stored or ingested day of platform B, or the greatest up to a date."""
+        key = self.by_day("b_snapshots").last_key(through and through + timedelta(days=1))
+        stored = newest_day(self.spark, self.data_dir, "b_snapshots", through)
+        return max(filter(None, [stored, key and date.fromisoformat(key)]), default=None)
+
+    def latest_snapshot_b(self, through: date | None = None) -> DataFrame:
+        """Platform B's current listings, or those that were current on a date."""
+        return self.snapshot_b(self.newest_day_b(through)).select(LISTING_B.names)
 
     def labels(self, before: tuple[date, LabelOrigin] | None = None) -> DataFrame:
         """The label table, if need be as it stood before a certain job of a certain day.
@@ -93,6 +117,10 @@ class Warehouse:
         stored = self.input("closed_status")
         return stored.unionByName(self._labels.read(LABEL, appended)) if appended else stored
 
+    def label_versions(self, before: tuple[date, LabelOrigin]) -> list[str | None]:
+        """The versions of the appended parts that ``labels`` reads."""
+        return [self._labels[key].version() for key in self._label_keys(before)]
+
     def appended_labels_a(self, days: list[date]) -> DataFrame:
         """The labels that platform A's syncs of some days appended."""
         runs = tuple(_label_key(day, LabelOrigin.SYNC_A) for day in days)
@@ -121,17 +149,29 @@ class Warehouse:
         version = self.output(f"run_reports/{name}").current()
         return json.loads((version / _REPORT_FILE).read_text()) if version else None
 
-    def once(self, run_date: date, stage: str, action: Callable[[], dict]) -> dict:
-        """Run a stage of a day unless it has finished before, and return its figures."""
+    def versions(self, *names: str) -> list[str | None]:
+        return [self.output(name).version() for name in names]
+
+    def once(
+        self,
+        run_date: date,
+        stage: str,
+        action: Callable[[], dict],
+        inputs: Callable[[], list] | None = None,
+    ) -> dict:
+        """Run a stage of a day and return its figures, unless it has finished before.
+
+        A finished stage runs again if ``inputs`` gives other versions than it did at its end.
+        """
         name = f"stages/{run_date}/{self._attempt(run_date)}/{stage}"
-        figures = self.read_report(name)
-        if figures is None:
-            figures = action()
-            self.report(name, figures)
-        return figures
+        marker = self.read_report(name) or {}
+        if "figures" not in marker or inputs and marker["inputs"] != inputs():
+            marker = {"figures": action(), "inputs": inputs and inputs()}
+            self.report(name, marker)
+        return marker["figures"]
 
     def reopen(self, run_date: date) -> None:
-        """Let the next run of a day redo all its stages, for instance after its inputs changed."""
+        """Let the next run of a day redo all its stages, for instance after its files changed."""
         self.report(f"stages/{run_date}/attempt", {"number": self._attempt(run_date) + 1})
 
     def _attempt(self, run_date: date) -> int:

@@ -166,9 +166,8 @@ def open_rooms(item_responses: DataFrame) -> DataFrame:
     return latest(rooms, ["ds", "room_id"]).where(F.col("status") == "open").drop("status")
 
 
-def room_details(item_responses: DataFrame, agent_responses: DataFrame) -> DataFrame:
-    """Open rooms with their agent's profile as it was last known on that day."""
-    directory = agent_directory(agent_responses)
+def room_details(item_responses: DataFrame, directory: DataFrame) -> DataFrame:
+    """Open rooms with their agent's profile as the ``agent_directory`` last knew it on that day."""
     rooms = lookup_as_of(open_rooms(item_responses), directory, ["agent_no"], "ds")
     return rooms.select("ds", *DETAIL_COLUMNS)
 

@@ -6,16 +6,24 @@ from pyspark.sql import functions as F
 from roomlake.functions.values import fingerprint
 from roomlake.operators.joins import broadcast_if_small, lookup, never_broadcast
 from roomlake.operators.rows import nan_to_null, on_all_cores
-from roomlake.plans.history.snapshots import Calendar, daily_rows, room_timeline, with_stay_ends
-from roomlake.schemas import FLOAT, LISTING_B
+from roomlake.plans.history.snapshots import (
+    Calendar,
+    daily_rows_by_room,
+    room_timeline,
+    with_stay_ends,
+)
+from roomlake.schemas import DATE, FLOAT, LISTING_B, TEXT, record
 from roomlake.session import materialize
 
+CHANGE = record(ds=DATE, room_id=TEXT, change_type=TEXT, changed_columns=TEXT)
 
-def change_feed(snapshots: DataFrame) -> DataFrame:
+
+def change_feed(snapshots: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """The rooms inserted, updated and deleted from each snapshot day to the next."""
-    calendar = Calendar.of(snapshots)
+    calendar = calendar or Calendar.of(snapshots)
     values = [name for name in LISTING_B.names if name != "room_id"]
-    rows = daily_rows(snapshots).withColumn("was", F.lag(F.struct(*values)).over(room_timeline()))
+    was = F.lag(F.struct(*values)).over(room_timeline())
+    rows = daily_rows_by_room(snapshots).withColumn("was", was)
     differing = F.concat_ws(
         ",", *[F.expr(f"IF(`{name}` <=> was.`{name}`, NULL, '{name}')") for name in values]
     )
@@ -38,6 +46,15 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     return rows.select(F.inline(changes)).where(F.col("change_type").isNotNull())
 
 
+def corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``room_id`` and ``ds`` of each row that was 'added', 'removed' or 'changed'."""
+    key = ["room_id", "ds"]
+    was, now = (rows.select(*key, F.struct(*before.columns)) for rows in (before, after))
+    kind = F.when(F.isnull("was"), "added").when(F.isnull("now"), "removed").otherwise("changed")
+    both = was.toDF(*key, "was").join(now.toDF(*key, "now"), key, "full")
+    return both.where("NOT was <=> now").select(*key, kind.alias("correction"))
+
+
 def rows_with_unseen_values(snapshot: DataFrame, earlier: DataFrame) -> DataFrame:
     """The rows holding a value that the same column of ``earlier`` doesn't, in any row.
 

@@ -1,7 +1,5 @@
 """Asking prices over time."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,68 +7,51 @@ from roomlake.functions.prices import monthly_cost
 from roomlake.operators.ranking import summarize
 from roomlake.operators.rows import conform, first_per_key
 from roomlake.plans.dashboards.tables import in_districts
-from roomlake.plans.history.snapshots import Calendar, daily_rows, room_timeline, with_stay_ends
-from roomlake.schemas import BIGINT, DATE, INT, TEXT, record
+from roomlake.plans.history.snapshots import Calendar, daily_rows, room_timeline
+from roomlake.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, record
 
 PRICE_VERSION = record(
-    room_id=TEXT, version_no=INT, valid_from=DATE, valid_to=DATE, deposit=BIGINT, rent=BIGINT
+    room_id=TEXT,
+    version_no=INT,
+    valid_from=DATE,
+    valid_to=DATE,
+    deposit=BIGINT,
+    rent=BIGINT,
+    is_last=BOOLEAN,
 )
 
 WEEK = 7
 
 
-def price_versions(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per run of snapshot days on which a room asked the same price.
+def price_versions(last_versions: DataFrame, snapshots: DataFrame, calendar: Calendar) -> DataFrame:
+    """Continue each room's last version through the snapshot days that follow.
 
-    ``valid_to`` is the first day on which the version no longer held, null while it does.
+    A version is a run of snapshot days on which a room asked the same price. ``valid_to`` is the
+    first day on which it no longer held, null while it does. Only a room's version with
+    ``is_last`` can still change, so those are all that the next days need.
     """
-    price = F.struct("deposit", "rent")
-    repriced = price != F.lag(price).over(room_timeline())
+    days = _daily_prices(snapshots).withColumn("valid_to", calendar.after(F.col("ds")))
+    periods = last_versions.withColumn("valid_to", F.coalesce("valid_to", calendar.first()))
+    periods = periods.unionByName(days.withColumnRenamed("ds", "valid_from"), True)
+
+    left_off = F.lag(F.struct("valid_to", "deposit", "rent")).over(room_timeline())
+    is_new = ~left_off.eqNullSafe(F.expr("struct(valid_from AS valid_to, deposit, rent)"))
     so_far = room_timeline().rowsBetween(Window.unboundedPreceding, 0)
     versions = (
-        with_stay_ends(_daily_prices(snapshots).withColumn("repriced", repriced), calendar)
-        .withColumn("version_no", F.count_if(F.col("arrives") | F.col("repriced")).over(so_far))
+        periods.withColumn("ds", F.col("valid_from"))
+        .withColumn("step", F.coalesce("version_no", is_new.cast("int")))
+        .withColumn("version_no", F.sum("step").over(so_far))
+        .withColumn("is_last", F.lead("ds").over(room_timeline()).isNull())
         .groupBy("room_id", "version_no", "deposit", "rent")
-        .agg(F.min("ds").alias("valid_from"), calendar.after(F.max("ds")).alias("valid_to"))
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.bool_or("is_last").alias("is_last"),
+        )
     )
     return conform(versions, PRICE_VERSION)
 
 
-def versions_after_day(history: DataFrame, snapshot: DataFrame, day: date) -> DataFrame:
-    """The versions that the next snapshot closes, and all that are open afterwards.
-
-    Versions that were closed earlier never change and aren't returned.
-    """
-    is_open = F.isnull("valid_to")
-    known = history.groupBy("room_id").agg(
-        F.max("version_no").alias("last_no"),
-        *[
-            F.max(F.when(is_open, F.col(name))).alias(f"open_{name}")
-            for name in ("valid_from", "deposit", "rent")
-        ],
-    )
-    holds = F.expr("open_deposit <=> deposit AND open_rent <=> rent")
-    earlier = F.struct(
-        F.col("last_no").alias("version_no"),
-        F.col("open_valid_from").alias("valid_from"),
-        F.when(~holds, day).alias("valid_to"),
-        F.col("open_deposit").alias("deposit"),
-        F.col("open_rent").alias("rent"),
-    )
-    opened = F.struct(
-        (F.coalesce("last_no", F.lit(0)) + 1).alias("version_no"),
-        F.when(~holds, F.col("ds")).alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        "deposit",
-        "rent",
-    )
-    return (
-        known.join(_daily_prices(snapshot), "room_id", "full")
-        .select("room_id", F.inline(F.array(earlier, opened)))
-        .where(F.col("valid_from").isNotNull())
-    )
-
-
 def rent_trend(snapshots: DataFrame) -> DataFrame:
     """Each district's median monthly cost of a day, of the week up to it and of a week before."""
     costs = (

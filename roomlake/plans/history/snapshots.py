@@ -6,10 +6,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roomlake.operators.joins import join_hint
 from roomlake.operators.rows import first_per_key, leading_columns, nan_to_null, smallest_first
 from roomlake.schemas import LISTING_B
+from roomlake.session import materialize
 from roomlake.sources.inputs import days_of
 
+# An id with more rows than this is reduced to its daily rows before they meet in one task.
+HOT_ROOM_ROWS = 20_000
+
 
 class Calendar:
     """The days that have a snapshot. A day without one is skipped, never taken for empty."""
@@ -52,6 +57,17 @@ def daily_rows(snapshots: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
     return first_per_key(rows, ["room_id", "ds"], smallest_first(columns))
 
 
+def daily_rows_by_room(snapshots: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
+    """``daily_rows``, laid out so that one shuffle also serves the windows of ``room_timeline``."""
+    rows = snapshots.select(*compared_columns(needed), "ds")
+    hot = materialize(rows.groupBy("room_id").count().where(F.col("count") > HOT_ROOM_ROWS))
+    if not hot.isEmpty():
+        hot = hot.hint(join_hint(hot))
+        reduced = daily_rows(rows.join(hot, "room_id", "left_semi"), needed)
+        rows = rows.join(hot, "room_id", "left_anti").unionByName(reduced)
+    return daily_rows(rows.repartition("room_id"), needed)
+
+
 def end_rows(snapshots: DataFrame, day_order: Column, needed: Sequence[str] = ()) -> DataFrame:
     """Each room's daily row of its first day in ``day_order``."""
     columns = compared_columns(needed)

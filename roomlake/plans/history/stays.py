@@ -8,7 +8,7 @@ from roomlake.operators.joins import lookup, never_broadcast
 from roomlake.operators.rows import first_per_key
 from roomlake.plans.history.snapshots import (
     Calendar,
-    daily_rows,
+    daily_rows_by_room,
     end_rows,
     room_timeline,
     with_stay_ends,
@@ -118,5 +118,5 @@ def relistings(snapshots: DataFrame) -> DataFrame:
 
 
 def _room_days(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
-    rows = daily_rows(snapshots, ["address"]).select("room_id", "ds", "address")
+    rows = daily_rows_by_room(snapshots, ["address"]).select("room_id", "ds", "address")
     return with_stay_ends(rows, calendar)

@@ -58,6 +58,11 @@ class Output:
     def exists(self) -> bool:
         return self.current() is not None
 
+    def version(self) -> str | None:
+        """The name of the current version, by which others can tell that it has changed."""
+        current = self.current()
+        return current and current.uri.rpartition("/")[2]
+
     def location(self) -> str:
         """Where the current version lies; there must be one."""
         version = self.current()
@@ -128,9 +133,15 @@ def read_tables(spark: SparkSession, tables: Iterable[Table], schema: StructType
 
 
 def replace_by_day(
-    rows: DataFrame, root: StoragePath, table_of: Callable[[date], Table]
+    rows: DataFrame,
+    root: StoragePath,
+    table_of: Callable[[date], Table],
+    covered: Iterable[date] = (),
 ) -> list[date]:
-    """Replace ``table_of(day)`` for every ``ds`` in ``rows`` in one pass, and return the days."""
+    """Replace ``table_of(day)`` for every ``ds`` in ``rows`` in one pass, and return the days.
+
+    The tables of ``covered`` days without rows are emptied.
+    """
     # Rebalancing gives a small day one file and splits a large one over many tasks.
     by_day = rows.withColumn("day", F.col("ds")).hint("rebalance", "day")
     with root.staging() as staging:
@@ -141,6 +152,9 @@ def replace_by_day(
             version = table_of(day).new_version()
             (written / f"day={day}").move_to(version)
             publish(version)
+    for table in map(table_of, set(covered) - set(days)):
+        if table.exists():
+            table.replace(no_rows(rows.sparkSession, rows.schema))
     return days
 
 

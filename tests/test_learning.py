@@ -4,12 +4,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from roomlake.errors import MissingDataError
 from roomlake.jobs import prediction
 from roomlake.jobs import queries as jobs
 from roomlake.jobs.warehouse import Warehouse
+from roomlake.operators.sampling import undersample, with_draws
 from roomlake.plans.learning import assessment, features, forest, market_models, queries
 from roomlake.schemas import TRAINING_ROW
 from roomlake.sources.inputs import read_input
@@ -178,6 +180,53 @@ def test_a_room_has_no_say_in_its_own_fair_cost(spark):
     assert modest["own"] == pytest.approx(greedy["own"]) and math.isfinite(modest["absurd"])
 
 
+@pytest.mark.parametrize("small_rooms", [0, 60])
+def test_fair_cost_follows_large_and_dear_rooms(spark, small_rooms):
+    rooms = [listing(f"large {n}", area=250.0, rent=1500) for n in range(60)]
+    rooms += [listing(f"small {n}") for n in range(small_rooms)]
+    rooms.append(listing("typing error", area=250.0, rent=10**9))
+    estimates = market_models.fair_costs(features.scoring_rows(frame(spark, rooms)))
+    ratios = rows_of(estimates.where("room_id != 'typing error'"), "cost_ratio")
+    assert ratios == pytest.approx([1] * (60 + small_rooms), abs=0.02)
+
+
+def test_the_fewest_rooms_are_estimated_from_each_other(spark):
+    def estimates(*rents):
+        rooms = frame(spark, [listing(str(rent), rent=rent) for rent in rents])
+        found = market_models.fair_costs(features.scoring_rows(rooms))
+        return [estimate for _, estimate in rows_of(found, "room_id", "estimated_cost")]
+
+    assert estimates(45, 95) == pytest.approx([100, 50])
+    assert (estimates(45), estimates()) == ([50], [])
+
+
+def test_daily_predictions_agree_with_another_forest(spark, sample_dir):
+    training = features.training_rows(read_input(spark, sample_dir, "closed_status"))
+    other_sample = undersample(with_draws(training, seed=1), "status", forest.CLASSES)
+    other = RandomForestClassifier(labelCol="status", numTrees=100, maxDepth=12, seed=1)
+    model = other.fit(forest.training_set(other_sample))
+    rooms = forest.with_features(queries.scoring_rows(spark, sample_dir))
+    expected = rows_of(forest.predict(model, rooms), "room_id", "predicted")
+    found = dict(rows_of(jobs.daily_status_prediction(spark, sample_dir), "room_id", "status"))
+    assert statistics.mean(found[room_id] == status for room_id, status in expected) >= 0.7
+
+
+def test_training_takes_the_tuned_shape_unless_a_depth_is_given(spark, warehouse_of):
+    labels = [listing(str(n), rent=n, status=n % 2) for n in range(40)]
+    warehouse = warehouse_of(closed_status=labels)
+    prediction.build_training_table(warehouse, RUN_DATE)
+    tuned = spark.sql("FROM VALUES (7, 11, true), (9, 2, false) t(tree_count, max_depth, chosen)")
+    warehouse.table("reports/tune_status_forest").replace(tuned)
+
+    def shape(**options):
+        prediction.train_model(warehouse, RUN_DATE, **options)
+        model = prediction.saved_model(warehouse)
+        return len(model.treeWeights), model.getMaxDepth(), model.getMinInstancesPerNode()
+
+    assert shape() == (7, 11, 5)
+    assert shape(depth=3, smallest_leaf=1, fit_partitions=2) == (100, 3, 1)
+
+
 def test_segments_are_tight(spark, sample_dir):
     segments = {row.room_id: row for row in queries.listing_segments(spark, sample_dir).collect()}
     axes = """SELECT room_id, ln(area), ln(deposit / 240 + rent), facility_count

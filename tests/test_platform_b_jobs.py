@@ -90,7 +90,7 @@ def test_price_history_is_the_same_at_once_and_day_by_day(warehouse_of, merged_d
     snapshots = present("a", 1, 2, 4, 5, 6) + present("a", 4, rent=45) + present("b", 1, 4, 5)
     warehouse = warehouse_of(b_snapshots=snapshots)
     for number in merged_days:
-        platform_b.merge_price_day(warehouse, day(number))
+        platform_b.update_price_history(warehouse, through=day(number))
     assert rows_of(platform_b.update_price_history(warehouse).drop("deposit")) == [
         ("a", 1, day(1), day(4), 50),
         ("a", 2, day(4), day(5), 45),

@@ -58,3 +58,11 @@ def test_failed_runs_change_neither_table(warehouse_of, download, monkeypatch):
     with pytest.raises(InterruptedError):
         refresh_agents(warehouse, download(DOWNLOAD.replace("가나다", "바사아")))
     assert both_tables(warehouse) == [AGENTS, AGENTS]
+
+
+def test_a_download_in_one_file_is_loaded_by_many_tasks(spark, warehouse_of, download):
+    lines = [DOWNLOAD.partition("\r")[0], *(f",,{number},가나다,2,1" for number in range(500))]
+    warehouse = warehouse_of()
+    assert refresh_agents(warehouse, download("\n".join(lines))).count() == 500
+    export = spark.read.text(warehouse.output("agents_csv").location())
+    assert len(export.inputFiles()) == spark.sparkContext.defaultParallelism
