@@ -38,7 +38,7 @@ def find_leaks(
 
     An item (``item_id``, ``text``) has leaked if some passage is within ``error_rate`` times its
     length in character edits, after folding case and white space on both sides. A leak has the
-    ``item_id``, the least ``distance`` and the ``end`` of the first such passage in the folded text.
+    ``item_id``, the least ``distance`` and that passage's ``end`` in the folded text.
 
     Null and blank texts neither leak nor hold leaks. Repeated items count once; repeated documents
     and null ids keep their rows. The corpus isn't shuffled: it is read once for each block of

@@ -13,6 +13,7 @@ as a few feature numbers; for all others the sparse dot product is the bias, whi
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +60,7 @@ def train_licence_model(
     background_paragraphs: int = 1_000,
     seed: int = 0,
 ) -> LicenceModel:
-    """Fit and calibrate a model. The two background bounds limit all that is sampled of ``docs``."""
+    """Fit and calibrate a model. The two background bounds limit the sample of ``docs``."""
     families = [UNKNOWN, *templates]
     notices = [(0, text) for text in near_misses]
     notices += [(families.index(name), text) for name in templates for text in templates[name]]
@@ -226,6 +227,5 @@ def _calibrate(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np
         right = _softmax(scale * logits + offset * unknown)[np.arange(len(rows)), classes]
         return -np.log(right).mean()
 
-    grid = [(scale, offset) for scale in np.geomspace(0.5, 2, 9) for offset in np.linspace(-2, 2, 9)]
-    scale, offset = min(grid, key=loss)
+    scale, offset = min(product(np.geomspace(0.5, 2, 9), np.linspace(-2, 2, 9)), key=loss)
     return np.vstack([scale * weights[:-1], scale * weights[-1] + offset * unknown])

@@ -66,7 +66,7 @@ def mix(
     mixture: Mixture,
     keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """One row per use of a document: the whole ``document``, its ``epoch`` and its leaf's ``quota``.
+    """One row per use: the whole ``document``, the ``epoch`` and its leaf's ``quota``.
 
     ``levels`` name a document's path from the root, and ``keys`` seed its place in each epoch.
     Documents are never cut: the one that reaches the quota is the last. Rows with equal keys, null

@@ -77,7 +77,8 @@ class TextEncoder:
             [words], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(found.ids, np.uint32)
-        return list_array(ids, offsets_of(self._token_bytes[ids]).searchsorted(text_bytes(pieces)[1]))
+        _, bounds = text_bytes(pieces)
+        return list_array(ids, offsets_of(self._token_bytes[ids]).searchsorted(bounds))
 
 
 @lru_cache(maxsize=1)

@@ -81,8 +81,9 @@ def write_archives(
         "CAST(coalesce(html, '') AS binary) AS payload",
     )
     heads = rows.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
-    samples = [_record(row.asDict(), date) for row in bounded_sample(heads, sample_records).collect()]
-    dictionary = _train_dictionary(samples, dictionary_bytes, level)
+    sample = bounded_sample(heads, sample_records).collect()
+    records = [_record(row.asDict(), date) for row in sample]
+    dictionary = _train_dictionary(records, dictionary_bytes, level)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:

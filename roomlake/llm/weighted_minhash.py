@@ -31,7 +31,7 @@ _SHINGLES_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class MinHash:
-    """The settings. With these bands a pair at 0.8 is missed once in 14,000, one at 0.9 hardly ever.
+    """The settings. These bands miss a pair at 0.8 once in 14,000 and one at 0.9 hardly ever.
 
     A slice of a bucket holds about ``slice_texts`` texts or ``slice_shingles`` shingles at most.
     """
@@ -68,7 +68,8 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
         .count()
         .where("NOT tied OR count > 1")
     )
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", fingerprint(whole_text()).alias("node"))
+    node = fingerprint(whole_text()).alias("node")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", node)
     rows = lookup(rows, exceptions, ["doc_id", "node"])
     kept = rows.where("tied IS NULL").select("row")
     if not exceptions.where("tied").isEmpty():
