@@ -111,18 +111,21 @@ def leaf_quotas(leaves: DataFrame, depth: int, mixture: Mixture) -> DataFrame:
     supply = F.floor(F.col("tokens") * mixture.max_epochs)
     leaves = leaves.withColumn("supply", F.when(F.array_min(weights) > 0, supply).otherwise(0))
     budget = F.sum("tokens") if mixture.budget is None else F.lit(mixture.budget)
-    nodes = leaves.agg(F.least(budget, F.sum("supply")).alias("quota"))
-    nodes = nodes.withColumn("path", F.array().cast("array<string>"))
-    for level in range(1, depth + 1):
-        children = (
+    total = leaves.agg(F.least(budget, F.sum("supply"))).first()[0] or 0
+
+    def nodes_at(level: int) -> DataFrame:
+        return (
             leaves.where("supply > 0")
             .groupBy(F.slice("path", 1, level).alias("path"))
             .agg(F.sum("supply").alias("supply"), F.sum("tokens").alias("tokens"))
             .withColumn("weight", mixture.weight_at(level))
             .withColumn("parent", F.slice("path", 1, level - 1))
         )
+
+    nodes = _share_among_siblings(nodes_at(1).withColumn("budget", F.lit(total)))
+    for level in range(2, depth + 1):
         budgets = nodes.selectExpr("path AS parent", "quota AS budget")
-        nodes = _share_among_siblings(children.join(budgets, "parent"))
+        nodes = _share_among_siblings(nodes_at(level).join(budgets, "parent"))
     return nodes.select("path", "tokens", "quota")
 
 

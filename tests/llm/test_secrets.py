@@ -43,7 +43,10 @@ def test_spans_equal_those_of_a_plain_search(spark):
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(300)]
     texts.append(f"{prose(30_000, 1)} secret={made_up('last')}")
     found = scan(spark, enumerate(texts)).orderBy("doc_id").collect()
-    spans = [[(f.kind, f.start, f.end) for f in row.findings if f.kind in PLAIN_PATTERNS] for row in found]
+    spans = [
+        [(f.kind, f.start, f.end) for f in row.findings if f.kind in PLAIN_PATTERNS]
+        for row in found
+    ]
     assert spans == list(map(base_spans, texts))
     assert {span[0] for own in spans for span in own} == set(PLAIN_PATTERNS)
 
