@@ -10,6 +10,7 @@ from roomlake.jobs.queries import quarantine_responses
 from roomlake.session import JOB_SETTINGS
 from tests.support import RUN_DATE, id_list, listing, response, rows_of
 
+STRAY_ENDINGS = ("]", "] <html>cut", "]}", " x")
 GOOD_BODIES = {
     "a_cell_responses": {"items": []},
     "a_item_responses": {"item": {"itemId": 1}},
@@ -27,7 +28,7 @@ def test_a_plain_session_reads_repeated_keys_and_rejects_trailing_text(spark, da
     tables, expected = {}, []
     for source, body in GOOD_BODIES.items():
         repeating = '{"note":1,"note":2,' + json.dumps(body)[1:]
-        tables[source] = [response(repeating + tail) for tail in ("", "]", "] <html>cut", "]}", " x")]
+        tables[source] = [response(repeating + tail) for tail in ("", *STRAY_ENDINGS)]
         expected += [(source, row["response_id"], "malformed") for row in tables[source][1:]]
     found = quarantine_responses(plain, data_of(**tables))
     assert rows_of(found, "source", "response_id", "reason") == sorted(expected)
