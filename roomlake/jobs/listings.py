@@ -16,7 +16,6 @@ from roomlake.sources.csv_files import read_export, write_export
 from roomlake.sources.jdbc import Database
 
 LATEST_SNAPSHOT = "latest_snapshot_b"
-MERGE_REPORT = "merge"
 
 
 def current_adverts(warehouse: Warehouse) -> DataFrame:
@@ -29,11 +28,18 @@ def merge_platforms(warehouse: Warehouse, run_date: date | None = None) -> DataF
     snapshot_b = warehouse.latest_snapshot_b(run_date)
     adverts = merge.all_adverts(listings_a, snapshot_b)
     merged = warehouse.refresh("merged_listings", merge.merge_adverts(adverts))
-    warehouse.report(MERGE_REPORT, {"run_date": run_date})
+    if run_date != merged_as_of(warehouse):
+        warehouse.report("merge", {"run_date": run_date})
     warehouse.name(LATEST_SNAPSHOT, snapshot_b)
     return merged
 
 
+def merged_as_of(warehouse: Warehouse) -> date | None:
+    """The date that the last merge was given, if any."""
+    run_date = (warehouse.read_report("merge") or {}).get("run_date")
+    return run_date and date.fromisoformat(run_date)
+
+
 def build_analytics(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the cleaned listings and then, side by side, the six tables drawn from them."""
     merged = warehouse.table("merged_listings").read(MERGED_LISTING)

@@ -29,9 +29,7 @@ def refresh_all(warehouse: Warehouse, run_date: date) -> DataFrame:
 
 def attach(warehouse: Warehouse) -> None:
     """Give this session the names of the tables as they were last published."""
-    merged_as_of = (warehouse.read_report(listings.MERGE_REPORT) or {}).get("run_date")
-    through = merged_as_of and date.fromisoformat(merged_as_of)
-    warehouse.name(LATEST_SNAPSHOT, warehouse.latest_snapshot_b(through))
+    warehouse.name(LATEST_SNAPSHOT, warehouse.latest_snapshot_b(listings.merged_as_of(warehouse)))
     for name in REFRESHED_TABLES:
         if warehouse.table(name).exists():
             warehouse.name(name, warehouse.table(name).read())

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from roomlake.jobs.warehouse import Warehouse
-from roomlake.operators.rows import on_all_cores
 from roomlake.plans.agents.registry import typed_agents
 from roomlake.schemas import AGENT
 from roomlake.sources.csv_files import read_export, registry_download, write_export
@@ -20,7 +19,8 @@ def refresh_agents(warehouse: Warehouse, download: str) -> DataFrame:
     """
     spark = warehouse.spark
     with registry_download(spark, download) as cells:
-        agents = typed_agents(on_all_cores(cells))
+        tasks = max(spark.sparkContext.defaultParallelism, len(cells.inputFiles()))
+        agents = typed_agents(cells.repartition(tasks))
         export = warehouse.output("agents_csv").write(partial(write_export, agents))
     loaded = warehouse.table("agents").stage(read_export(spark, export, AGENT))
     copied = warehouse.table("serving_agents").stage(spark.read.schema(AGENT).parquet(loaded.uri))
