@@ -4,6 +4,9 @@ Nearly all shingles occur in one text only, so a row for each would cost far mor
 Instead the distinct texts are dealt into blocks. Each block posts its shingle counts, packed, to
 the shards that own their hash ranges, and a shard answers only for shingles that several texts
 hold. However common a shingle is, it costs one entry per block.
+
+With very many blocks, parcels from each to every shard would hold single entries. They then travel
+by relays, which merge the parcels of many blocks and split them by narrower ranges.
 """
 
 import math
@@ -31,9 +34,13 @@ from roomlake.llm.frames import fingerprint
 
 BLOCK_BYTES = 8 * 2**20
 
+# The most parcels that a block or relay sends: direct up to 64 GiB, by one relay up to 512 TiB.
+MOST_PARCELS = 8_192
+
 # Among 10^13 shingles, about one in ten thousand shares its hash and counts one text too many.
 HASH_BITS = 56
 
+_PARCELS = "shard long, block long, parcel binary"
 _VECTORS = "node binary, shingles array<long>, weights array<double>, shared double, total double"
 
 
@@ -80,13 +87,11 @@ def shared_vectors(
         .withColumn("node", fingerprint("text"))
         .groupBy("block")
     )
-    frequencies = (
-        blocks.applyInArrow(
-            lambda block: _post(block, shingling, parts), "shard long, block long, parcel binary"
-        )
-        .groupBy("shard")
-        .applyInArrow(_answer, "block long, parcel binary")
-    )
+    hops = math.ceil(math.log(parts, MOST_PARCELS))
+    fan = math.ceil(parts ** (1 / hops))
+    width, *narrower = [(2**HASH_BITS // fan**hops + 1) * fan**n for n in reversed(range(hops))]
+    posts = blocks.applyInArrow(lambda block: _count_block(block, shingling, width), _PARCELS)
+    frequencies = _answers(posts, fan, narrower)
     return blocks.cogroup(frequencies.groupBy("block")).applyInArrow(
         lambda block, answers: _weigh(block, answers, shingling, least_share), _VECTORS
     )
@@ -98,23 +103,59 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"text": batch["text"].unique()})
 
 
-def _post(block: pa.Table, shingling: Shingling, shards: int) -> pa.Table:
+def _answers(posts: DataFrame, fan: int, widths: list[int]) -> DataFrame:
+    """For each parcel, its shared shingles' frequencies, by way of one relay for each width."""
+    if not widths:
+        return posts.groupBy("shard").applyInArrow(_count_shard, _PARCELS)
+    key = ["shard", "relay"]
+    relays = posts.selectExpr("*", f"block DIV {fan} AS relay").repartition(*key).groupBy(*key)
+    onward = relays.applyInArrow(lambda parcels: _forward(parcels, widths[0]), _PARCELS)
+    back = _answers(onward, fan, widths[1:]).selectExpr(f"shard DIV {fan}", "block", "parcel")
+    return relays.cogroup(back.toDF(*key, "parcel").groupBy(*key)).applyInArrow(_return, _PARCELS)
+
+
+def _count_block(block: pa.Table, shingling: Shingling, width: int) -> pa.Table:
     texts = block["text"].combine_chunks()
     held = [shingling.count(texts[rows])[0] for rows in text_slices(texts)]
-    shingles, counts = np.unique(np.concatenate(held), return_counts=True)
-    owners, parcels = _pack(shingles // (2**HASH_BITS // shards + 1), shingles, counts)
-    senders = np.full(len(owners), block["block"][0].as_py())
-    return pa.table({"shard": owners, "block": senders, "parcel": parcels})
+    return _post(block["block"][0], *np.unique(np.concatenate(held), return_counts=True), width)
 
 
-def _answer(shard: pa.Table) -> pa.Table:
-    shingles, counts, sizes = _unpack(shard["parcel"])
+def _forward(parcels: pa.Table, width: int) -> pa.Table:
+    shingles, counts, _ = _unpack(parcels["parcel"])
+    distinct, inverse = np.unique(shingles, return_inverse=True)
+    totals = np.bincount(inverse, counts).astype(np.int64)
+    return _post(parcels["relay"][0], distinct, totals, width)
+
+
+def _count_shard(parcels: pa.Table) -> pa.Table:
+    shingles, counts, sizes = _unpack(parcels["parcel"])
     _, inverse = np.unique(shingles, return_inverse=True)
-    frequencies = np.bincount(inverse, counts).astype(np.int64)[inverse]
-    shared = frequencies > 1
-    senders = np.repeat(shard["block"].to_numpy(), sizes)
+    return _reply(parcels, sizes, shingles, np.bincount(inverse, counts).astype(np.int64)[inverse])
+
+
+def _return(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+    shingles, _, sizes = _unpack(parcels["parcel"])
+    known, frequencies, _ = _unpack(answers["parcel"])
+    return _reply(parcels, sizes, shingles, np.append(frequencies, 1)[_places(shingles, known)])
+
+
+def _post(sender: pa.Scalar, shingles: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
+    shards, parcels = _pack(shingles // width, shingles, counts)
+    return pa.table({"shard": shards, "block": pa.repeat(sender, len(shards)), "parcel": parcels})
+
+
+def _reply(
+    received: pa.Table, sizes: list[int], shingles: np.ndarray, frequencies: np.ndarray
+) -> pa.Table:
+    shared, senders = frequencies > 1, np.repeat(received["block"].to_numpy(), sizes)
     blocks, parcels = _pack(senders[shared], shingles[shared], frequencies[shared])
-    return pa.table({"block": blocks, "parcel": parcels})
+    shards = pa.repeat(received["shard"][0], len(blocks))
+    return pa.table({"shard": shards, "block": blocks, "parcel": parcels})
+
+
+def _places(shingles: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each shingle stands among the known ones, or -1."""
+    return pc.index_in(shingles, pa.array(known)).fill_null(-1).to_numpy()
 
 
 def _weigh(
@@ -125,7 +166,7 @@ def _weigh(
     texts, vectors = block["text"].combine_chunks(), []
     for rows in text_slices(texts):
         shingles, counts, offsets = shingling.count(texts[rows])
-        found = pc.index_in(shingles, pa.array(known)).fill_null(-1).to_numpy()
+        found = _places(shingles, known)
         weights, is_shared = counts * idf[found], found >= 0
         shared, total = row_sums(weights * is_shared, offsets), row_sums(weights, offsets)
         wanted = shared >= least_share * total

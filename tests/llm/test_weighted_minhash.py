@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from roomlake.llm import shingle_weights
 from roomlake.llm.buckets import into_tiles
 from roomlake.llm.weighted_minhash import (
     MinHash,
@@ -17,14 +18,18 @@ from tests.llm.corpus import ODD_ROWS, classes_of, documents, prose, words
 from tests.support import rows_of
 
 
-def tf_idf_classes(texts):
+def tf_idf_vectors(texts):
     def shingles(text):
         own = text.lower().split()
         return Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1)))
 
     held = Counter(shingle for text in set(texts) for shingle in shingles(text))
     idf = {shingle: 1 + math.log((1 + len(set(texts))) / (1 + n)) for shingle, n in held.items()}
-    vectors = [Counter({s: n * idf[s] for s, n in shingles(text).items()}) for text in texts]
+    return [Counter({s: n * idf[s] for s, n in shingles(text).items()}) for text in texts]
+
+
+def tf_idf_classes(texts):
+    vectors = tf_idf_vectors(texts)
 
     def similar(one, other):
         first, second = vectors[one], vectors[other]
@@ -44,6 +49,16 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     assert agree.mean() == pytest.approx(similarity, abs=0.025)
 
 
+@pytest.mark.parametrize("most_parcels", [4, 8_192], ids=["relayed", "direct"])
+def test_weights_have_exact_frequencies_on_every_route(spark, monkeypatch, most_parcels):
+    monkeypatch.setattr(shingle_weights, "MOST_PARCELS", most_parcels)
+    texts = [f"{prose(20, n % 3)} {prose(20, -(n % 7))} {prose(9, f'own {n}')}" for n in range(60)]
+    frame = documents(spark, enumerate(texts * 2)).select("text")
+    found = shingle_weights.shared_vectors(frame, shingle_weights.Shingling(5, 60), 0, 0)
+    expected = sorted(vector.total() for vector in tf_idf_vectors(texts))
+    assert rows_of(found, "total") == pytest.approx(expected)
+
+
 def test_tiles_cover_each_open_pair_once_and_stay_small(spark):
     members = spark.range(90).selectExpr(
         "id % 2 AS bucket", "id AS node", "0.1D AS load", "id >= 50 AS settled"
