@@ -1,8 +1,8 @@
 """Exact counts of the words or byte grams of a corpus, and sums of their values over each text.
 
 Such tables grow with the corpus and can't be broadcast, while a plain join would shuffle every
-occurrence and pile up on the common keys. So the common keys, bounded in number, are looked up in
-the task that reads the text. Only the rare ones are joined, and none of those is hot.
+occurrence and pile up on the common keys. So the common keys, bounded in number and length, are
+looked up in the task that reads the text, and only the rare ones are joined.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +21,7 @@ from roomlake.operators.joins import never_broadcast
 KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 COMMON_KEYS = 2**18
+_COMMON_KEY_BYTES = 64
 _PENDING_KEYS = 2**20
 
 
@@ -55,7 +56,7 @@ def sum_values(
     ``table`` has the ``key`` and ``uses`` of ``count_keys`` and any number of double values.
     """
     values = [name for name in table.columns if name not in ("key", "uses")]
-    is_common = _is_common(table)
+    is_common = _is_frequent(table) & (F.length("key") <= _COMMON_KEY_BYTES)
     common = docs.sparkSession.sparkContext.broadcast(table.where(is_common).drop("uses").toArrow())
     fields = [f"rare array<{dict(table.dtypes)['key']}>", "n_keys long"]
 
@@ -84,7 +85,7 @@ def sum_values(
     return partial.join(rare_sums, "row_id", "left").select("kept.*", "sums.n_keys", *totals)
 
 
-def _is_common(table: DataFrame) -> Column:
+def _is_frequent(table: DataFrame) -> Column:
     """A bar on the uses that at most ``COMMON_KEYS`` keys reach, from a histogram of 256 bins."""
     level = F.floor(4 * F.log2("uses"))
     taken = 0

@@ -13,14 +13,14 @@ END_ID = 0
 
 # The sources of the curated domains. Every other source is 'web'.
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2"),
+    "wiki": ("src1", "src2"),
     "books": ("src3", "src4", "src5", "src6"),
     "news": ("src7", "src8", "src9", "src10", "src11"),
 }
 
 # As many tokens as the corpus has, with more of the curated domains and the smaller languages.
 MIXTURE = Mixture(
-    weights={("web",): 45, ("books",): 20, ("news",): 20, ("reference",): 15, (ANY, "en"): 3},
+    weights={("web",): 45, ("books",): 20, ("news",): 20, ("wiki",): 15, (ANY, "en"): 3},
     max_epochs=2,
     seed=42,
 )

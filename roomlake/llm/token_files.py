@@ -26,6 +26,7 @@ MAGIC = b"TOKDAC01"
 
 _ENCODED_BYTES_AT_ONCE = 2**22
 _DECODED_TOKENS_AT_ONCE = 2**16
+_FILES_PER_TASK = 32
 _POSITIONS_PER_CELL = 2**20
 
 
@@ -120,7 +121,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch(columns)
 
     manifest = read_manifest(spark, folder)
-    files = manifest.repartition(max(manifest.count(), 1))
+    count, cores = manifest.count(), spark.sparkContext.defaultParallelism
+    files = manifest.repartition(max(min(count, 4 * cores), count // _FILES_PER_TASK, 1))
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 

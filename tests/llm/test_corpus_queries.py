@@ -50,7 +50,7 @@ def test_the_mixture_meets_the_domain_weights(spark, sample_dir):
     for row in natively(queries.source_mixture, spark, sample_dir):
         tokens[row.domain] += row.n_tokens
     shares = {name: count / tokens.total() for name, count in tokens.items()}
-    assert shares == pytest.approx(dict(web=0.45, books=0.2, news=0.2, reference=0.15), abs=0.03)
+    assert shares == pytest.approx(dict(web=0.45, books=0.2, news=0.2, wiki=0.15), abs=0.03)
 
 
 def test_held_out_texts_are_coded_nearly_as_well_as_the_training_texts(spark, sample_dir, texts):
