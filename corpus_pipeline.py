@@ -5,6 +5,8 @@ The token files go to the new folder that the setting ``roomlake.tokens.dir`` na
 they lie in the shared working folder until the application ends.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomlake.llm import recipe
@@ -14,6 +16,7 @@ from roomlake.llm.mixing import mix, word_tokens
 from roomlake.llm.quality import keep_good, train_quality
 from roomlake.llm.queries import written_token_digests
 from roomlake.llm.weighted_minhash import drop_near_duplicates
+from roomlake.session import build_session
 
 TOKENS_SETTING = "roomlake.tokens.dir"
 
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into token files.")
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--tokens", required=True, help="a new folder for the token files")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    arguments = parser.parse_args()
+    spark = build_session(arguments.master, {TOKENS_SETTING: arguments.tokens})
+    run(spark, arguments.data).selectExpr("count(*) documents", "sum(n_tokens) tokens").show()
+
+
+if __name__ == "__main__":
+    main()
