@@ -105,10 +105,11 @@ def _contenders(delegates: DataFrame) -> DataFrame:
 
     A search is twice as wide as an area band, so it covers a band from one of its ends. A room
     with a full list of smaller ids between itself and either end is therefore never chosen. The
-    smallest id so far in each of as many hash classes proves that without keeping lists.
+    smallest id so far in each of as many hash classes proves that without keeping lists. Proof
+    within a stretch is enough, so a crowded building is never sorted by one task.
     """
     room_id = F.col("room_id")
-    in_band = Window.partitionBy(*POSITION, "band")
+    in_band = Window.partitionBy("stretch", *POSITION, "band")
 
     def is_beaten(area_order: Column) -> Column:
         so_far = in_band.orderBy(area_order, room_id).rowsBetween(Window.unboundedPreceding, 0)

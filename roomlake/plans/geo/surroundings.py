@@ -33,7 +33,7 @@ class PlaceIndex:
     """The located places of some facility categories, ready to be searched by distance.
 
     ``kind`` is a category's place in ``FACILITIES``. The places are broadcast if their size
-    allows it and are otherwise joined through a shuffle on the map cell.
+    allows it and are otherwise joined on the map cell, with crowded cells salted.
     """
 
     def __init__(self, places: DataFrame, facilities: Sequence[Facility] = FACILITIES):
@@ -107,7 +107,9 @@ class PlaceIndex:
         size = (radius + 1) / 2
         targets = spatial.as_targets(places, size, kind).drop("kind")
         probes = spatial.as_probes(searches, radius, size, kind)
-        return spatial.pairs_in_reach(probes, targets.hint(self._join_hint))
+        if self._join_hint == "broadcast":
+            return spatial.pairs_in_reach(probes, F.broadcast(targets))
+        return spatial.pairs_in_reach(probes, targets, salted=True)
 
 
 def category_radius() -> Column:
