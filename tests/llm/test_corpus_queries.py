@@ -17,7 +17,7 @@ from roomlake.llm.frames import stored
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.llm.test_secrets import base_spans
 from tests.llm.test_token_files import plain_encoder
-from tests.support import DEFINITIONS, assert_same_rows, recorded_plans, rows_of
+from tests.support import DEFINITIONS, assert_same_rows, before_each_action, plan_of, rows_of
 
 
 def column(folder, table, key, value):
@@ -38,7 +38,8 @@ def leaking(sample_dir, texts):
 
 
 def natively(query, spark, folder):
-    with recorded_plans() as plans:
+    plans = []
+    with before_each_action(lambda frame: plans.append(plan_of(frame))):
         rows = query(spark, folder).collect()
     slow = ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
     assert not [name for name in slow for plan in plans if name in plan]
