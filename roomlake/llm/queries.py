@@ -119,11 +119,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         where("verdict", "live"),
         lambda f: span(f.value_start, F.lit(len(names)), F.lit("live"), f.end),
     )
+    every_span = F.array_distinct(F.sort_array(F.concat(base, live)).label)
     return scan_secrets(docs, owner=F.col("source"), repository=F.col("doc_id")).select(
         "doc_id",
         *[F.size(where("kind", name)).cast("long").alias(f"n_{name}") for name in names],
         F.sha2(F.array_join(base.label, ","), 256).alias("base_sha256"),
-        F.array_join(F.sort_array(F.array_union(base, live)).label, ",").alias("spans"),
+        F.array_join(every_span, ",").alias("spans"),
         *[
             F.size(F.array_distinct(where("verdict", name).value_hash)).alias(f"n_{name}_values")
             for name in ("live", "shared", "example")
