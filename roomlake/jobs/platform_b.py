@@ -116,9 +116,8 @@ def backfill_labels(warehouse: Warehouse) -> DataFrame:
     warehouse.report("b_label_backfill", {"labelled": run_dates, "skipped": skipped})
 
     touched = {day + shift * ONE_DAY for day in lineage.changed for shift in (0, 1)}
-    if touched:
-        labels = labels_b(warehouse.snapshots_b(), sorted(touched.intersection(run_dates)))
-        replace_by_day(labels, warehouse.root, part, touched)
+    if pending := [day for day in run_dates if day in touched]:
+        replace_by_day(labels_b(warehouse.snapshots_b(), pending), warehouse.root, part, pending)
         lineage.record()
     return read_tables(warehouse.spark, map(part, run_dates), LABEL)
 
@@ -136,7 +135,7 @@ def update_change_feed(warehouse: Warehouse) -> DataFrame:
         snapshots = _snapshots(warehouse, {day for step in steps for day in step})
         found = changes.change_feed(snapshots, Calendar(lineage.days))
         found = found.where(F.col("ds").isin(redone))
-        replace_by_day(found, warehouse.root, lambda day: parts[day], redone + lineage.changed)
+        replace_by_day(found, warehouse.root, lambda day: parts[day], redone)
         lineage.record()
     return parts.read(changes.CHANGE)
 

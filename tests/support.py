@@ -197,14 +197,6 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def recorded_plans():
-    """The physical plans of all actions in a block, those before a write or checkpoint too."""
-    plans = []
-    with before_each_action(lambda rows: plans.append(plan_of(rows))):
-        yield plans
-
-
 def joined_rows(query):
     """How many rows all joins and generators make in the checkpoints and the result of a query."""
 

@@ -98,6 +98,14 @@ def test_derived_tables_follow_a_late_and_a_corrected_day(
     assert rows_of(totals, "row_count") == [11]
 
 
+def test_labels_outlive_the_snapshots_that_they_came_from(warehouse_of):
+    kept = present("stays", 2, 3)
+    platform_b.label_closed(warehouse_of(b_snapshots=present("gone", 1) + kept), day(2))
+    expired = warehouse_of(b_snapshots=kept)
+    platform_b.backfill_labels(expired)
+    assert rows_of(expired.labels(), "room_id") == ["gone"]
+
+
 def test_a_new_price_day_reads_only_the_last_step(warehouse_of):
     snapshots = [listing("a", ds=day(number), rent=number) for number in (1, 2, 3)]
     warehouse, files = warehouse_of(b_snapshots=snapshots), []
