@@ -16,6 +16,7 @@ from tests.support import (
     joined_rows,
     listing,
     plan_of,
+    settings,
     sql_rows,
 )
 
@@ -40,9 +41,9 @@ def searches_that_nothing_fits(spark, size):
 
 
 def crowds_whose_boxes_touch(spark, size):
-    """Each crowd's near end is too large or too small for the other's."""
-    north = "id % 2 * 96 + IF(id % 4 < 2, 0, IF(id % 2 = 0, -15, 15))"
-    area = f"20 + id % 2 * 1.9 + IF(id % 4 < 2, 0, IF(id % 2 = 0, 0.5, -0.5)) + id / {size} / 20"
+    """Rooms of the two crowds are near enough or alike enough in area, but never both."""
+    north = f"id % 2 * 104 + 20 * id / {size}"
+    area = f"20.9 + id % 2 * 1.08 - 0.8 * id / {size}"
     return same_room.clusters(
         spark.range(size).selectExpr(
             "CAST(id AS string) AS room_id",
@@ -62,11 +63,12 @@ def crowds_whose_boxes_touch(spark, size):
     [one_hot_offer_among_overlapping_ones, searches_that_nothing_fits, crowds_whose_boxes_touch],
 )
 def test_doubling_a_crowd_about_doubles_the_joined_rows(spark, query):
-    # Filters stay outside the joins here, so that the pairs which they reject are counted too.
+    # Filters stay outside the joins and empty stages in the plan, so that rejected pairs count too.
     rule = "org.apache.spark.sql.catalyst.optimizer.PushDownPredicates"
     spark.conf.set("spark.sql.optimizer.excludedRules", rule)
     try:
-        small, large = (joined_rows(lambda: query(spark, size)) for size in (1_000, 2_000))
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            small, large = (joined_rows(lambda: query(spark, size)) for size in (1_000, 2_000))
     finally:
         spark.conf.unset("spark.sql.optimizer.excludedRules")
     assert large < 2.4 * small
