@@ -40,7 +40,7 @@ MOST_PARCELS = 8_192
 # Among 10^13 shingles, about one in ten thousand shares its hash and counts one text too many.
 HASH_BITS = 56
 
-_PARCELS = "shard long, block long, parcel binary"
+_PARCELS = "shard int, block int, parcel binary"
 _VECTORS = "node binary, shingles array<long>, weights array<double>, shared double, total double"
 
 
@@ -75,14 +75,14 @@ def shared_vectors(
     No other text can reach that similarity with any. A row has the text's fingerprint as ``node``,
     the ``shingles`` that other texts hold too, their ``weights`` and the sum of those, ``shared``.
     Shingles of its own can't be in an intersection and appear only in the ``total`` weight.
-    ``text_bytes``, the size of the distinct texts, sets the number of blocks.
+    ``text_bytes``, the size of the distinct texts, sets the number of blocks, one to a task.
     """
     parallelism = texts.sparkSession.sparkContext.defaultParallelism
     parts = max(4 * parallelism, math.ceil(text_bytes / BLOCK_BYTES))
     blocks = (
         texts.mapInArrow(_without_copies, "text string")
-        .withColumn("block", F.pmod(F.xxhash64("text"), parts))
-        .repartition("block")
+        .withColumn("block", F.pmod(F.xxhash64("text"), parts).cast("int"))
+        .repartitionById(parts, "block")
         .distinct()
         .withColumn("node", fingerprint("text"))
         .groupBy("block")
@@ -91,7 +91,7 @@ def shared_vectors(
     fan = math.ceil(parts ** (1 / hops))
     width, *narrower = [(2**HASH_BITS // fan**hops + 1) * fan**n for n in reversed(range(hops))]
     posts = blocks.applyInArrow(lambda block: _count_block(block, shingling, width), _PARCELS)
-    frequencies = _answers(posts, fan, narrower)
+    frequencies = _answers(posts, parts, fan, narrower).repartitionById(parts, "block")
     return blocks.cogroup(frequencies.groupBy("block")).applyInArrow(
         lambda block, answers: _weigh(block, answers, shingling, least_share), _VECTORS
     )
@@ -103,15 +103,18 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"text": batch["text"].unique()})
 
 
-def _answers(posts: DataFrame, fan: int, widths: list[int]) -> DataFrame:
+def _answers(posts: DataFrame, tasks: int, fan: int, widths: list[int]) -> DataFrame:
     """For each parcel, its shared shingles' frequencies, by way of one relay for each width."""
     if not widths:
-        return posts.groupBy("shard").applyInArrow(_count_shard, _PARCELS)
+        shards = posts.repartitionById(tasks, "shard").groupBy("shard")
+        return shards.applyInArrow(_count_shard, _PARCELS)
     key = ["shard", "relay"]
-    relays = posts.selectExpr("*", f"block DIV {fan} AS relay").repartition(*key).groupBy(*key)
+    posts = posts.withColumn("relay", F.expr(f"int(block DIV {fan})"))
+    relays = posts.repartition(tasks, *key).groupBy(*key)
     onward = relays.applyInArrow(lambda parcels: _forward(parcels, widths[0]), _PARCELS)
-    back = _answers(onward, fan, widths[1:]).selectExpr(f"shard DIV {fan}", "block", "parcel")
-    return relays.cogroup(back.toDF(*key, "parcel").groupBy(*key)).applyInArrow(_return, _PARCELS)
+    back = _answers(onward, tasks, fan, widths[1:])
+    back = back.selectExpr(f"int(shard DIV {fan}) AS shard", "block AS relay", "parcel")
+    return relays.cogroup(back.groupBy(*key)).applyInArrow(_return, _PARCELS)
 
 
 def _count_block(block: pa.Table, shingling: Shingling, width: int) -> pa.Table:
@@ -196,7 +199,7 @@ def _pack(
     compressor, parcels = zstandard.ZstdCompressor(level=-1), []
     for start, end in pairwise([*firsts, len(shingles)]):
         parcels.append(compressor.compress(numbers[start:end].view(np.uint8).T.tobytes()))
-    return addresses[firsts], pa.array(parcels, pa.binary())
+    return addresses[firsts].astype(np.int32), pa.array(parcels, pa.binary())
 
 
 def _unpack(parcels: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[int]]:
