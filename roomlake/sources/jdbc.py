@@ -1,8 +1,11 @@
 """Tables of the web service's database. Its JDBC jar must be on Spark's class path."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,15 +30,52 @@ class Database:
         return conform(rows, schema)
 
     def reload(self, rows: DataFrame, table: str) -> None:
-        """Empty a table and fill it with batched inserts, keeping its indexes and grants.
+        """Replace a table's rows all at once or not at all, keeping its indexes and grants.
 
-        Each connection commits by itself, so a service that must never see a partial table
-        should be pointed at this one only afterwards.
+        The tasks fill a staging table with batched inserts, and one transaction then exchanges
+        the rows. A task that was repeated after its commit leaves too many rows staged, which
+        fails the reload. A missing table is created.
         """
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
         properties = {
             **self.properties,
-            "truncate": "true",
             "numPartitions": str(self.connections),
             "batchsize": str(self.batch_rows),
         }
-        rows.write.jdbc(self.url, table, mode="overwrite", properties=properties)
+        expected = rows.count()
+        rows.limit(0).write.jdbc(self.url, table, mode="ignore", properties=properties)
+        rows.limit(0).write.jdbc(self.url, staging, mode="error", properties=properties)
+        try:
+            rows.write.jdbc(self.url, staging, mode="append", properties=properties)
+            with closing(self.connect(rows.sparkSession)) as connection:
+                _exchange_rows(connection, table, staging, rows.columns, expected)
+        finally:
+            with closing(self.connect(rows.sparkSession)) as connection:
+                connection.createStatement().executeLargeUpdate(f"DROP TABLE {staging}")
+
+    def connect(self, spark: SparkSession) -> JavaObject:
+        """A ``java.sql.Connection``, for the statements that Spark's writer can't send."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
+
+def _exchange_rows(
+    connection: JavaObject, table: str, staging: str, columns: Sequence[str], expected: int
+) -> None:
+    quote = connection.getMetaData().getIdentifierQuoteString().strip()
+    names = ", ".join(f"{quote}{name.replace(quote, 2 * quote)}{quote}" for name in columns)
+    connection.setAutoCommit(False)
+    execute = connection.createStatement().executeLargeUpdate
+    try:
+        # Several databases commit on TRUNCATE, so it couldn't be taken back.
+        execute(f"DELETE FROM {table}")
+        inserted = execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+        if inserted != expected:
+            raise RuntimeError(f"{inserted} rows were staged for {table} instead of {expected}")
+    except BaseException:
+        connection.rollback()
+        raise
+    connection.commit()

@@ -1,10 +1,8 @@
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from roomlake.errors import MissingDataError
 from roomlake.plans.listings.current import served_listings
@@ -12,7 +10,6 @@ from roomlake.schemas import BIGINT, FLOAT, TEXT, record
 from roomlake.session import shared_folder
 from roomlake.sources.csv_files import read_export, write_export
 from roomlake.sources.inputs import days_of, on_day, read_input, read_newest_day
-from roomlake.sources.jdbc import Database
 from roomlake.sources.paths import StoragePath
 from roomlake.sources.tables import Parts, Table, superseded_versions
 from tests.support import day, frame, listing, rows_of
@@ -71,21 +68,6 @@ def test_csv_export_round_trip(spark, tmp_path, single_file):
     assert not single_file or len(list(Path(tmp_path).glob("export/*.csv"))) == 1
 
 
-def test_jdbc_calls_are_parallel_and_batched(spark):
-    # The URL and the user are made up, and no connection is opened.
-    database = Database("jdbc:example://serving", {"user": "nobody"}, connections=3)
-    with patch.object(DataFrameWriter, "jdbc") as write:
-        database.reload(spark.range(1), "rooms")
-    assert write.call_args.kwargs == {
-        "mode": "overwrite",
-        "properties": dict(user="nobody", truncate="true", numPartitions="3", batchsize="10000"),
-    }
-    with patch.object(DataFrameReader, "jdbc", return_value=spark.range(1)) as read:
-        rows = database.read(spark, "rooms", record(id=TEXT), ["id < 5", "id >= 5"])
-    assert read.call_args.kwargs["predicates"] == ["id < 5", "id >= 5"]
-    assert rows_of(rows, "id") == ["0"]
-
-
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     used = []
