@@ -46,13 +46,18 @@ _VECTORS = "node binary, shingles array<long>, weights array<double>, shared dou
 
 @dataclass(frozen=True)
 class Shingling:
-    """Shingles of ``words`` lower-cased words in a corpus of ``texts`` distinct texts."""
+    """Shingles of ``words`` lower-cased words in a corpus of ``texts`` distinct texts.
+
+    ``idf_floor`` is the share of a unique shingle's weight that no frequency takes away.
+    """
 
     words: int
     texts: int
+    idf_floor: float = 0.0
 
     def idf(self, frequency: np.ndarray | int) -> np.ndarray:
-        return 1 + np.log((1 + self.texts) / (1 + frequency))
+        unique, own = (1 + np.log((1 + self.texts) / (1 + held)) for held in (1, frequency))
+        return self.idf_floor * unique + (1 - self.idf_floor) * own
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's distinct shingles in ascending order, how often each occurs, and offsets."""

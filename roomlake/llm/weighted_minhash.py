@@ -2,8 +2,10 @@
 
 Signatures come from Ioffe's improved consistent weighted sampling (2010), under which two samples
 agree with the probability of the texts' weighted Jaccard similarity. Texts that agree in a band of
-samples are candidates, and the exact similarity decides. Boilerplate weighs little, so it neither
-makes texts alike nor crowds the buckets.
+samples are candidates, and the exact similarity decides.
+
+Common shingles weigh less, but only down to a floor. Without one, a crowd of near copies makes its
+own shingles common and its edits stand out, so that the most copied texts are the ones to escape.
 
 Each bucket is first compared with its most typical member, which settles a crowd of copies in
 linear time. Whatever that leaves in other classes is compared with the rest of its bucket in tiles,
@@ -33,11 +35,14 @@ _SHINGLES_AT_ONCE = 256
 class MinHash:
     """The settings. These bands miss a pair at 0.8 once in 14,000 and one at 0.9 hardly ever.
 
+    Whatever the frequencies, this ``idf_floor`` makes texts with an unweighted similarity of 0.85
+    similar, and none below 0.75. A floor of 0 gives the usual smoothed IDF.
     A slice of a bucket holds about ``slice_texts`` texts or ``slice_shingles`` shingles at most.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
+    idf_floor: float = 0.75
     bands: int = 24
     band_samples: int = 5
     seed: int = 0
@@ -115,7 +120,7 @@ def _classes(docs: DataFrame, settings: MinHash) -> DataFrame:
     rows = stored(texts.select("doc_id", fingerprint("text").alias("node"), size))
     count, total = rows.drop("doc_id").distinct().agg(F.count("*"), F.sum("bytes")).first()
 
-    shingling = Shingling(settings.shingle_words, count)
+    shingling = Shingling(settings.shingle_words, count, settings.idf_floor)
     least_share = settings.threshold - _ROUNDING
     vectors = stored(shared_vectors(texts.select("text"), shingling, total or 0, least_share))
     placed = in_components(rows, _link(stored(_with_bands(vectors, settings)), settings))

@@ -18,18 +18,20 @@ from tests.llm.corpus import ODD_ROWS, classes_of, documents, prose, words
 from tests.support import rows_of
 
 
-def tf_idf_vectors(texts):
+def tf_idf_vectors(texts, floor=0.0):
     def shingles(text):
         own = text.lower().split()
         return Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1)))
 
     held = Counter(shingle for text in set(texts) for shingle in shingles(text))
     idf = {shingle: 1 + math.log((1 + len(set(texts))) / (1 + n)) for shingle, n in held.items()}
+    unique = 1 + math.log((1 + len(set(texts))) / 2)
+    idf = {shingle: weight + floor * (unique - weight) for shingle, weight in idf.items()}
     return [Counter({s: n * idf[s] for s, n in shingles(text).items()}) for text in texts]
 
 
-def tf_idf_classes(texts):
-    vectors = tf_idf_vectors(texts)
+def tf_idf_classes(texts, floor):
+    vectors = tf_idf_vectors(texts, floor)
 
     def similar(one, other):
         first, second = vectors[one], vectors[other]
@@ -76,8 +78,9 @@ def test_tiles_cover_each_open_pair_once_and_stay_small(spark):
     assert max(map(len, tiles.values())) < 30
 
 
+@pytest.mark.parametrize("floor", [0.0, MinHash.idf_floor])
 @pytest.mark.parametrize("slice_texts", [6, 512])
-def test_classes_equal_all_pairs(spark, slice_texts):
+def test_classes_equal_all_pairs(spark, slice_texts, floor):
     draw = random.Random(3)
 
     def changed(original, count):
@@ -96,16 +99,24 @@ def test_classes_equal_all_pairs(spark, slice_texts):
     ]
     draw.shuffle(texts)
 
-    classes = tf_idf_classes(texts)
+    classes = tf_idf_classes(texts, floor)
     assert 3 < len([size for size in Counter(classes).values() if size > 1]) < len(set(classes))
     found = near_duplicate_classes(
-        documents(spark, enumerate(texts)), MinHash(slice_texts=slice_texts)
+        documents(spark, enumerate(texts)), MinHash(idf_floor=floor, slice_texts=slice_texts)
     )
     assert rows_of(found) == [
         (n, own, classes.count(own), n == own) for n, own in enumerate(classes)
     ]
 
 
+def test_a_crowd_of_near_copies_does_not_hide_itself(spark):
+    original = prose(204, "original")
+    crowd = [f"{original} {prose(17, f'own {n}')}" for n in range(300)]
+    quoting = [f"{original} {prose(70, f'comment {n}')}" for n in range(20)]
+    found = near_duplicate_classes(documents(spark, enumerate(crowd + quoting)))
+    assert rows_of(found, "class_id") == [0] * 300 + list(range(300, 320))
+
+
 def test_exactly_one_whole_row_of_each_class_stays(spark):
     long_text = ODD_ROWS[3][1]
     copies = [(950, long_text + " more"), (None, long_text), (951, ODD_ROWS[5][1].lower())]
