@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.llm.arrays import offsets_of, ranges, text_slices
-from roomlake.llm.frames import ship_library, stored, whole_text
+from roomlake.llm.frames import fingerprint, ship_library, stored, whole_text
+from roomlake.operators.joins import broadcast_if_small, lookup
 
 _LEAK = pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("end", pa.int64())])
 _LEAKS_TYPE = "array<struct<item_id: long, distance: int, end: long>>"
@@ -41,9 +42,11 @@ def find_leaks(
     ``item_id``, the least ``distance`` and that passage's ``end`` in the folded text.
 
     Null and blank texts neither leak nor hold leaks. Repeated items count once; repeated documents
-    and null ids keep their rows. The corpus isn't shuffled: it is read once for each block of
-    about ``block_bytes`` of the benchmark, which bounds what is broadcast. An empty benchmark
-    leaves every document clean.
+    and null ids keep their rows. An empty benchmark leaves every document clean.
+
+    The corpus is read once for each block of about ``block_bytes`` of the benchmark, which bounds
+    what is broadcast. Several blocks store only their hits, which a last pass joins to the
+    documents. These are never copied, and shuffled only if the hits are too many to broadcast.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and less than 1")
@@ -52,12 +55,16 @@ def find_leaks(
     items = items.where(F.col("text") != "").distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
 
-    rows = docs.select(F.struct("*").alias("document"), F.array().cast(_LEAKS_TYPE).alias("leaks"))
+    rows = docs.select(F.struct("*").alias("document"))
+    if blocks <= 1:
+        return rows.withColumn("leaks", _leaks_of(items, error_rate))
+
+    rows, hits = rows.withColumn("content", fingerprint(whole_text("document.text"))), []
     for block in range(blocks):
         in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-        leaks = F.concat("leaks", _leaks_of(in_block, error_rate))
-        rows = (stored(rows) if block else rows).withColumn("leaks", F.sort_array(leaks))
-    return rows
+        leaks = F.posexplode(_leaks_of(in_block, error_rate)).alias("place", "leak")
+        hits.append(stored(rows.select("content", leaks).distinct()))
+    return _with_hits(rows, reduce(DataFrame.union, hits))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
@@ -166,7 +173,15 @@ def _leaks_of(items: DataFrame, error_rate: float) -> Column:
         found = (matcher.value.leaks(texts[rows].to_pylist()) for rows in text_slices(texts))
         return pa.array(chain.from_iterable(found), pa.list_(_LEAK))
 
-    return leaks(whole_text("document.text"))
+    return F.sort_array(leaks(whole_text("document.text")))
+
+
+def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give each document the leaks of its ``content``. As JSON, their size can be measured."""
+    listed = F.to_json(F.sort_array(F.collect_list("leak"))).alias("listed")
+    found = broadcast_if_small(hits.groupBy("content").agg(listed))
+    leaks = F.from_json(F.coalesce("listed", F.lit("[]")), _LEAKS_TYPE)
+    return lookup(rows, found, ["content"]).select("document", leaks.alias("leaks"))
 
 
 def _runs_of_cuts(length: int, pieces: int) -> Iterator[list[int]]:
