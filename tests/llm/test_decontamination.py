@@ -4,7 +4,7 @@ import pytest
 
 from roomlake.llm.decontamination import ItemMatcher, decontaminate, find_leaks, fold
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import rows_of
+from tests.support import before_each_action, rows_of
 
 
 def closest_passage(pattern, text):
@@ -80,6 +80,18 @@ def test_leaks_are_found_anywhere_and_in_any_case(spark, block_bytes):
     ]
 
 
+def test_a_benchmark_of_several_blocks_stores_no_document(spark):
+    items = [(None, prose(20, "first")), (2, prose(20, "second")), (3, prose(20, "third"))]
+    clean = documents(spark, ODD_ROWS)
+    docs = clean.union(documents(spark, [(906, text) for _, text in items * 2]))
+    written = []
+    with before_each_action(lambda rows: written.extend(rows.columns)):
+        leaks = find_leaks(docs, benchmark(spark, *items), block_bytes=120)
+    assert "document" not in written
+    assert rows_of(leaks.selectExpr("inline(leaks)"), "item_id") == [2, 2, 3, 3, None, None]
+    assert rows_of(leaks.where("size(leaks) = 0").select("document.*")) == rows_of(clean)
+
+
 def test_clean_odd_rows_pass_unchanged(spark):
     docs, item = documents(spark, ODD_ROWS), prose(20, "item")
     leaking = docs.union(documents(spark, [(1, item)]))
