@@ -47,7 +47,8 @@ def initial_load(warehouse: Warehouse, run_date: date) -> DataFrame:
     table = warehouse.by_day("a_listings")[run_date]
     if table.exists() or not files.exists():
         listed = _listed_ids(warehouse, run_date)
-        rooms = materialize(sync.listed_details(_details(warehouse, run_date), listed))
+        rooms = sync.listed_details(_open_rooms(warehouse, run_date), listed)
+        rooms = materialize(feed.with_agents(rooms, update_agent_directory(warehouse, run_date)))
         if rooms.isEmpty() and not warehouse.listings_a().isEmpty():
             raise MissingDataError(f"platform A has no open rooms on {run_date}")
         files.replace(conform(with_facilities(rooms, warehouse.input("places")), LISTING_A))
@@ -85,16 +86,21 @@ class DailySync:
 
     def _next_listings(self) -> DataFrame:
         warehouse, day = self._warehouse, self._day
-        fresh = sync.fresh_rooms(_details(warehouse, day), self._listed)
-        fresh = materialize(sync.with_stored_facilities(fresh, self._stored))
+        inputs = [self._fresh_rooms, partial(update_agent_directory, warehouse, day)]
+        fresh, agents = run_together(warehouse.spark, inputs)
 
         new = fresh.where("is_new").drop(*FACILITY_COLUMNS).withColumn("ds", F.lit(day))
-        added = conform(with_facilities(new, warehouse.input("places")), _ADDED_ROOM)
-        added = warehouse.by_day("a_added_rooms")[day].replace(added)
+        new = feed.with_agents(with_facilities(new, warehouse.input("places")), agents)
+        added = warehouse.by_day("a_added_rooms")[day].replace(conform(new, _ADDED_ROOM))
 
-        staying = sync.staying_rooms(self._before, self._listed, fresh.where("NOT is_new"))
+        refreshed = feed.with_agents(fresh.where("NOT is_new"), agents)
+        staying = sync.staying_rooms(self._before, self._listed, refreshed)
         return conform(staying, LISTING_A).unionByName(added.drop("ds"))
 
+    def _fresh_rooms(self) -> DataFrame:
+        fresh = sync.fresh_rooms(_open_rooms(self._warehouse, self._day), self._listed)
+        return materialize(sync.with_stored_facilities(fresh, self._stored))
+
 
 def sync_labels(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Append platform A's labels of the day without touching the listing table."""
@@ -109,7 +115,7 @@ def sync_listings(warehouse: Warehouse, run_date: date) -> DataFrame:
 def reconcile(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Account for every stored or listed room of a day's sync, and report the totals."""
     listed = materialize(_listed_ids(warehouse, run_date))
-    details = feed.open_rooms(on_day(warehouse.input("a_item_responses"), run_date))
+    details = _open_rooms(warehouse, run_date)
     listings = warehouse.listings_a(before=run_date)
     rooms = sync.reconciliation(listings, listed, sync.fresh_rooms(details, listed))
     warehouse.report(f"a_reconciliation/{run_date}", sync.outcome_counts(rooms))
@@ -166,6 +172,5 @@ def _listed_ids(warehouse: Warehouse, day: date) -> DataFrame:
     return feed.listed_ids(on_day(warehouse.input("a_cell_responses"), day))
 
 
-def _details(warehouse: Warehouse, day: date) -> DataFrame:
-    responses = on_day(warehouse.input("a_item_responses"), day)
-    return feed.room_details(responses, update_agent_directory(warehouse, day))
+def _open_rooms(warehouse: Warehouse, day: date) -> DataFrame:
+    return feed.open_rooms(on_day(warehouse.input("a_item_responses"), day))

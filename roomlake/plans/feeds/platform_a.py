@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from roomlake.functions.payloads import json_integer
 from roomlake.functions.values import decimal_number, integer, translated
-from roomlake.operators.joins import lookup_as_of
+from roomlake.operators.joins import lookup, lookup_as_of
 from roomlake.operators.ranking import with_running_total
 from roomlake.plans.feeds.responses import ARRIVAL, answers, latest
 from roomlake.schemas import LISTING_A, TEXT, VARIANT, record
@@ -172,6 +172,11 @@ def room_details(item_responses: DataFrame, directory: DataFrame) -> DataFrame:
     return rooms.select("ds", *DETAIL_COLUMNS)
 
 
+def with_agents(rooms: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Replace the ``agent_no`` of open rooms by that agent's one row in ``profiles``, if any."""
+    return lookup(rooms, profiles.drop("ds"), ["agent_no"]).drop("agent_no")
+
+
 def count_unknown_service_types(details: DataFrame) -> int:
     """How many rooms are of a kind of building that no link can be made for."""
     return details.where(F.col("property_link").isNull()).count()
