@@ -25,7 +25,8 @@ def run_day(warehouse: Warehouse, run_date: date, download: str) -> DataFrame:
 
     Within a step, the jobs that don't read each other's tables run side by side. A failure stops
     everything after it, and the next run for the date goes on with the unfinished stages. Until a
-    later day has been synced, it also redoes the stages whose tables were changed by other jobs.
+    later day has been synced, it also redoes the stages whose responses were added to or corrected,
+    and those whose tables were changed by other jobs.
     """
     counts: dict[str, int] = {}
     is_past = (warehouse.by_day("a_listings").last_key() or "") > run_date.isoformat()
@@ -37,6 +38,14 @@ def run_day(warehouse: Warehouse, run_date: date, download: str) -> DataFrame:
     def table_stage(name: str, job: Callable[[], DataFrame], *reads: str) -> None:
         stage(name, lambda: {name: job().count()}, partial(warehouse.versions, *reads))
 
+    def feed_stage(name: str, job: Callable[[], DataFrame], versions: list[str]) -> None:
+        stage(name, lambda: {name: job().count()}, lambda: versions)
+
+    def landed(*names: str, since: date = run_date) -> list[str]:
+        """Taken before a stage starts, so that files which land while it runs count as unread."""
+        days = [item for name in names for item in sorted(warehouse.input_versions(name).items())]
+        return [version for day, version in days if since <= day <= run_date]
+
     def dated(job: Callable) -> Callable:
         return partial(job, warehouse, run_date)
 
@@ -45,11 +54,14 @@ def run_day(warehouse: Warehouse, run_date: date, download: str) -> DataFrame:
 
     def sync_platform_a() -> None:
         sync = cache(dated(platform_a.DailySync))
-        table_stage("sync_labels_a", lambda: sync().append_labels())
-        table_stage("sync_listings_a", lambda: sync().update_listings())
+        lists = landed("a_cell_responses")
+        details = landed("a_item_responses") + landed("a_agent_responses", since=date.min)
+        feed_stage("sync_labels_a", lambda: sync().append_labels(), lists)
+        feed_stage("sync_listings_a", lambda: sync().update_listings(), lists + details)
 
     def ingest_platform_b() -> None:
-        table_stage("ingest_snapshot_b", dated(platform_b.ingest_snapshot))
+        responses = landed("b_page_responses", "b_room_responses")
+        feed_stage("ingest_snapshot_b", dated(platform_b.ingest_snapshot), responses)
 
     def analyse() -> None:
         inputs = partial(warehouse.versions, "merged_listings", "agents")

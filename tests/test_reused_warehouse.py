@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roomlake.errors import MissingDataError
-from roomlake.jobs import listings, named_tables, platform_a, platform_b, prediction
+from roomlake.jobs import daily, listings, named_tables, platform_a, platform_b, prediction
 from roomlake.jobs.warehouse import Warehouse
 from roomlake.schemas import INPUT_TABLES
 from roomlake.sources import tables
@@ -138,6 +138,37 @@ def test_the_agent_directory_parses_only_new_days_unless_files_came_late(spark,
     assert directory(22) == (["one, renamed", "two"], False)
 
 
+def test_a_repeated_day_takes_in_responses_that_landed_late(spark, tmp_path, monkeypatch):
+    stored = {"a_listings": [listing("1"), listing("2")], "closed_status": [], "places": []}
+    for name, rows in stored.items():
+        pq.write_table(arrow_table(INPUT_TABLES[name], rows), tmp_path / f"{name}.parquet")
+    for name in ("a_agent_responses", "b_page_responses", "b_room_responses"):
+        land(tmp_path, name, [response(None, http_status=500)])
+    land(tmp_path, "a_item_responses", [detail(1), detail(2)])
+    warehouse, ingested = Warehouse(spark, str(tmp_path)), []
+
+    def ingest(_, run_date):
+        ingested.append(run_date)
+        return spark.range(1)
+
+    monkeypatch.setattr(daily.registry, "refresh_agents", lambda *_: spark.range(1))
+    monkeypatch.setattr(platform_b, "ingest_snapshot", ingest)
+    fail_at(monkeypatch, listings, "merge_platforms")
+
+    def rooms_and_closed_after(ids):
+        land(tmp_path, "a_cell_responses", [ids])
+        with pytest.raises(InterruptedError):
+            daily.run_day(warehouse, RUN_DATE, "unused")
+        return rows_of(warehouse.listings_a(), "room_id"), rows_of(warehouse.labels(), "room_id")
+
+    assert rooms_and_closed_after(id_list(1)) == (["1"], ["2"])
+    assert rooms_and_closed_after(id_list(2)) == (["1", "2"], [])
+    version = warehouse.by_day("a_listings")[RUN_DATE].version()
+    rooms_and_closed_after(id_list(3, ds=day(21)))
+    assert warehouse.by_day("a_listings")[RUN_DATE].version() == version
+    assert ingested == [RUN_DATE]
+
+
 def test_catching_up_does_not_parse_finished_days(warehouse_of):
     def catch_up(first_list):
         lists = [first_list, id_list(1, 2, ds=day(21))]
