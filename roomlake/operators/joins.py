@@ -91,7 +91,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def never_broadcast(exploded: DataFrame) -> DataFrame:
-    """Mark rows that a generator has multiplied, which the optimizer's size estimate overlooks."""
+    """Mark rows whose size the optimizer underestimates, as it does behind a generator."""
     return exploded.hint("merge")
 
 

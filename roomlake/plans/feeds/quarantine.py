@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlake.functions.payloads import has_value
-from roomlake.operators.joins import lookup
+from roomlake.operators.joins import lookup, never_broadcast
 from roomlake.plans.feeds.responses import ARRIVAL, HTTP_OK, with_answer
 from roomlake.schemas import VARIANT, record
 from roomlake.session import materialize
@@ -45,8 +45,9 @@ def failed_responses(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
     failures = verdicts.where(F.col("reason").isNotNull()).distinct()
     successes = verdicts.where(F.col("reason").isNull()).select(*_CALL).distinct()
-    flagged = lookup(failures, successes.withColumn("recovered", F.lit(True)), _CALL)
-    return flagged.fillna(False, ["recovered"])
+    # Nearly every call succeeds, but without their parsed bodies the rows are estimated to be tiny.
+    recoveries = never_broadcast(successes.withColumn("recovered", F.lit(True)))
+    return lookup(failures, recoveries, _CALL).fillna(False, ["recovered"])
 
 
 def open_calls(failures: DataFrame) -> DataFrame:
