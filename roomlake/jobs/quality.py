@@ -17,7 +17,9 @@ _RULE_COUNT = record(source=TEXT, rule=TEXT, failed_rows=BIGINT, total_rows=BIGI
 def quarantine_responses(warehouse: Warehouse) -> DataFrame:
     """Publish all failing responses with body and reason, in folders by source and date."""
     failures = failed_responses({name: warehouse.input(name) for name in NEEDED_FIELDS})
-    return warehouse.table("quarantine/responses").replace(failures, ["source", "ds"])
+    # Without rebalancing, every task of the join would leave a small file in every folder.
+    by_folder = failures.hint("rebalance", "source", "ds")
+    return warehouse.table("quarantine/responses").replace(by_folder, ["source", "ds"])
 
 
 def validate_listings(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,17 @@
 """Rows that grow with the market aren't broadcast on the strength of a size estimate."""
 
+from pathlib import Path
+
+from roomlake.jobs import quality
 from roomlake.plans.feeds.queries import calls_to_repeat
-from tests.support import id_list, plan_of, response, rows_of
+from tests.support import before_each_action, id_list, plan_of, response, rows_of, settings
+
+
+def plans_of(job):
+    plans = []
+    with before_each_action(lambda rows: plans.append(plan_of(rows))):
+        result = job()
+    return result, "".join(plans)
 
 
 def test_successful_calls_are_not_broadcast(spark, data_of):
@@ -10,3 +20,14 @@ def test_successful_calls_are_not_broadcast(spark, data_of):
     found = calls_to_repeat(spark, data_of(a_cell_responses=calls))
     assert "Broadcast" not in plan_of(found)
     assert rows_of(found, "request", "attempts") == [('{"cell":"lost"}', 1)]
+
+
+def test_the_quarantine_is_written_without_a_broadcast_or_small_files(spark, warehouse_of):
+    calls = [response(None, http_status=500, cell=str(n)) for n in range(40)]
+    warehouse = warehouse_of(a_cell_responses=[*calls, id_list(1, cell="7")])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        failures, plans = plans_of(lambda: quality.quarantine_responses(warehouse))
+    assert "Broadcast" not in plans
+    assert rows_of(failures, "recovered") == [False] * 39 + [True]
+    stored = Path(warehouse.table("quarantine/responses").location())
+    assert len(list(stored.rglob("*.parquet"))) == 1
