@@ -1,5 +1,6 @@
 """Offline checks of the closing model."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -12,6 +13,7 @@ from roomlake.operators.joins import lookup
 from roomlake.operators.rows import literal_rows
 from roomlake.operators.sampling import fold_of, partitions_for_fit
 from roomlake.plans.learning import forest
+from roomlake.plans.learning.depths import correct_rows_by_depth
 from roomlake.plans.learning.features import NUMERIC_INPUTS
 from roomlake.plans.learning.forest import Confusion, TrainedForest
 from roomlake.schemas import BIGINT, BOOLEAN, DOUBLE, INT, SMALLINT, TEXT, record
@@ -53,7 +55,8 @@ def cross_validate(
 ) -> DataFrame:
     """The accuracy of every setting over all folds; the best and, among equals, cheapest is chosen.
 
-    All rows of a room share a fold, so a repeated label cannot vouch for itself.
+    All rows of a room share a fold, so a repeated label cannot vouch for itself. Per fold and
+    number of trees only the deepest forest is grown, because it contains the shallower ones.
     """
     rows = forest.balanced(training).withColumn("fold", fold_of("room_id", FOLDS, forest.SEED))
     featured, total = forest.with_features(rows), rows.count()
@@ -64,16 +67,19 @@ def cross_validate(
 
     others = run_together(rows.sparkSession, [partial(without, fold) for fold in range(FOLDS)])
 
-    def correct_rows(setting: tuple[int, int], fold: int) -> int:
-        model = forest.fit(others[fold], *setting)
-        return Confusion.of(model, featured.where(F.col("fold") == fold)).correct_rows
+    def correct_rows(trees: int, fold: int) -> dict[int, int]:
+        model = forest.fit(others[fold], trees, max(depths))
+        return correct_rows_by_depth(model, featured.where(F.col("fold") == fold), depths)
 
+    # Every running fit caches its rows, so no more run at once than keep the cores busy.
+    at_once = max(2, math.ceil(3 * rows.sparkSession.sparkContext.defaultParallelism / partitions))
+    trials = list(product(sorted(tree_counts, reverse=True), range(FOLDS)))
+    fits = [partial(correct_rows, *trial) for trial in trials]
     settings = sorted(product(tree_counts, depths))
-    trials = list(product(reversed(settings), range(FOLDS)))
-    results = run_together(rows.sparkSession, [partial(correct_rows, *trial) for trial in trials])
     correct = dict.fromkeys(settings, 0)
-    for (setting, _), count in zip(trials, results):
-        correct[setting] += count
+    for (trees, _), counts in zip(trials, run_together(rows.sparkSession, fits, at_once)):
+        for depth, count in counts.items():
+            correct[trees, depth] += count
 
     best = max(settings, key=correct.get)
     report = [(*setting, total, correct[setting] / total, setting == best) for setting in settings]

@@ -61,6 +61,9 @@ def fit(
         minInstancesPerNode=smallest_leaf,
         featureSubsetStrategy="sqrt",
         seed=SEED,
+        # Each row's nodes are kept between levels instead of being sought from the roots again.
+        cacheNodeIds=True,
+        checkpointInterval=-1,
     )
     return forest.fit(rows)
 

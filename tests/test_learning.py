@@ -11,7 +11,7 @@ from roomlake.errors import MissingDataError
 from roomlake.jobs import prediction
 from roomlake.jobs import queries as jobs
 from roomlake.jobs.warehouse import Warehouse
-from roomlake.operators.sampling import undersample, with_draws
+from roomlake.operators.sampling import fold_of, undersample, with_draws
 from roomlake.plans.learning import assessment, features, forest, market_models, queries
 from roomlake.schemas import TRAINING_ROW
 from roomlake.sources.inputs import read_input
@@ -142,6 +142,33 @@ def test_tuning_chooses_the_most_accurate_setting(spark, sample_dir, class_size)
     assert [row for row in found if row.chosen] == [best] and 0.6 < best.accuracy < 0.92
 
 
+def test_tuning_grows_one_forest_a_fold_and_scores_as_separate_fits_do(spark, monkeypatch):
+    labels = [
+        listing(str(n), rent=n % 17, deposit=n % 13, area=n % 11, status=int(n % 17 + n % 7 > 10))
+        for n in range(300)
+    ]
+    training = features.training_rows(frame(spark, labels, "closed_status"))
+    fit, grown = forest.fit, []
+
+    def recorded_fit(rows, *shape):
+        grown.append(shape)
+        return fit(rows, *shape)
+
+    monkeypatch.setattr(forest, "fit", recorded_fit)
+    report = assessment.cross_validate(training, [20], [2, 10], fit_partitions=1)
+    assert grown == [(20, 10)] * assessment.FOLDS
+
+    rows, correct = forest.balanced(training), Counter()
+    for fold in range(assessment.FOLDS):
+        held_out = fold_of("room_id", assessment.FOLDS, forest.SEED) == fold
+        others = forest.training_set(rows.where(~held_out), partitions=1)
+        tested = forest.with_features(rows.where(held_out))
+        for depth in (2, 10):
+            correct[depth] += forest.Confusion.of(fit(others, 20, depth), tested).correct_rows
+    expected = [(depth, count / rows.count()) for depth, count in correct.items()]
+    assert rows_of(report, "max_depth", "accuracy") == expected
+
+
 def test_backtest_predicts_later_labels_without_seeing_them(spark, sample_dir):
     rows = queries.backtest_status_model(spark, sample_dir).collect()
     later = "SELECT room_id, ds, status FROM result WHERE ds >= '2024-08-10'"
