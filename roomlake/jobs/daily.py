@@ -18,15 +18,17 @@ _OUTPUT_COUNT = record(output_name=TEXT, ds=DATE, row_count=BIGINT)
 def run_day(warehouse: Warehouse, run_date: date, download: str) -> DataFrame:
     """Run all nine daily jobs and return how many rows each of their outputs has.
 
-    1. Load the registry from its ``download``, label and sync platform A, ingest platform B.
-    2. Merge the platforms.
-    3. Build the analytics; publish the serving table and predict its statuses.
-    4. Label the rooms that left platform B.
-
-    Within a step, the jobs that don't read each other's tables run side by side. A failure stops
-    everything after it, and the next run for the date goes on with the unfinished stages. Until a
-    later day has been synced, it also redoes the stages whose responses were added to or corrected,
-    and those whose tables were changed by other jobs.
+    1. Load the registry from its ``download``; label platform A.
+    2. Sync platform A; ingest platform B.
+    3. Merge the platforms.
+    4. Build the analytics; publish the serving table.
+    5. Predict the served statuses; label the rooms that left platform B.
+
+    The jobs of a step run side by side. The model needs only the labels of step 1 and is trained
+    during steps 2 to 4; if that fails, step 5 doesn't start. Any other failure stops the steps
+    after it, and the next run for the date goes on with the unfinished stages. Until a later day
+    has been synced, it also redoes the stages whose responses were added to or corrected, and
+    those whose tables were changed by other jobs.
     """
     counts: dict[str, int] = {}
     is_past = (warehouse.by_day("a_listings").last_key() or "") > run_date.isoformat()
@@ -52,12 +54,15 @@ def run_day(warehouse: Warehouse, run_date: date, download: str) -> DataFrame:
     def load_registry() -> None:
         table_stage("refresh_agent_registry", partial(registry.refresh_agents, warehouse, download))
 
+    sync = cache(dated(platform_a.DailySync))
+    lists = cache(partial(landed, "a_cell_responses"))
+
+    def label_platform_a() -> None:
+        feed_stage("sync_labels_a", lambda: sync().append_labels(), lists())
+
     def sync_platform_a() -> None:
-        sync = cache(dated(platform_a.DailySync))
-        lists = landed("a_cell_responses")
         details = landed("a_item_responses") + landed("a_agent_responses", since=date.min)
-        feed_stage("sync_labels_a", lambda: sync().append_labels(), lists)
-        feed_stage("sync_listings_a", lambda: sync().update_listings(), lists + details)
+        feed_stage("sync_listings_a", lambda: sync().update_listings(), lists() + details)
 
     def ingest_platform_b() -> None:
         responses = landed("b_page_responses", "b_room_responses")
@@ -67,19 +72,34 @@ def run_day(warehouse: Warehouse, run_date: date, download: str) -> DataFrame:
         inputs = partial(warehouse.versions, "merged_listings", "agents")
         stage("build_analytics", partial(_analytics_counts, warehouse), inputs)
 
+    def publish() -> None:
+        job = partial(listings.publish_serving, warehouse)
+        table_stage("publish_serving_listings", job, "merged_listings")
+
+    def refresh_listings() -> None:
+        run_together(warehouse.spark, [sync_platform_a, ingest_platform_b])
+        table_stage("merge_platforms", dated(listings.merge_platforms), listings_a, snapshot_b)
+        run_together(warehouse.spark, [analyse, publish])
+
+    def train() -> None:
+        # A past day may replace the newer model only if its own prediction is unfinished.
+        if not is_past:
+            labels = dated(prediction.label_inputs)
+            warehouse.once(run_date, "training", dated(prediction.retrain), labels)
+
     def prediction_inputs() -> list:
         return warehouse.versions("serving_listings") + prediction.label_inputs(warehouse, run_date)
 
-    def serve() -> None:
-        publish = partial(listings.publish_serving, warehouse)
-        table_stage("publish_serving_listings", publish, "merged_listings")
+    def predict() -> None:
         stage("daily_status_prediction", dated(_prediction_counts), prediction_inputs)
 
-    run_together(warehouse.spark, [load_registry, sync_platform_a, ingest_platform_b])
-    table_stage("merge_platforms", dated(listings.merge_platforms), listings_a, snapshot_b)
-    run_together(warehouse.spark, [analyse, serve])
-    day_before = f"b_snapshots/ds={run_date - timedelta(days=1)}"
-    table_stage("label_closed_b", dated(platform_b.label_closed), snapshot_b, day_before)
+    def label_platform_b() -> None:
+        day_before = f"b_snapshots/ds={run_date - timedelta(days=1)}"
+        table_stage("label_closed_b", dated(platform_b.label_closed), snapshot_b, day_before)
+
+    run_together(warehouse.spark, [load_registry, label_platform_a])
+    run_together(warehouse.spark, [refresh_listings, train])
+    run_together(warehouse.spark, [predict, label_platform_b])
 
     rows = [(name, run_date, count) for name, count in sorted(counts.items())]
     return literal_rows(warehouse.spark, rows, _OUTPUT_COUNT)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from roomlake.errors import MissingDataError
 from roomlake.jobs.warehouse import LabelOrigin, Warehouse
+from roomlake.operators.joins import broadcast_if_small
 from roomlake.operators.rows import conform, first_per_key
 from roomlake.plans.feeds import platform_a as feed
 from roomlake.plans.geo.surroundings import with_facilities
@@ -62,7 +63,7 @@ class DailySync:
         self._warehouse = warehouse
         self._day = run_date
         self._table = warehouse.by_day("a_listings")[run_date]
-        self._listed = materialize(_listed_ids(warehouse, run_date))
+        self._listed = broadcast_if_small(_listed_ids(warehouse, run_date))
         if self._listed.isEmpty():
             raise MissingDataError(f"platform A lists no rooms on {run_date}")
         self._before = warehouse.listings_a(before=run_date)

@@ -81,24 +81,24 @@ def score_listings(warehouse: Warehouse, run_date: date) -> DataFrame:
     return warehouse.by_day("predictions")[run_date].replace(predictions)
 
 
+def retrain(warehouse: Warehouse, run_date: date) -> dict[str, int]:
+    """The stages of ``predict_statuses`` that need the labels alone."""
+    stage = partial(_stage, warehouse, run_date)
+    labels = partial(label_inputs, warehouse, run_date)
+    tables = partial(warehouse.versions, "training_rows", _TUNING_REPORT)
+    counts = stage("training_rows", build_training_table, labels)
+    return counts | stage("model_accuracy", train_model, tables)
+
+
 def predict_statuses(warehouse: Warehouse, run_date: date) -> dict[str, int]:
     """Retrain, score and update the serving table.
 
     A restart skips the finished stages whose inputs haven't changed since. Returns the number of
     rows in each table written.
     """
-
-    def stage(table: str, job: Callable[..., DataFrame], inputs: Callable) -> dict[str, int]:
-        return warehouse.once(
-            run_date, table, lambda: {table: job(warehouse, run_date).count()}, inputs
-        )
-
-    def tables(*names: str) -> Callable:
-        return partial(warehouse.versions, *names)
-
-    counts = stage("training_rows", build_training_table, lambda: label_inputs(warehouse, run_date))
-    counts |= stage("model_accuracy", train_model, tables("training_rows", _TUNING_REPORT))
-    counts |= stage("scoring_rows", score_listings, tables("status_model", "serving_listings"))
+    counts = retrain(warehouse, run_date)
+    tables = partial(warehouse.versions, "status_model", "serving_listings")
+    counts |= _stage(warehouse, run_date, "scoring_rows", score_listings, tables)
     predictions = warehouse.by_day("predictions")[run_date].read(PREDICTION)
     return counts | {"serving_listings": apply_statuses(warehouse, predictions).count()}
 
@@ -126,6 +126,12 @@ def evaluate_model(warehouse: Warehouse) -> DataFrame:
     return assessment.confusion_matrix(warehouse.spark, trained.test)
 
 
+def _stage(
+    warehouse: Warehouse, day: date, table: str, job: Callable[..., DataFrame], inputs: Callable
+) -> dict[str, int]:
+    return warehouse.once(day, table, lambda: {table: job(warehouse, day).count()}, inputs)
+
+
 def _training_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("training_rows").read(TRAINING_ROW)
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from roomlake.functions.prices import korean_amount
 from roomlake.functions.values import captured, decimal_number, integer
-from roomlake.operators.joins import lookup
+from roomlake.operators.joins import lookup, never_broadcast
 from roomlake.operators.rows import evaluate_once
 from roomlake.plans.feeds.responses import ARRIVAL, answers, latest
 from roomlake.schemas import TEXT, record
@@ -86,7 +86,8 @@ def with_lookups(rooms: DataFrame, room_responses: DataFrame) -> DataFrame:
             F.col("detail.room.direction_str").alias("direction"),
         )
     )
-    return lookup(rooms, lookups, ["ds", "room_id"]).withColumn("platform", F.lit(PLATFORM))
+    looked_up = lookup(rooms, never_broadcast(lookups), ["ds", "room_id"])
+    return looked_up.withColumn("platform", F.lit(PLATFORM))
 
 
 def crawl_completeness(page_responses: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomlake.operators.joins import broadcast_if_small, lookup
+from roomlake.operators.joins import broadcast_if_small, lookup, never_broadcast
 from roomlake.operators.rows import conform, first_per_key, smallest_first
 from roomlake.plans.history.snapshots import daily_rows
 from roomlake.schemas import LABEL
@@ -21,7 +21,7 @@ def labels_a(
 ) -> DataFrame:
     """Label platform A's unlisted rooms closed, and once in their life the stale ones unclosed."""
     limit = F.lit(run_date - STALE_AFTER).cast("timestamp_ntz")
-    labelled = earlier_labels.select("room_id").distinct()
+    labelled = never_broadcast(earlier_labels.select("room_id").distinct())
     rooms = stored.join(listed.withColumn("is_listed", F.lit(True)), "room_id", "left").join(
         labelled.withColumn("has_label", F.lit(True)), "room_id", "left"
     )

@@ -2,9 +2,20 @@
 
 from pathlib import Path
 
-from roomlake.jobs import quality
+from roomlake.jobs import platform_a, quality
+from roomlake.operators import joins
+from roomlake.plans.feeds.platform_b import with_lookups
 from roomlake.plans.feeds.queries import calls_to_repeat
-from tests.support import before_each_action, id_list, plan_of, response, rows_of, settings
+from tests.support import (
+    RUN_DATE,
+    before_each_action,
+    id_list,
+    listing,
+    plan_of,
+    response,
+    rows_of,
+    settings,
+)
 
 
 def plans_of(job):
@@ -31,3 +42,26 @@ def test_the_quarantine_is_written_without_a_broadcast_or_small_files(spark, war
     assert rows_of(failures, "recovered") == [False] * 39 + [True]
     stored = Path(warehouse.table("quarantine/responses").location())
     assert len(list(stored.rglob("*.parquet"))) == 1
+
+
+def test_many_listed_ids_and_earlier_labels_are_not_broadcast(warehouse_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    warehouse = warehouse_of(
+        a_listings=[listing("1"), listing("99")],
+        a_cell_responses=[id_list(*range(50))],
+        closed_status=[listing("98")],
+    )
+    labels, plans = plans_of(lambda: platform_a.sync_labels(warehouse, RUN_DATE))
+    assert "Broadcast" not in plans
+    assert rows_of(labels, "room_id", "status") == [("99", 0)]
+
+
+def test_room_lookups_are_not_broadcast(warehouse_of):
+    warehouse = warehouse_of(
+        b_snapshots=[listing("1", ds=RUN_DATE), listing("2", ds=RUN_DATE)],
+        b_room_responses=[response({"address": "가람동"})],
+    )
+    rooms = warehouse.input("b_snapshots").select("ds", "room_id")
+    found = with_lookups(rooms, warehouse.input("b_room_responses"))
+    assert "Broadcast" not in plan_of(found)
+    assert rows_of(found, "room_id", "address") == [("1", "가람동"), ("2", None)]

@@ -10,7 +10,16 @@ from roomlake.plans.dashboards.tables import AGENT_TABLES, LISTING_TABLES
 from roomlake.session import run_together
 from roomlake.sources.csv_files import REGISTRY_HEADERS
 from roomlake.sources.inputs import LAST_STORED_DAY
-from tests.support import DEFINITIONS, RUN_DATE, assert_same_rows, database, fail_at, rows_of
+from tests.support import (
+    DEFINITIONS,
+    RUN_DATE,
+    assert_same_rows,
+    database,
+    day,
+    fail_at,
+    id_list,
+    rows_of,
+)
 
 DASHBOARDS = [*LISTING_TABLES, *AGENT_TABLES]
 
@@ -109,6 +118,28 @@ def test_a_finished_stage_runs_again_only_after_its_day_is_reopened(warehouse_of
     assert warehouse.once(RUN_DATE, "stage", lambda: {"rows": 3}) == {"rows": 3}
 
 
+@pytest.mark.parametrize("is_past", [False, True])
+def test_only_the_newest_day_trains_without_waiting_for_its_listings(
+    spark, warehouse_of, monkeypatch, is_past
+):
+    warehouse, trained = warehouse_of(a_cell_responses=[id_list(1)]), []
+    if is_past:
+        warehouse.by_day("a_listings")[day(21)].replace(warehouse.listings_a())
+
+    def train(_, run_date):
+        trained.append(run_date)
+        return spark.range(1)
+
+    monkeypatch.setattr(registry, "refresh_agents", lambda *_: spark.range(1))
+    monkeypatch.setattr(prediction, "train_model", train)
+    fail_at(monkeypatch, platform_a.DailySync, "update_listings")
+    fail_at(monkeypatch, platform_b, "ingest_snapshot")
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            daily.run_day(warehouse, RUN_DATE, "unused")
+    assert trained == ([] if is_past else [RUN_DATE])
+
+
 def test_reports_read_the_stored_tables(warehouse, expected):
     names = [name for name in reports.REPORTS if name != "tune_status_forest"]
     builds = [partial(reports.build_report, warehouse, name) for name in names]
